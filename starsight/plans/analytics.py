@@ -4,8 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.operators import explore, magnitude, measures, ranking, reports, segments, trends
-from starsight.sources.tables import Star
+from starsight.operators import (
+    baskets,
+    customer_value,
+    explore,
+    magnitude,
+    measures,
+    quality,
+    ranking,
+    reports,
+    segments,
+    sketches,
+    trends,
+)
+from starsight.sources.tables import Star, read_table
 
 
 def _star(spark: SparkSession, root: str) -> Star:
@@ -220,3 +232,76 @@ def customer_report_summary(spark: SparkSession, root: str) -> DataFrame:
 def product_report_summary(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return reports.product_report_summary(reports.product_report(s.sales, s.products))
+
+
+# Customer value
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return customer_value.rfm_scores(_star(spark, root).sales)
+
+
+def customer_revenue_pareto(spark: SparkSession, root: str) -> DataFrame:
+    return customer_value.customer_revenue_pareto(_star(spark, root).sales)
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    return customer_value.repeat_purchase_rate(_star(spark, root).sales)
+
+
+def new_vs_returning_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return customer_value.new_vs_returning_revenue(_star(spark, root).sales)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customer_value.customer_cohort_retention(_star(spark, root).sales)
+
+
+# Data quality
+def warehouse_integrity_check(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return quality.warehouse_integrity_check(s.sales, s.customers, s.products)
+
+
+def sales_amount_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sales_amount_mismatches(_star(spark, root).sales)
+
+
+def late_arriving_customer_keys(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return quality.late_arriving_customer_keys(s.sales, s.customers, read_table(spark, root, "customer_updates"))
+
+
+# Baskets
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.basket_size_distribution(_star(spark, root).sales)
+
+
+def frequent_product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.frequent_product_pairs(_star(spark, root).sales)
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.frequent_itemsets(_star(spark, root).sales)
+
+
+# Estimates
+def approx_monthly_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_monthly_distinct_customers(_star(spark, root).sales)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return sketches.approx_order_value_quantiles(s.sales, s.customers)
+
+
+def approx_price_percentiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return sketches.approx_price_percentiles_by_category(s.sales, s.products)
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_top_products(_star(spark, root).sales)
+
+
+def sampled_revenue_estimate(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return sketches.sampled_revenue_estimate(s.sales, s.products)
