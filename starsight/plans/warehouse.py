@@ -1,10 +1,11 @@
-"""Warehouse table jobs: read back the stored tables with their declared types."""
+"""Warehouse jobs: load the CSV extracts, refresh the tables, read them back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.sources import tables
+from starsight.plans._paths import shared_folder
+from starsight.sources import csv_extracts, tables, warehouse
 
 
 def scan_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -17,3 +18,28 @@ def scan_products(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_sales(spark: SparkSession, root: str) -> DataFrame:
     return tables.scan_sales(tables.read_table(spark, root, "fact_sales"))
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_table(spark, root, "csv_lines")
+
+
+def load_customers_csv(spark: SparkSession, root: str) -> DataFrame:
+    return csv_extracts.load_customers_csv(_lines(spark, root))
+
+
+def load_products_csv(spark: SparkSession, root: str) -> DataFrame:
+    return csv_extracts.load_products_csv(_lines(spark, root))
+
+
+def load_sales_csv(spark: SparkSession, root: str) -> DataFrame:
+    return csv_extracts.load_sales_csv(_lines(spark, root))
+
+
+def csv_load_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return csv_extracts.csv_load_rejects(_lines(spark, root))
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the warehouse tables under the shared folder from the extracts under ``root``."""
+    return warehouse.refresh_warehouse(spark, _lines(spark, root), shared_folder(spark, "warehouse"))
