@@ -1,17 +1,22 @@
 """Where jobs keep the tables they write.
 
-Jobs that write (warehouse refreshes, merged dimensions, stream outputs)
-keep their tables under the shared folder the cluster names in
-``spark.checkpoint.dir``; the folder must be reachable from every executor.
+Jobs that write (warehouse refreshes, merged dimensions, stream outputs and
+checkpoints) keep their tables under a folder shared by the whole cluster:
+the session setting ``starsight.shared.dir`` when set, otherwise the folder
+the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+SHARED_DIR_SETTING = "starsight.shared.dir"
+
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get(SHARED_DIR_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+        raise RuntimeError(f"set {SHARED_DIR_SETTING} or spark.checkpoint.dir to a folder shared by the cluster")
     return "/".join([base.rstrip("/"), "starsight", *parts])

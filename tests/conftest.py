@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -32,9 +33,13 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    # Each test session works in its own subfolder of the configured shared
+    # folder (or of a scratch folder when none is configured), so tables and
+    # stream checkpoints of earlier runs are never resumed by accident.
+    shared = session.conf.get("spark.checkpoint.dir", None) or os.path.join(scratch, "checkpoints")
+    run_dir = os.path.join(shared, f"tests-{uuid.uuid4().hex[:12]}")
+    session.conf.set("starsight.shared.dir", run_dir)
+    session.sparkContext.setCheckpointDir(os.path.join(run_dir, "rdd"))
     yield session
 
 
