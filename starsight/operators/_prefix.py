@@ -45,3 +45,35 @@ def prefix_totals(hist: DataFrame, value: str, weights: list[str], partitions: i
         *[(F.col(f"_loc_{w}") + F.col(f"_off_{w}")).alias(f"before_{w}") for w in weights],
         *[F.col(f"total_{w}") for w in weights],
     )
+
+
+def next_in_group(
+    df: DataFrame, key: str, order: list[str], value: str, out: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``out`` = ``value`` of the next row of the same ``key`` in ``order`` (NULL on the last).
+
+    Equivalent to ``lead(value) over (partition by key order by order)``
+    without gathering one key's rows into one task: rows are range-partitioned
+    on (key, order), so a key with very many rows spans several partitions;
+    ``lead`` runs inside each (partition, key) slice, and the last row of a
+    slice takes the first row of the next non-empty partition when that row
+    has the same key. The boundary table has one row per partition.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [key, *order]
+    ranged = (
+        df.repartitionByRange(n, *[F.col(c) for c in sort_cols])
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    firsts = ranged.groupBy("_part").agg(
+        F.min_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), F.struct(*sort_cols)).alias("f")
+    )
+    following = firsts.select(
+        "_part", F.lead("f").over(Window.orderBy("_part")).alias("_next")
+    )
+    local = ranged.withColumn(out, F.lead(value).over(Window.partitionBy("_part", key).orderBy(*order)))
+    joined = local.join(F.broadcast(following), "_part", "left")
+    carried = F.when(F.col("_next.k") == F.col(key), F.col("_next.v"))
+    return joined.select(*df.columns, F.coalesce(F.col(out), carried).alias(out))

@@ -9,9 +9,10 @@ partial winners inside each task instead of sorting a key's changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsight.operators._prefix import next_in_group
 from starsight.operators.quality import latest_change_per_key
 from starsight.sources import schemas
 
@@ -53,18 +54,13 @@ def customer_history(updates: DataFrame) -> DataFrame:
     """One row per upsert with its validity interval ``[valid_from, valid_to)``.
 
     A version ends at the key's next change of either kind; a delete only
-    closes the open version. Versions of zero length are kept.
+    closes the open version. Versions of zero length are kept. The next
+    change is found without gathering a key's changes into one task
+    (see ``next_in_group``), so a key with very many changes stays parallel.
     """
-    by_key = Window.partitionBy("customer_key").orderBy("changed_at", "change_id")
-    ordered = updates.select(
-        "change_id",
-        "customer_key",
-        "op",
-        *ATTRIBUTES,
-        F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(by_key).alias("valid_to"),
-    )
-    return ordered.where(F.col("op") == "upsert").select(
+    changes = updates.select("change_id", "customer_key", "op", *ATTRIBUTES, "changed_at")
+    ordered = next_in_group(changes, "customer_key", ["changed_at", "change_id"], "changed_at", "valid_to")
+    return ordered.withColumnRenamed("changed_at", "valid_from").where(F.col("op") == "upsert").select(
         "change_id",
         "customer_key",
         *ATTRIBUTES,
