@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsight.operators._checkpoint import materialize
+
 
 def prefix_totals(hist: DataFrame, value: str, weights: list[str], partitions: int | None = None) -> DataFrame:
     """Add, for each row of ``hist`` (unique ``value``), the sums of ``weights``
@@ -24,7 +26,7 @@ def prefix_totals(hist: DataFrame, value: str, weights: list[str], partitions: i
     """
     spark = hist.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = hist.repartitionByRange(n, F.col(value)).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ranged = materialize(hist.repartitionByRange(n, F.col(value)).withColumn("_part", F.spark_partition_id()))
 
     part_totals = ranged.groupBy("_part").agg(*[F.sum(w).alias(f"_pt_{w}") for w in weights])
     earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,10 +64,8 @@ def next_in_group(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
-    ranged = (
-        df.repartitionByRange(n, *[F.col(c) for c in sort_cols])
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
+    ranged = materialize(
+        df.repartitionByRange(n, *[F.col(c) for c in sort_cols]).withColumn("_part", F.spark_partition_id())
     )
     firsts = ranged.groupBy("_part").agg(
         F.min_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), F.struct(*sort_cols)).alias("f")

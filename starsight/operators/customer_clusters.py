@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from starsight.operators._checkpoint import materialize
+
 
 @pandas_udf(StringType())
 def fold_name(names: pd.Series) -> pd.Series:
@@ -47,15 +49,15 @@ def match_values(customers: DataFrame) -> DataFrame:
 
 def customer_duplicate_clusters(customers: DataFrame) -> DataFrame:
     """One row per key in a cluster of two or more keys: cluster_id (smallest key) and size."""
-    membership = match_values(customers).checkpoint()
-    labels = membership.select("customer_key").distinct().withColumn("label", F.col("customer_key")).checkpoint()
+    membership = materialize(match_values(customers))
+    labels = materialize(membership.select("customer_key").distinct().withColumn("label", F.col("customer_key")))
     while True:
         value_label = membership.join(labels, "customer_key").groupBy("value").agg(F.min("label").alias("label"))
         proposed = membership.join(value_label, "value").groupBy("customer_key").agg(F.min("label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "customer_key", "left")
-            .select("customer_key", F.least("label", F.coalesce("proposed", "label")).alias("label"))
-            .checkpoint()
+        updated = materialize(
+            labels.join(proposed, "customer_key", "left").select(
+                "customer_key", F.least("label", F.coalesce("proposed", "label")).alias("label")
+            )
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "customer_key").where(
             F.col("label") != F.col("old")

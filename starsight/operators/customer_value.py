@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starsight.functions import month_start, sum_long, whole_months
 from starsight.functions.sql_text import months_sql
+from starsight.operators._checkpoint import materialize
 from starsight.operators._prefix import prefix_totals
 from starsight.operators._star import dated
 
@@ -40,10 +41,13 @@ def rfm_scores(sales: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     worse on that measure, so equal values always share a score.
     """
     lines = dated(sales).where(F.col("customer_key").isNotNull())
-    per_customer = lines.groupBy("customer_key").agg(
-        F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
-        F.count_distinct("order_number").alias("frequency"),
-        F.coalesce(sum_long("sales_amount"), F.lit(0)).alias("monetary"),
+    # Used by three score histograms and the final join: compute it once.
+    per_customer = materialize(
+        lines.groupBy("customer_key").agg(
+            F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
+            F.count_distinct("order_number").alias("frequency"),
+            F.coalesce(sum_long("sales_amount"), F.lit(0)).alias("monetary"),
+        )
     )
     r = _score_against(per_customer, "recency_days", worse_is_larger=True).withColumnRenamed("score", "r_score")
     f = _score_against(per_customer, "frequency", worse_is_larger=False).withColumnRenamed("score", "f_score")

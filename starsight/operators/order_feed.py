@@ -122,3 +122,46 @@ SELECT order_number, line_number, w[2] AS product_key, w[3] AS customer_key, CAS
        w[4] AS quantity, w[5] AS price, w[6] AS sales_amount, f[2] AS channel
 FROM g WHERE w[1] <> 'cancel'
 """
+
+
+def channel_mix_by_month(events: DataFrame) -> DataFrame:
+    """Online order lines per order month and channel: live and cancelled lines,
+    live units and revenue, and the cancelled share of all lines.
+
+    Built on the line state, so each line counts once with its winning event
+    and the channel and month of its first event.
+    """
+    state = merge_line_state(None, first_deliveries(events))
+    cancelled = F.col("w_op") == "cancel"
+    return (
+        state.groupBy(
+            F.trunc(F.to_date("first_event_time"), "month").alias("month_start"),
+            F.col("first_channel").alias("channel"),
+        )
+        .agg(
+            F.count_if(~cancelled).alias("live_lines"),
+            F.count_if(cancelled).alias("cancelled_lines"),
+            F.sum(F.when(~cancelled, F.col("quantity").cast("bigint"))).alias("units"),
+            F.sum(F.when(~cancelled, F.col("sales_amount").cast("bigint"))).alias("revenue"),
+        )
+        .withColumn("cancel_share", F.col("cancelled_lines") / (F.col("live_lines") + F.col("cancelled_lines")))
+    )
+
+
+CHANNEL_MIX_BY_MONTH_SQL = """
+WITH d AS (SELECT arg_min(s, ingest_time) AS s FROM sales_feed s GROUP BY event_id),
+e AS (
+  SELECT s.*, CASE s.op WHEN 'insert' THEN 0 WHEN 'update' THEN 1 WHEN 'cancel' THEN 2 ELSE -1 END AS r FROM d),
+g AS (
+  SELECT order_number, line_number,
+         arg_max((op, quantity, sales_amount), (event_time, r, event_id)) AS w,
+         arg_min((event_time, channel), (event_time, event_id)) AS f
+  FROM e GROUP BY 1, 2)
+SELECT CAST(date_trunc('month', CAST(f[1] AS DATE)) AS DATE) AS month_start, f[2] AS channel,
+       count(*) FILTER (WHERE w[1] <> 'cancel' OR w[1] IS NULL) AS live_lines,
+       count(*) FILTER (WHERE w[1] = 'cancel') AS cancelled_lines,
+       CAST(sum(CASE WHEN w[1] <> 'cancel' OR w[1] IS NULL THEN w[2] END) AS BIGINT) AS units,
+       CAST(sum(CASE WHEN w[1] <> 'cancel' OR w[1] IS NULL THEN w[3] END) AS BIGINT) AS revenue,
+       count(*) FILTER (WHERE w[1] = 'cancel') / count(*) AS cancel_share
+FROM g GROUP BY 1, 2
+"""

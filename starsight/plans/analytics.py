@@ -10,6 +10,7 @@ from starsight.operators import (
     explore,
     magnitude,
     measures,
+    order_feed,
     quality,
     ranking,
     reports,
@@ -305,3 +306,12 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
 def sampled_revenue_estimate(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return sketches.sampled_revenue_estimate(s.sales, s.products)
+
+
+def product_launch_performance(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return trends.product_launch_performance(s.sales, s.products)
+
+
+def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return order_feed.channel_mix_by_month(read_table(spark, root, "sales_feed"))

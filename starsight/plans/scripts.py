@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,13 +69,24 @@ ADVANCED_STEPS: list[tuple[str, Step]] = [
 ]
 
 
-def run_steps(spark: SparkSession, root: str, steps: list[tuple[str, Step]], out: str) -> DataFrame:
-    """Run ``steps`` in order, writing each result under ``out``; return the manifest."""
-    manifest = []
-    for name, step in steps:
+def run_steps(
+    spark: SparkSession, root: str, steps: list[tuple[str, Step]], out: str, parallel: int = 4
+) -> DataFrame:
+    """Run ``steps``, writing each result under ``out``; return the manifest in step order.
+
+    Steps are independent, so up to ``parallel`` of them are submitted at
+    once from driver threads; Spark schedules their tasks side by side,
+    which keeps the cluster busy while small steps wait on their last task.
+    """
+
+    def run(step: tuple[str, Step]) -> tuple[str, int, str]:
+        name, job = step
         path = f"{out}/{name}"
-        step(spark, root).write.mode("errorifexists").parquet(path)
-        manifest.append((name, spark.read.parquet(path).count(), path))
+        job(spark, root).write.mode("errorifexists").parquet(path)
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        manifest = list(pool.map(run, steps))
     rows = [(i + 1, name, n, path) for i, (name, n, path) in enumerate(manifest)]
     return spark.createDataFrame(rows, "step_no int, step string, rows bigint, output string")
 

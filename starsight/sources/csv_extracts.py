@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -231,3 +231,42 @@ def csv_load_rejects(lines: DataFrame) -> DataFrame:
         r = load_extract(lines, extract).rejects
         out = r if out is None else out.unionByName(r)
     return out
+
+
+def read_csv_files(spark, paths: str | list[str], extract: str) -> DataFrame:
+    """Read CSV extract files into the lines table (extract, file_name, line_no, line).
+
+    Lines split on ``\\n`` only, so a CRLF file keeps its trailing ``\\r``
+    (the parser drops it). Line numbers are exact and computed without
+    sending a file to one task: each input split numbers its own lines, and
+    the splits of a file are offset by the line counts of the splits before
+    them (one row per split).
+    """
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .text(paths)
+        .select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
+    )
+    numbered = raw.withColumn(
+        "_in_block", F.row_number().over(Window.partitionBy("file_path", "block_start").orderBy("_pos"))
+    )
+    blocks = numbered.groupBy("file_path", "block_start").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_path", "block_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return numbered.join(offsets, ["file_path", "block_start"]).select(
+        F.lit(extract).alias("extract"),
+        "file_name",
+        (F.col("_off") + F.col("_in_block")).cast("int").alias("line_no"),
+        "line",
+    )
+
+
+def load_extract_files(spark, paths: str | list[str], extract: str) -> LoadResult:
+    """Load CSV extract files (paths or globs) of one extract, all-or-nothing per file."""
+    return load_extract(read_csv_files(spark, paths, extract), extract)

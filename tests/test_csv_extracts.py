@@ -173,3 +173,29 @@ def test_made_up_lines_cover_every_rule(spark):
         ],
         key=repr,
     )
+
+
+@pytest.mark.parametrize("extract", ["customers", "sales"])
+def test_reading_files_round_trips_the_lines(spark, scratch_dir, extract):
+    import os
+
+    root = data_dir("sf0.01")
+    lines = duckdb.sql(
+        f"SELECT file_name, line_no, line FROM read_parquet('{root}/csv_lines.parquet') "
+        f"WHERE extract = '{extract}' ORDER BY file_name, line_no"
+    ).fetchall()
+    files: dict = {}
+    for file_name, _, line in lines:
+        files.setdefault(file_name, []).append(line)
+    for file_name, body in files.items():
+        with open(os.path.join(scratch_dir, file_name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(body) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = csv_extracts.read_csv_files(spark, os.path.join(scratch_dir, f"{extract}_*.csv"), extract)
+        got_rows = sorted((r.file_name, r.line_no, r.line) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got_rows == sorted(lines)
+    assert {r.extract for r in got.select("extract").distinct().collect()} == {extract}
