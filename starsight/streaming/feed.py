@@ -108,9 +108,17 @@ class FeedPipeline:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_id)), self.deliveries_path, BATCH)
+        firsts = first_deliveries(batch)
         stored = read_table_or_empty(self.spark, self.events_path, with_batch(schemas.SALES_FEED))
-        seen = stored.where(F.col(BATCH) < batch_id).select("event_id")
-        new = first_deliveries(batch).join(seen, "event_id", "left_anti")
+        # Only the stored ids that occur in this batch matter: the semi-join
+        # lets the (small) batch side be broadcast, so the stored table is a
+        # one-column scan that is never shuffled.
+        seen = (
+            stored.where(F.col(BATCH) < batch_id)
+            .select("event_id")
+            .join(firsts.select("event_id"), "event_id", "left_semi")
+        )
+        new = firsts.join(seen, "event_id", "left_anti")
         overwrite_partitions(new.withColumn(BATCH, F.lit(batch_id)), self.events_path, BATCH)
         written = read_table_or_empty(self.spark, self.events_path, with_batch(schemas.SALES_FEED))
         new_events = written.where(F.col(BATCH) == batch_id).drop(BATCH)
