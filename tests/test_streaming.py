@@ -7,6 +7,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starsight.plans import streams
@@ -70,7 +71,7 @@ def test_sessions_match_brute_force(spark, folder):
 def land_feed(spark, root: str, landing: str, parts: int) -> list[str]:
     """Write the feed as ``parts`` files in ingest order, as an upstream system would deliver it."""
     feed = read_table(spark, root, "sales_feed")
-    ordered = feed.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy("ingest_time", "event_id")))
+    ordered = feed.withColumn("_part", F.ntile(parts).over(Window.orderBy("ingest_time", "event_id")))
     staged = os.path.join(landing, "_staged")
     ordered.write.partitionBy("_part").parquet(staged)
     files = []
