@@ -77,3 +77,67 @@ def next_in_group(
     joined = local.join(F.broadcast(following), "_part", "left")
     carried = F.when(F.col("_next.k") == F.col(key), F.col("_next.v"))
     return joined.select(*df.columns, F.coalesce(F.col(out), carried).alias(out))
+
+
+def _ranged(df: DataFrame, sort_cols: list[str], partitions: int | None) -> DataFrame:
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(
+        df.repartitionByRange(n, *[F.col(c) for c in sort_cols]).withColumn("_part", F.spark_partition_id())
+    )
+
+
+def sessions_in_group(
+    df: DataFrame, key: str, time: str, tiebreak: str, gap_seconds: int, out: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``out`` = start time of the row's session within ``key``.
+
+    Rows of a key ordered by (``time``, ``tiebreak``) form sessions: a new
+    session starts at a key's first row and wherever the gap to the previous
+    row is ``gap_seconds`` or more. Like :func:`next_in_group` this never
+    gathers a key into one task: rows are range-partitioned on (key, time),
+    each (partition, key) slice finds its own previous rows and session
+    starts, and a per-partition boundary table (one row per partition)
+    supplies the previous row and the running session start across slices.
+    """
+    sort_cols = [key, time, tiebreak]
+    ranged = _ranged(df, sort_cols, partitions)
+    in_slice = Window.partitionBy("_part", key).orderBy(time, tiebreak)
+    order = F.struct(*sort_cols)
+
+    bounds = ranged.groupBy("_part").agg(
+        F.min_by(F.col(key), order).alias("first_key"),
+        F.max_by(F.struct(F.col(key).alias("k"), F.col(time).alias("t")), order).alias("last"),
+    )
+    by_part = Window.orderBy("_part")
+    prev_row = bounds.select("_part", "first_key", F.lag("last").over(by_part).alias("prev_last"))
+
+    secs = F.unix_micros(F.col(time).cast("timestamp"))
+    local = ranged.withColumn("_prev", F.lag(time).over(in_slice)).join(F.broadcast(prev_row), "_part", "left")
+    carried_prev = F.when(
+        F.col("_prev").isNull() & (F.col("prev_last.k") == F.col(key)), F.col("prev_last.t")
+    ).otherwise(F.col("_prev"))
+    prev_secs = F.unix_micros(carried_prev.cast("timestamp"))
+    starts = carried_prev.isNull() | (secs - prev_secs >= F.lit(gap_seconds * 1_000_000))
+    flagged = local.withColumn("_start_here", F.when(starts, F.col(time)))
+    running = flagged.withColumn(
+        "_local_start",
+        F.max("_start_here").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+
+    # Running session start carried from earlier partitions holding the same key.
+    last_start = running.groupBy("_part").agg(
+        F.max_by(F.struct(F.col(key).alias("k"), F.col("_local_start").alias("s")), order).alias("tail")
+    )
+    per_key_so_far = last_start.select(
+        "_part",
+        F.col("tail.k").alias("tail_key"),
+        F.max("tail.s").over(Window.partitionBy("tail.k").orderBy("_part")).alias("tail_start"),
+    )
+    carry = per_key_so_far.select(
+        "_part",
+        F.lag("tail_key").over(by_part).alias("carry_key"),
+        F.lag("tail_start").over(by_part).alias("carry_start"),
+    )
+    final = running.join(F.broadcast(carry), "_part", "left")
+    start = F.coalesce(F.col("_local_start"), F.when(F.col("carry_key") == F.col(key), F.col("carry_start")))
+    return final.select(*df.columns, start.alias(out))

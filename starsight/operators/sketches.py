@@ -38,15 +38,17 @@ def approx_order_value_quantiles(
     they meet the customer table, so the join carries orders, not lines. An
     order whose key has rows in several countries counts once per country.
     """
-    per_order = (
+    per_order_key = (
         sales.where(F.col("order_number").isNotNull())
         .groupBy("order_number", "customer_key")
         .agg(sum_long("sales_amount").alias("value"))
     )
-    valued = per_order.groupBy("order_number").agg(
-        F.sum("value").alias("value"), F.collect_set("customer_key").alias("keys")
-    ).where(F.col("value").isNotNull())
-    by_key = valued.select("order_number", "value", F.explode("keys").alias("customer_key"))
+    valued = (
+        per_order_key.groupBy("order_number")
+        .agg(F.sum("value").alias("value"))
+        .where(F.col("value").isNotNull())
+    )
+    by_key = valued.join(per_order_key.select("order_number", "customer_key"), "order_number")
     countries = customers.select("customer_key", "country").distinct()
     per_country = (
         match_dimension(by_key, countries, "customer_key", ["country"])

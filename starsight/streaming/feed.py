@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from starsight.operators._prefix import sessions_in_group
 from starsight.operators.order_feed import first_deliveries
 from starsight.sources import schemas
 
 BATCH = "batch"
-SESSION_GAP = "30 minutes"
+SESSION_GAP_MINUTES = 30
 CUSTOMER_BUCKETS = 64
 
 
@@ -210,17 +211,27 @@ def customer_bucket(c: str = "customer_key") -> F.Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(CUSTOMER_BUCKETS))
 
 
-def sessions_of(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Sessions per customer: events less than ``gap`` apart share a session."""
-    return events.groupBy("customer_key", F.session_window("event_time", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("order_number").alias("orders")
-    ).select(
+def sessions_of(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions per customer: events less than ``gap_minutes`` apart share a session.
+
+    Session starts are found without gathering a customer's events into one
+    task (``sessions_in_group``), so a customer with a large share of all
+    events still spreads over many tasks; the per-session counts are then an
+    ordinary aggregate.
+    """
+    starts = sessions_in_group(
+        events.select("customer_key", "event_time", "event_id", "order_number"),
         "customer_key",
-        F.col("s.start").cast("timestamp_ntz").alias("session_start"),
-        F.col("s.end").cast("timestamp_ntz").alias("session_end"),
-        "events",
-        "orders",
+        "event_time",
+        "event_id",
+        gap_minutes * 60,
+        "session_start",
     )
+    return starts.groupBy("customer_key", "session_start").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("order_number").alias("orders"),
+        (F.max("event_time") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
+    ).select("customer_key", "session_start", "session_end", "events", "orders")
 
 
 def refresh_sessions(p: FeedPipeline, new_events: DataFrame, _raw: DataFrame, _batch_id: int) -> None:
