@@ -13,8 +13,21 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
+def ensure_checkpoint_dir(df: DataFrame) -> None:
+    """Point the context's checkpoint folder at the configured shared folder if unset."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is not None:
+        return
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("starsight.shared.dir", None)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    sc.setCheckpointDir(base.rstrip("/") + "/rdd")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` written to the checkpoint folder; the returned DataFrame reads it back."""
+    ensure_checkpoint_dir(df)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return cached.checkpoint(eager=True)

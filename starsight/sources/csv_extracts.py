@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsight.operators._checkpoint import materialize
 from starsight.sources import schemas
 
 # A comma splits fields only when an even number of quotes follows it.
@@ -187,9 +188,16 @@ class LoadResult:
     files: DataFrame  # file_name, rejected (boolean)
 
 
-def load_extract(lines: DataFrame, extract: str) -> LoadResult:
-    """Load one extract ('customers', 'products' or 'sales') all-or-nothing per file."""
+def load_extract(lines: DataFrame, extract: str, parse_once: bool = False) -> LoadResult:
+    """Load one extract ('customers', 'products' or 'sales') all-or-nothing per file.
+
+    Rows, rejects and file status all derive from one parse. With
+    ``parse_once`` the parsed lines are checkpointed first, so a job that
+    uses all three (a warehouse refresh) parses each line once.
+    """
     checked = _checked(extract, lines)
+    if parse_once:
+        checked = materialize(checked)
     # Each line yields its failing rule, if any, as a 0- or 1-element list;
     # exploding it keeps the parse stages intact (a filter on the reason
     # would be pushed down and re-inline the whole parser into one predicate).

@@ -67,7 +67,7 @@ def refresh_warehouse(
     version = new_version_id()
     reports = []
     for extract, table in WAREHOUSE_TABLES.items():
-        result = load_extract(lines, extract)
+        result = load_extract(lines, extract, parse_once=True)
         path = write_version(result.rows, root, table, version)
         publish_version(spark, table, path, database)
         written = spark.read.parquet(path).count()
