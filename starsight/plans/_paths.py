@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SHARED_DIR_SETTING = "starsight.shared.dir"
+# Version of the folder layout of written tables and stream checkpoints. A
+# change to what a job writes bumps it, so a job never resumes from state
+# written in another layout.
+LAYOUT_VERSION = "layout-2"
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
@@ -19,4 +23,4 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(f"set {SHARED_DIR_SETTING} or spark.checkpoint.dir to a folder shared by the cluster")
-    return "/".join([base.rstrip("/"), "starsight", *parts])
+    return "/".join([base.rstrip("/"), "starsight", LAYOUT_VERSION, *parts])
