@@ -145,6 +145,24 @@ def _event_date(c: str = "event_time") -> F.Column:
     return F.to_date(F.col(c))
 
 
+def touched_days(events: DataFrame) -> tuple | None:
+    """First and last calendar day of ``events`` (None when empty).
+
+    Two scalars, whatever the batch size; used as a range filter on
+    ``event_time`` that reaches the Parquet scan, so a view refresh reads
+    only the row groups of the days a batch touched.
+    """
+    lo, hi = events.agg(F.min(_event_date()), F.max(_event_date())).first()
+    return None if lo is None else (lo, hi)
+
+
+def within_days(df: DataFrame, days: tuple) -> DataFrame:
+    lo, hi = days
+    start = F.lit(lo).cast("timestamp_ntz")
+    end = F.date_add(F.lit(hi), 1).cast("timestamp_ntz")
+    return df.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+
+
 def _hour(c: str = "event_time") -> F.Column:
     return F.date_trunc("hour", F.col(c)).cast("timestamp_ntz")
 
@@ -160,23 +178,25 @@ def hourly_revenue_of(events: DataFrame) -> DataFrame:
 
 
 def refresh_hourly_revenue(p: FeedPipeline, new_events: DataFrame, _raw: DataFrame, _batch_id: int) -> None:
-    dates = new_events.where(F.col("op") == "insert").select(_event_date().alias("event_date")).distinct()
-    touched = p.events().withColumn("event_date", _event_date()).join(dates, "event_date", "left_semi")
-    out = hourly_revenue_of(touched).withColumn("event_date", F.to_date("window_start"))
+    days = touched_days(new_events.where(F.col("op") == "insert"))
+    if days is None:
+        return
+    out = hourly_revenue_of(within_days(p.events(), days)).withColumn("event_date", F.to_date("window_start"))
     overwrite_partitions(out, p.view_path("hourly_revenue"), "event_date")
 
 
-def late_events_of(deliveries: DataFrame) -> DataFrame:
-    per_event = deliveries.groupBy("event_id").agg(
-        F.min_by(F.struct("event_time", "ingest_time"), "ingest_time").alias("first"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
-    delay = F.unix_micros(F.col("first.ingest_time").cast("timestamp")) - F.unix_micros(
-        F.col("first.event_time").cast("timestamp")
+def late_events_of(first_deliveries_with_counts: DataFrame) -> DataFrame:
+    """Per hour of event time: events, late ones, largest delay, re-delivered ones.
+
+    Input: one row per event (its first delivery) with ``deliveries``, the
+    number of times it was delivered.
+    """
+    delay = F.unix_micros(F.col("ingest_time").cast("timestamp")) - F.unix_micros(
+        F.col("event_time").cast("timestamp")
     )
     return (
-        per_event.select(
-            F.date_trunc("hour", F.col("first.event_time")).cast("timestamp_ntz").alias("window_start"),
+        first_deliveries_with_counts.select(
+            F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("window_start"),
             delay.alias("delay_us"),
             "deliveries",
         )
@@ -191,19 +211,21 @@ def late_events_of(deliveries: DataFrame) -> DataFrame:
 
 
 def refresh_late_events(p: FeedPipeline, _new: DataFrame, raw: DataFrame, _batch_id: int) -> None:
-    ids = raw.select("event_id").distinct()
-    # An event's hour comes from its earliest delivery; take the dates of every
-    # delivery of a touched event so a re-delivery refreshes the right day.
-    touched_ids = p.deliveries().join(ids, "event_id", "left_semi")
-    dates = touched_ids.select(_event_date().alias("event_date")).distinct()
-    all_deliveries = p.deliveries().drop(BATCH)
-    first_dates = all_deliveries.groupBy("event_id").agg(
-        F.to_date(F.min_by("event_time", "ingest_time")).alias("event_date")
-    )
-    in_dates = first_dates.join(dates, "event_date", "left_semi").select("event_id")
-    out = late_events_of(all_deliveries.join(in_dates, "event_id", "left_semi")).withColumn(
-        "event_date", F.to_date("window_start")
+    # A batch touches the hours of its events' *first* deliveries, including
+    # events it only re-delivers; the events table holds those first deliveries.
+    touched = p.events().join(raw.select("event_id").distinct(), "event_id", "left_semi")
+    days = touched_days(touched)
+    if days is None:
+        return
+    firsts = within_days(p.events(), days).select("event_id", "event_time", "ingest_time")
+    counts = (
+        p.deliveries()
+        .select("event_id")
+        .join(firsts.select("event_id"), "event_id", "left_semi")
+        .groupBy("event_id")
+        .agg(F.count(F.lit(1)).alias("deliveries"))
     )
+    out = late_events_of(firsts.join(counts, "event_id")).withColumn("event_date", F.to_date("window_start"))
     overwrite_partitions(out, p.view_path("late_events"), "event_date")
 
 
@@ -252,9 +274,10 @@ def daily_product_bookings_of(events: DataFrame) -> DataFrame:
 
 
 def refresh_daily_product_bookings(p: FeedPipeline, new_events: DataFrame, _raw: DataFrame, _batch_id: int) -> None:
-    dates = new_events.where(F.col("op") == "insert").select(_event_date().alias("booking_date")).distinct()
-    touched = p.events().withColumn("booking_date", _event_date()).join(dates, "booking_date", "left_semi")
-    out = daily_product_bookings_of(touched.drop("booking_date")).withColumn("part_date", F.col("booking_date"))
+    days = touched_days(new_events.where(F.col("op") == "insert"))
+    if days is None:
+        return
+    out = daily_product_bookings_of(within_days(p.events(), days)).withColumn("part_date", F.col("booking_date"))
     overwrite_partitions(out, p.view_path("daily_product_bookings"), "part_date")
 
 

@@ -84,7 +84,16 @@ def test_restart_midway_gives_the_uninterrupted_table(spark, scratch_dir):
     root = data_dir("odd")
     parts = land_feed(spark, root, scratch_dir, 6)
     inbox = os.path.join(scratch_dir, "inbox")
-    pipeline = fs.FeedPipeline(spark, os.path.join(scratch_dir, "pipeline"), {"hourly": fs.refresh_hourly_revenue})
+    products = read_table(spark, root, "dim_products")
+    views = {
+        "hourly": fs.refresh_hourly_revenue,
+        "late": fs.refresh_late_events,
+        "bookings": fs.refresh_daily_product_bookings,
+        "sessions": fs.refresh_sessions,
+        "totals": fs.category_totals_refresher(products),
+        "quarantine": fs.refresh_quarantine,
+    }
+    pipeline = fs.FeedPipeline(spark, os.path.join(scratch_dir, "pipeline"), views)
     for i, part in enumerate(parts[:3]):
         spark.read.parquet(part).write.parquet(os.path.join(inbox, f"delivery-{i}"))
     pipeline.run(fs.read_feed(spark, inbox + "/*", max_files_per_trigger=1))
@@ -97,6 +106,23 @@ def test_restart_midway_gives_the_uninterrupted_table(spark, scratch_dir):
         spark.read.parquet(pipeline.view_path("hourly_revenue")).drop("event_date"), duck(root), sql.STREAM_HOURLY_REVENUE_SQL
     )
     assert ok, detail
+    con = duck(root)
+    for view, query in (
+        ("late_events", sql.STREAM_LATE_EVENT_REPORT_SQL),
+        ("daily_product_bookings", sql.STREAM_DAILY_PRODUCT_BOOKINGS_SQL),
+    ):
+        table = spark.read.parquet(pipeline.view_path(view))
+        ok, detail = same_rows(table.select(*[c for c in table.columns if c not in ("event_date", "part_date")]), con, query)
+        assert ok, (view, detail)
+    ok, detail = same_rows(fs.latest_category_totals(pipeline), con, sql.STREAM_RUNNING_CATEGORY_TOTALS_SQL)
+    assert ok, detail
+    quarantine = spark.read.parquet(pipeline.view_path("quarantine")).drop(fs.BATCH)
+    ok, detail = same_rows(quarantine, con, sql.STREAM_FEED_QUARANTINE_SQL)
+    assert ok, detail
+    sessions = spark.read.parquet(pipeline.view_path("sessions")).select(
+        "customer_key", "session_start", "session_end", "events", "orders"
+    )
+    assert sorted(rows_of_spark(sessions)) == brute_force_sessions(root)
     before = sorted(rows_of_spark(pipeline.events()), key=repr)
     last = spark.read.parquet(parts[-1])
     pipeline.process_batch(last.select(*[f.name for f in read_table(spark, root, "sales_feed").schema]), 5)
