@@ -60,7 +60,7 @@ def ordering_customer_count(sales: DataFrame) -> DataFrame:
 
 
 KPI_LABELS = {
-    # Measure labels of the KPI list, kept byte for byte as users know them.
+    # Measure labels of the KPI list, exactly as published (mixed case included).
     "total_sales": "Total Sales",
     "total_quantity": "Total_quantity",
     "total_orders": "Total_orders",
