@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from starsight.operators._checkpoint import materialize
 from starsight.operators._prefix import sessions_in_group
 from starsight.operators.order_feed import first_deliveries
 from starsight.sources import schemas
@@ -256,11 +257,38 @@ def sessions_of(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> Da
     ).select("customer_key", "session_start", "session_end", "events", "orders")
 
 
+SESSIONS_SCHEMA = StructType(
+    [
+        StructField("customer_key", LongType(), True),
+        StructField("session_start", schemas.SALES_FEED["event_time"].dataType, True),
+        StructField("session_end", schemas.SALES_FEED["event_time"].dataType, True),
+        StructField("events", LongType(), True),
+        StructField("orders", LongType(), True),
+        StructField("bucket", LongType(), True),
+    ]
+)
+
+
 def refresh_sessions(p: FeedPipeline, new_events: DataFrame, _raw: DataFrame, _batch_id: int) -> None:
-    buckets = new_events.select(customer_bucket().alias("bucket")).distinct()
-    touched = p.events().withColumn("bucket", customer_bucket()).join(buckets, "bucket", "left_semi")
-    out = sessions_of(touched).withColumn("bucket", customer_bucket())
-    overwrite_partitions(out, p.view_path("sessions"), "bucket")
+    """Recompute the sessions of the customers this batch touched.
+
+    Sessions of other customers in the same bucket partitions are carried
+    over from the stored view; the new partition contents are checkpointed
+    before the overwrite, since they are read from the partitions replaced.
+    """
+    customers = new_events.select("customer_key").distinct()
+    fresh = sessions_of(p.events().join(customers, "customer_key", "left_semi")).withColumn(
+        "bucket", customer_bucket()
+    )
+    path = p.view_path("sessions")
+    touched_buckets = customers.select(customer_bucket().alias("bucket")).distinct()
+    kept = (
+        read_table_or_empty(p.spark, path, SESSIONS_SCHEMA)
+        .join(touched_buckets, "bucket", "left_semi")
+        .join(customers, "customer_key", "left_anti")
+    )
+    content = materialize(kept.unionByName(fresh.select(*SESSIONS_SCHEMA.fieldNames())))
+    overwrite_partitions(content, path, "bucket")
 
 
 def daily_product_bookings_of(events: DataFrame) -> DataFrame:

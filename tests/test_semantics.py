@@ -105,8 +105,8 @@ def test_category_share_sorts_on_the_text(spark):
         schemas.PRODUCTS,
     )
     sales = spark.createDataFrame(
-        [("S1", 1, 1, None, None, None, 10, 1, 10), ("S2", 2, 1, None, None, None, 5, 1, 5),
-         ("S3", 3, 1, None, None, None, 85, 1, 85)],
+        [("SO7", 1, 1, None, None, None, 10, 1, 10), ("SO8", 2, 1, None, None, None, 5, 1, 5),
+         ("SO9", 3, 1, None, None, None, 85, 1, 85)],
         schemas.SALES,
     )
     text = [r.percentage_of_totalsales for r in trends.category_sales_share(sales, products).collect()]
