@@ -34,6 +34,8 @@ from starsight.sources import schemas
 
 BATCH = "batch"
 SESSION_GAP_MINUTES = 30
+# Largest number of one customer's events sessionized inside a single task.
+HOT_KEY_ROWS = 2_000_000
 CUSTOMER_BUCKETS = 64
 
 
@@ -234,14 +236,30 @@ def customer_bucket(c: str = "customer_key") -> F.Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(CUSTOMER_BUCKETS))
 
 
-def sessions_of(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+def sessions_of(
+    events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Sessions per customer: events less than ``gap_minutes`` apart share a session.
 
-    Session starts are found without gathering a customer's events into one
-    task (``sessions_in_group``), so a customer with a large share of all
-    events still spreads over many tasks; the per-session counts are then an
-    ordinary aggregate.
+    One aggregate measures the largest number of events of any customer.
+    While that stays within ``hot_key_rows``, Spark's ``session_window``
+    sessionizes each customer inside one task (the task's input is bounded
+    by the check). Beyond it, session starts come from ``sessions_in_group``,
+    which spreads a hot customer over many tasks; the per-session counts are
+    then an ordinary aggregate either way.
     """
+    largest = events.groupBy("customer_key").count().agg(F.max("count")).first()[0] or 0
+    if largest <= hot_key_rows:
+        window = F.session_window("event_time", f"{gap_minutes} minutes")
+        return events.groupBy("customer_key", window.alias("s")).agg(
+            F.count(F.lit(1)).alias("events"), F.count_distinct("order_number").alias("orders")
+        ).select(
+            "customer_key",
+            F.col("s.start").cast("timestamp_ntz").alias("session_start"),
+            F.col("s.end").cast("timestamp_ntz").alias("session_end"),
+            "events",
+            "orders",
+        )
     starts = sessions_in_group(
         events.select("customer_key", "event_time", "event_id", "order_number"),
         "customer_key",

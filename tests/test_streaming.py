@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starsight.operators.order_feed import first_deliveries
 from starsight.plans import streams
 from starsight.sources.tables import read_table
 from starsight.streaming import feed as fs
@@ -135,3 +136,12 @@ def test_watermarked_hourly_revenue_closes_windows(spark):
     starts = [r.window_start for r in out]
     assert len(starts) == len(set(starts)), "each hour is emitted once"
     assert all(r.lines > 0 and r.window_end - r.window_start == dt.timedelta(hours=1) for r in out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_both_session_plans_match_brute_force(spark, folder):
+    root = data_dir(folder)
+    events = first_deliveries(read_table(spark, root, "sales_feed"))
+    want = brute_force_sessions(root)
+    assert sorted(rows_of_spark(fs.sessions_of(events))) == want
+    assert sorted(rows_of_spark(fs.sessions_of(events, hot_key_rows=0))) == want
