@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsight.sources.csv_extracts import load_extract
+from starsight.sources.csv_extracts import load_extract, read_csv_files
 
 WAREHOUSE_TABLES = {
     # extract name -> published table name
@@ -91,3 +91,16 @@ def refresh_warehouse(
             )
         )
     return reduce(DataFrame.unionByName, reports)
+
+
+def refresh_warehouse_from_files(
+    spark: SparkSession, extracts: dict[str, str | list[str]], root: str, database: str | None = None
+) -> DataFrame:
+    """Refresh the warehouse straight from CSV files.
+
+    ``extracts`` maps 'customers', 'products' and 'sales' to file paths or
+    globs; the files are read into one lines table (see
+    ``csv_extracts.read_csv_files``) and loaded as in :func:`refresh_warehouse`.
+    """
+    tables = [read_csv_files(spark, paths, extract) for extract, paths in extracts.items()]
+    return refresh_warehouse(spark, reduce(DataFrame.unionByName, tables), root, database)

@@ -199,3 +199,31 @@ def test_reading_files_round_trips_the_lines(spark, scratch_dir, extract):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got_rows == sorted(lines)
     assert {r.extract for r in got.select("extract").distinct().collect()} == {extract}
+
+
+def test_made_up_product_files_load_the_same_with_lf_and_crlf(spark, scratch_dir):
+    import os
+
+    # Made-up product extract: renamed header, quoting, NULL markers, padding and a fraction.
+    lines = [
+        "key,id,number,name,cat_id,cat,subcat,maint,cost_value,line,start",
+        '1,101,P1,"Bike, red",BK,Bikes,Road,Yes, 12 ,n/a, 2013-07-01 ',
+        '2,102,P2,"Say ""hi""",AC,,,"",   ,Other,',
+        "3,103,P3,\\N,AC,Acc,Locks,No,12.5,Urban,\\N",
+    ]
+    for name, sep in (("products_lf.csv", "\n"), ("products_crlf.csv", "\r\n")):
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(sep.join(lines) + sep)
+    lf = csv_extracts.load_extract_files(spark, os.path.join(scratch_dir, "products_lf.csv"), "products")
+    crlf = csv_extracts.load_extract_files(spark, os.path.join(scratch_dir, "products_crlf.csv"), "products")
+    assert lf.rejects.count() == crlf.rejects.count() == 0
+    got_lf = sorted(rows_of_spark(lf.rows), key=repr)
+    assert got_lf == sorted(rows_of_spark(crlf.rows), key=repr)
+    assert got_lf == sorted(
+        [
+            (1, 101, "P1", "Bike, red", "BK", "Bikes", "Road", "Yes", 12, "n/a", "2013-07-01"),
+            (2, 102, "P2", 'Say "hi"', "AC", "", "", "", None, "Other", None),
+            (3, 103, "P3", None, "AC", "Acc", "Locks", "No", 13, "Urban", None),
+        ],
+        key=repr,
+    )

@@ -34,3 +34,32 @@ def test_readers_of_the_old_version_are_not_disturbed(spark, scratch_dir):
     new_location = spark.sql("DESCRIBE TABLE EXTENDED wh_old.gold_fact_sales").where("col_name = 'Location'").first()
     assert new_location.data_type != old_location.data_type
     assert spark.read.parquet(old_location.data_type).count() == before
+
+
+def test_refresh_from_files_matches_refresh_from_lines(spark, scratch_dir):
+    import os
+
+    import duckdb
+
+    root = data_dir("sf0.001")
+    lines = duckdb.sql(
+        f"SELECT extract, file_name, line FROM read_parquet('{root}/csv_lines.parquet') ORDER BY file_name, line_no"
+    ).fetchall()
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    bodies: dict = {}
+    for extract, file_name, line in lines:
+        bodies.setdefault((extract, file_name), []).append(line)
+    for (_, file_name), body in bodies.items():
+        with open(os.path.join(landing, file_name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(body) + "\n")
+    extracts = {e: os.path.join(landing, f"{e}_*.csv") for e in warehouse.WAREHOUSE_TABLES}
+    from_files = warehouse.refresh_warehouse_from_files(spark, extracts, os.path.join(scratch_dir, "a"), "wh_files")
+    from_lines = warehouse.refresh_warehouse(
+        spark, read_table(spark, root, "csv_lines"), os.path.join(scratch_dir, "b"), "wh_lines"
+    )
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_lines.collect()))
+    for table in warehouse.WAREHOUSE_TABLES.values():
+        a = sorted(rows_of_spark(spark.table(f"wh_files.{table}")), key=repr)
+        b = sorted(rows_of_spark(spark.table(f"wh_lines.{table}")), key=repr)
+        assert a == b
