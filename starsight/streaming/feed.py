@@ -116,14 +116,18 @@ class FeedPipeline:
         stored = read_table_or_empty(self.spark, self.events_path, with_batch(schemas.SALES_FEED))
         # Only the stored ids that occur in this batch matter: the semi-join
         # lets the (small) batch side be broadcast, so the stored table is a
-        # one-column scan that is never shuffled.
-        seen = (
-            stored.where(F.col(BATCH) < batch_id)
-            .select("event_id")
-            .join(firsts.select("event_id"), "event_id", "left_semi")
-        )
+        # one-column scan that is never shuffled. The batch's id range (two
+        # scalars) is also a filter that reaches the Parquet scan, so row
+        # groups whose id range misses the batch are skipped; events are
+        # written sorted by id to keep those ranges tight.
+        lo, hi = batch.agg(F.min("event_id"), F.max("event_id")).first()
+        prior = stored.where(F.col(BATCH) < batch_id)
+        prior = prior.where(F.lit(False)) if lo is None else prior.where(F.col("event_id").between(lo, hi))
+        seen = prior.select("event_id").join(firsts.select("event_id"), "event_id", "left_semi")
         new = firsts.join(seen, "event_id", "left_anti")
-        overwrite_partitions(new.withColumn(BATCH, F.lit(batch_id)), self.events_path, BATCH)
+        overwrite_partitions(
+            new.withColumn(BATCH, F.lit(batch_id)).sortWithinPartitions(BATCH, "event_id"), self.events_path, BATCH
+        )
         written = read_table_or_empty(self.spark, self.events_path, with_batch(schemas.SALES_FEED))
         new_events = written.where(F.col(BATCH) == batch_id).drop(BATCH)
         for refresh in self.views.values():
