@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsight.llm._scratch import Scratch
@@ -29,7 +29,8 @@ from starsight.llm.shingles import shingle_sets
 
 LEAST = 75  # percent
 BLOCK_SETS = 256
-COUNT_BITS = 20  # shingles are counted in 2^20 buckets, whatever the number of documents
+COUNT_BITS = 22  # shingles are counted in 2^22 buckets, whatever the number of documents
+HOT_SETS = 100_000  # a shingle whose bucket more sets share is summed up before it is shuffled
 COUNT_PARTS = 16
 
 
@@ -37,11 +38,14 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The size and a hash of each document's set; at the end, how many sets had a shingle in each bucket."""
     counts = np.zeros(1 << COUNT_BITS, dtype=np.uint32)
     for batch in batches:
-        sizes, marks = [], []
+        sizes, marks, waiting = [], [], []
         for tokens in shingle_sets(batch.text):
             sizes.append(len(tokens))
             marks.append(_set_hash(tokens))
-            counts += np.bincount(tokens >> np.uint64(64 - COUNT_BITS), minlength=len(counts)).astype(np.uint32)
+            waiting.append((tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64))
+            if sum(map(len, waiting)) > 1 << COUNT_BITS or len(sizes) == len(batch):
+                counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
+                waiting = []
         yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "mark": batch["mark"], "n_shingles": sizes, "class": marks, "part": None, "counts": None})
     for part, some in enumerate(np.split(counts, COUNT_PARTS)):
         if some.any():
@@ -63,10 +67,10 @@ def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _commonness(described: DataFrame) -> np.ndarray:
-    """For each bucket of shingles, a number from 0 to 255 that grows with how many sets have them."""
+    """For each bucket of shingles, a number from 0 to 255 that grows with how many sets have them: 4 log2(1 + sets)."""
     parts = described.where("part is not null").select("part", "counts").repartition(COUNT_PARTS, "part")
     counts = np.zeros((COUNT_PARTS, (1 << COUNT_BITS) // COUNT_PARTS), dtype=np.uint64)
-    for row in parts.mapInPandas(_add_counts, "part int, counts binary").collect():  # 8 MB at any input size
+    for row in parts.mapInPandas(_add_counts, "part int, counts binary").collect():  # 32 MB at any input size
         counts[row.part] = np.frombuffer(row.counts, dtype=np.uint64)
     return np.minimum(4 * np.log2(1.0 + counts.ravel()), 255).astype(np.uint8)
 
@@ -124,18 +128,21 @@ def similar_documents(documents: DataFrame, least: int = LEAST) -> DataFrame:
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, tokens in zip(batch.doc_id, shingle_sets(batch.text), strict=True):
+            for tokens in shingle_sets(batch.text):
                 if len(tokens):
                     first = len(tokens) - -(-least * len(tokens) // 100) + 1
-                    rows.append((doc_id, _set_hash(tokens), _ordered(tokens, common.value)[:first].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["first_id", "class", "tokens"])
+                    rows.append((_set_hash(tokens), _ordered(tokens, common.value)[:first].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["class", "tokens"])
 
-    # Copies have the same prefix, so only the first document of each class posts it.
-    posted = texts.where("doc_id is not null").mapInPandas(prefixes, "first_id long, class long, tokens array<long>")
-    posted = posted.join(classes, ["first_id", "class"])
+    posted = texts.where("doc_id is not null").select("text").mapInPandas(prefixes, "class long, tokens array<long>")
     posted = work.keep(posted.select("class", F.explode("tokens").alias("token")), "posted")
-    shared = posted.groupBy("token").agg(F.min("class").alias("hub"), F.max("class").alias("last"))
-    met = work.keep(posted.join(shared.where("hub <> last").drop("last"), "token"), "met")
+    # A token leads with how common its bucket is, which limits how many sets can have it.
+    hot = F.shiftrightunsigned("token", 56) > int(4 * np.log2(HOT_SETS))
+    of_token = Window.partitionBy("token")
+    usual = posted.where(~hot).select("token", "class", F.min("class").over(of_token).alias("hub"), F.max("class").over(of_token).alias("last"))
+    summed = posted.where(hot).groupBy("token").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub <> last")
+    shared = usual.where("hub <> last").unionByName(posted.where(hot).join(summed, "token"))
+    met = work.keep(shared.select("token", "class", "hub"), "met")
     work.drop("posted")
 
     # Blocks around the hub of each class; the hub itself is in all of them.
