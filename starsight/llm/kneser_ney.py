@@ -195,7 +195,7 @@ def _score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 logp = table[1][np.searchsorted(table[0], distinct.astype(np.int64))]
                 total = np.bincount(owners, weights=np.repeat(logp, per_gram) * counts)
                 used = np.unique(owners)
-                yield pd.DataFrame({"batch": row.batch, "position": used, "logp": total[used]})
+                yield pd.DataFrame({"batch": row.batch, "position": used, "logp": total[used]}).astype({"batch": object})
 
 
 def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:

@@ -43,7 +43,7 @@ def pack(vectors: DataFrame, every: int, allow_zero: bool, block_rows: int = BLO
             made += 1
             asked = np.flatnonzero((ids % every == 0) & (ids != NO_ID)).astype(np.int64)
             row = (f"{part}-{made}", dim, ids.tobytes(), matrix.tobytes(), asked.tobytes())
-            return pd.DataFrame([row], columns=["block", "dim", "ids", "vectors", "queries"])
+            return pd.DataFrame([row], columns=["block", "dim", "ids", "vectors", "queries"]).astype({"block": object})
 
         for batch in batches:
             batch = batch[batch.embedding.notna()]
@@ -129,7 +129,7 @@ def search(
                     "vec_id": pd.array(np.where(got == NO_ID, 0, got), dtype="Int64").copy(),
                     "score": best.score[row, col],
                 }
-            ).assign(vec_id=lambda x: x.vec_id.mask(got == NO_ID))
+            ).assign(vec_id=lambda x: x.vec_id.mask(got == NO_ID)).astype({"query_row": object})
 
         for batch in batches:
             for pair in batch.itertuples(index=False):
