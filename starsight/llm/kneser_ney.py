@@ -125,7 +125,7 @@ def _trusted_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             distinct, per_gram, owners, counts = _unpacked(packed)
             trusted = np.zeros(BATCH_DOCUMENTS)
             if positions is not None:
-                trusted[np.asarray(positions, dtype=np.int64)] = 1
+                trusted = np.unpackbits(np.frombuffer(positions, dtype=np.uint8), bitorder="little").astype(float)
             own = np.bincount(np.repeat(np.arange(len(distinct)), per_gram), weights=counts * trusted[owners], minlength=len(distinct))
             held.append((distinct, own))
             if sum(len(g) for g, _ in held) > 4_000_000:
@@ -215,7 +215,9 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     good = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("trusted", F.lit(True))
     listed = work.keep(listed.join(good, "doc_id", "left"), "listed")
 
-    flags = listed.where("trusted").groupBy("batch").agg(F.collect_list("position").alias("trusted"))  # at most 4096
+    # A bit for each document of a batch: small enough that Spark can usually send it to the n-grams.
+    bits = F.substring(F.bitmap_construct_agg("position"), 1, BATCH_DOCUMENTS // 8)
+    flags = listed.where("trusted").groupBy("batch").agg(bits.alias("trusted"))
     grams = packed.where("shard is not null").select("batch", "shard", "grams")
     counts = grams.join(flags, "batch", "left").select("grams", "trusted").mapInPandas(_trusted_counts, "gram long, count long")
     counts = work.keep(counts.groupBy("gram").agg(F.sum("count").alias("count")), "counts")
