@@ -2,8 +2,8 @@
 
 Two documents are linked when their shingle sets have a Jaccard similarity of
 ``LEAST`` percent or more. All shingles have one global order, rare ones first, so
-linked sets always share a shingle among the first quarter of each (their
-prefixes), and common passages rarely bring documents together. Documents that meet there
+linked sets always share shingles within the first third of each (their
+prefixes): a twentieth of the smaller set at least, which a common passage seldom reaches. Documents that meet there
 are compared through a prefix tree, block by block:
 
 1. Equal sets become one class, so copies are compared once.
@@ -52,6 +52,11 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"doc_id": [None], "mark": [0], "n_shingles": [0], "class": [0], "part": [part], "counts": [some.tobytes()]})
 
 
+def _share(size):
+    """How many shingles similar sets of at least ``size`` must share within their prefixes."""
+    return size // 20 + 1
+
+
 def _set_hash(tokens: np.ndarray) -> int:
     """A signed 64-bit hash of a set of evenly spread hashes."""
     squares = tokens * (tokens | np.uint64(1))
@@ -122,7 +127,9 @@ def similar_documents(documents: DataFrame, least: int = LEAST) -> DataFrame:
     )
     common = spark.sparkContext.broadcast(_commonness(described))
     documents_of = described.where("part is null").drop("part", "counts")
-    classes = documents_of.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"))
+    classes = documents_of.where("n_shingles > 0").groupBy("class").agg(
+        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size")
+    )
     classes = work.keep(classes.where("first_id is not null"), "classes")
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,7 +137,7 @@ def similar_documents(documents: DataFrame, least: int = LEAST) -> DataFrame:
             rows = []
             for tokens in shingle_sets(batch.text):
                 if len(tokens):
-                    first = len(tokens) - -(-least * len(tokens) // 100) + 1
+                    first = len(tokens) - -(-least * len(tokens) // 100) + _share(len(tokens))
                     rows.append((_set_hash(tokens), _ordered(tokens, common.value)[:first].view(np.int64)))
             yield pd.DataFrame(rows, columns=["class", "tokens"])
 
@@ -142,8 +149,18 @@ def similar_documents(documents: DataFrame, least: int = LEAST) -> DataFrame:
     usual = posted.where(~hot).select("token", "class", F.min("class").over(of_token).alias("hub"), F.max("class").over(of_token).alias("last"))
     summed = posted.where(hot).groupBy("token").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub <> last")
     shared = usual.where("hub <> last").unionByName(posted.where(hot).join(summed, "token"))
-    met = work.keep(shared.select("token", "class", "hub"), "met")
+    shared = work.keep(shared.select("token", "class").distinct(), "shared")
     work.drop("posted")
+    smallest = F.floor((F.col("size") * least + 99) / 100)  # set that can be similar
+
+    def meeting(rows: DataFrame) -> DataFrame:
+        """``rows`` of the classes that share enough with others to be similar to any."""
+        often = rows.groupBy("class").count().join(classes, "class").where(F.col("count") >= F.floor(smallest / 20) + 1)
+        return rows.join(often.select("class"), "class", "left_semi")
+
+    met = meeting(shared)
+    hubs = met.groupBy("token").agg(F.min("class").alias("hub"), F.max("class").alias("last")).where("hub <> last")
+    met = work.keep(met.join(hubs.drop("last"), "token"), "met")
 
     # Blocks around the hub of each class; the hub itself is in all of them.
     around = met.groupBy("class").agg(F.min("hub").alias("hub"))
@@ -166,7 +183,7 @@ def similar_documents(documents: DataFrame, least: int = LEAST) -> DataFrame:
     apart = met.select("class", "token").join(joined.withColumnRenamed("node", "class"), "class", "left")
     apart = apart.withColumn("component", F.coalesce("component", "class"))
     open_tokens = apart.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = apart.join(open_tokens.select("token"), "token").join(placed, "class")
+    apart = meeting(apart.join(open_tokens.select("token"), "token")).join(placed, "class")
     apart = work.keep(apart.select("token", "class", "component", "hub", "block"), "apart")
     held = apart.select("token", "component", "hub", "block").distinct()
     mark = F.xxhash64("component", "hub", "block")
