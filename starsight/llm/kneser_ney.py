@@ -92,10 +92,17 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                  "lang": list(rows.lang), "mark": list(rows.mark), "chars": list(rows.text.str.len())}
             )
             # With the document's position in the low 12 bits, one sort brings equal n-grams together.
-            keyed = [(_grams(text) << np.uint64(12)) | np.uint64(n) for n, text in enumerate(rows.text) if text]
-            if not keyed:
+            keyed = np.empty(int(rows.text.str.len().sum()), dtype=np.uint64)
+            if not len(keyed):
                 continue
-            pairs, counts = np.unique(np.concatenate(keyed), return_counts=True)
+            end = 0
+            for n, text in enumerate(rows.text):
+                keyed[end : end + len(text)] = (_grams(text) << np.uint64(12)) | np.uint64(n)
+                end += len(text)
+            keyed.sort()
+            first = np.flatnonzero(np.concatenate([[True], keyed[1:] != keyed[:-1]]))
+            pairs, counts = keyed[first], np.diff(first, append=len(keyed))
+            del keyed, first
             grams, owners = pairs >> np.uint64(12), pairs & np.uint64(4095)
             shards = _shard(grams)
             packed = []
@@ -128,9 +135,9 @@ def _trusted_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 trusted = np.unpackbits(np.frombuffer(positions, dtype=np.uint8), bitorder="little").astype(float)
             own = np.bincount(np.repeat(np.arange(len(distinct)), per_gram), weights=counts * trusted[owners], minlength=len(distinct))
             held.append((distinct, own))
-            if sum(len(g) for g, _ in held) > 4_000_000:
+            if sum(len(g) for g, _ in held) > 1_500_000:
                 held = [summed()]
-                if len(held[0][0]) > 2_000_000:  # bounded: the rest is summed up after the shuffle
+                if len(held[0][0]) > 750_000:  # bounded: the rest is summed up after the shuffle
                     yield pd.DataFrame({"gram": held[0][0].astype(np.int64), "count": held[0][1].astype(np.int64)})
                     held = []
     if held:
