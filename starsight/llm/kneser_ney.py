@@ -59,7 +59,7 @@ def _packed(distinct: np.ndarray, per_gram: np.ndarray, owners: np.ndarray, coun
     head = np.array([len(distinct), len(owners)], dtype=np.int64)
     steps = np.diff(owners.astype(np.int32), prepend=0).astype(np.int16)  # small within an n-gram's documents
     columns = (np.diff(distinct, prepend=np.uint64(0)), per_gram.astype(np.uint16), steps, counts.astype(np.uint32))
-    return zstandard.compress(head.tobytes() + b"".join(c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns), 3)
+    return zstandard.compress(head.tobytes() + b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns), 3)
 
 
 def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def byte_bpe(path: str):
-    """An encoder (text to ids) for the byte-level BPE in a tokenizers JSON file; special tokens are plain text."""
+    """An encoder (text to ids) for the byte-level BPE in a tokenizers JSON file; its added tokens count as such inside texts."""
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
@@ -39,9 +40,10 @@ def byte_bpe(path: str):
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(0x100 + n): b for n, b in enumerate(b for b in range(256) if b not in set(plain))}
-    special = {t["id"] for t in made["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in token): n for token, n in made["model"]["vocab"].items() if n not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    added = {t["content"]: t["id"] for t in made["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): n for token, n in made["model"]["vocab"].items() if token not in added}
+    encoding = tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
+    return partial(encoding.encode, allowed_special="all")
 
 
 class Pool:

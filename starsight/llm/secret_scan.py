@@ -24,7 +24,8 @@ from starsight.llm.secret_findings import starter_findings
 
 MOST_LABELLED = 100_000  # findings that the forest is trained on at most
 LONG_VALUE = 16  # shorter values count only where they are quoted or assigned
-VALUE = re.compile(r"[A-Za-z0-9+/=_.@:-]{8,}")
+VALUE = re.compile(r"[A-Za-z0-9+/_.@-]{8,}={0,2}")
+ASSIGNED = re.compile(r"[=:\"']\s?$")
 AROUND = 40  # characters before and after a value whose words are looked at
 PLACEHOLDER = "[secret]"
 # Words that name credentials, words that name other long values, and words of test material.
@@ -81,9 +82,9 @@ def candidates(documents: DataFrame) -> DataFrame:
             for doc_id, mark, path, text in batch.astype({"doc_id": object, "path": object}).itertuples(index=False):
                 for match in VALUE.finditer(text):
                     start, end = match.span()
-                    while end > start and text[end - 1] in ".:":  # the end of a sentence
+                    while end > start and text[end - 1] == ".":  # the end of a sentence
                         end -= 1
-                    assigned = text[max(0, start - 1) : start] in ("'", '"', "=")
+                    assigned = ASSIGNED.search(text, max(0, start - 2), start)
                     if end - start >= (8 if assigned else LONG_VALUE) and any(c.isdigit() for c in text[start:end]):
                         known = path if isinstance(path, str) else None
                         rows.append((None if pd.isna(doc_id) else int(doc_id), mark, start, end - start, describe(text, start, end, known)))

@@ -19,6 +19,7 @@ from starsight.operators._prefix import prefix_totals
 WEIGHTS = (5, 2, 1)  # of the sources in order, repeating
 MOST_COPIES = 3
 BITS, LEVELS = 10, 4  # hash bits of a histogram, and histograms nested in each other
+PASSES = 3  # over the documents that still fit into what is left of a budget
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -47,16 +48,19 @@ def source_targets(sources: DataFrame) -> DataFrame:
     return given.crossJoin(unit).select(*sources.columns, target.alias("target"))
 
 
-def _fill(rows: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Where each source's budget ends: (name, ends_at, left, next_size).
+def _fill(rows: DataFrame, budgets: DataFrame, work: Scratch, label: str) -> DataFrame:
+    """Where each source's budget (name, left) ends: (name, ends_at, left, next_size).
 
     ``rows`` has name, hash and size; rows of a source whose leading hash bits lie below
     ``ends_at`` fill all of its budget but ``left``; ``next_size`` is the size of the rows at ``ends_at``.
     """
-    state = budgets.select("name", F.lit(0).cast("long").alias("ends_at"), F.col("budget").alias("left"))
+    state = budgets.select("name", F.lit(0).cast("long").alias("ends_at"), "left")
     for level in range(1, LEVELS + 1):
-        bits = F.shiftright("hash", 63 - BITS * level)
-        inside = rows.withColumn("bits", bits).join(state, "name").where(F.shiftright("bits", BITS) == F.col("ends_at"))
+        before = F.shiftright("hash", 63 - BITS * (level - 1)) if level > 1 else F.lit(0)
+        inside = rows.join(state, "name").where(before == F.col("ends_at")).withColumn("bits", F.shiftright("hash", 63 - BITS * level))
+        if level == 2:  # from here on only the boundary buckets are read
+            inside = work.keep(inside, label)
+            rows = inside.select("name", "hash", "size")
         buckets = inside.groupBy("name", "left", "bits").agg(F.sum("size").alias("next_size"))
         before = F.coalesce(
             F.sum("next_size").over(Window.partitionBy("name").orderBy("bits").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
@@ -73,8 +77,8 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Dat
     """``documents`` (doc_id, text, source) with size, source_size, target and copies, how often the mix takes each.
 
     Sizes are words. Sources ordered by name, null last, get ``weights`` in turn. A source's
-    pick ends before the document that would exceed its budget; smaller documents then fill
-    what is left, so the words taken come near the target. A null or empty text has
+    pick ends before the document that would exceed its budget; smaller documents and one of the right
+    size then fill what is left, so the words taken come near the target. A null or empty text has
     size 0 and is picked by its hash like any other. Rows with equal doc_id and text share a
     hash and are taken together. Copies never exceed ``MOST_COPIES``. The result depends on the rows
     alone, so reruns agree. Columns named like the added ones are replaced.
@@ -93,20 +97,22 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Dat
     budget = F.when(copies < MOST_COPIES, F.col("target") - copies * F.col("source_size")).otherwise(0.0)
     plan = work.keep(targets.select("*", copies.alias("all_copies"), budget.alias("budget")), "plan")
 
-    first = work.keep(_fill(rows, plan).select("name", F.col("ends_at").alias("first_end"), "left"), "first")
-    cut = F.shiftright("hash", 63 - BITS * LEVELS)
-    others = rows.join(first, "name").where((cut >= F.col("first_end")) & (F.col("size") <= F.col("left")) & (F.col("size") > 0))
-    second = _fill(others.select("name", "hash", "size"), first.select("name", F.col("left").alias("budget")))
-    up = (F.col("left") * 2 >= F.col("next_size")).cast("int")  # the last document is taken if that comes nearer
-    second = second.select("name", (F.col("ends_at") + up).alias("second_end"))
-    ends = work.keep(
-        plan.join(first, "name", "left").join(second, "name", "left").select(
-            "name", "source_size", "target", "all_copies", "first_end", F.col("left").alias("second_most"), "second_end"
-        ),
-        "ends",
-    )
-    picked = (cut < F.col("first_end")) | ((F.col("size") > 0) & (F.col("size") <= F.col("second_most")) & (cut < F.col("second_end")))
-    extra = F.when(F.coalesce(picked, F.lit(False)), 1).otherwise(0)
+    # Each pass fills what the one before it left with smaller documents.
+    cut, picked = F.shiftright("hash", 63 - BITS * LEVELS), F.lit(False)
+    ends = plan.withColumn("left", F.col("budget"))
+    for turn in range(PASSES):
+        fitting = rows.join(ends.drop("source_size"), "name").where((F.col("size") <= F.col("left")) & ~picked)
+        filled = _fill(fitting.select("name", "hash", "size"), ends, work, f"bucket-{turn}")
+        filled = filled.select("name", F.col("ends_at").alias(f"end_{turn}"), F.col("left").alias("rest"))
+        ends = ends.withColumnRenamed("left", f"most_{turn}").join(filled, "name", "left")
+        ends = work.keep(ends.withColumn("left", F.coalesce("rest", f"most_{turn}")).drop("rest"), f"ends-{turn}")
+        picked = picked | F.coalesce((F.col("size") <= F.col(f"most_{turn}")) & (cut < F.col(f"end_{turn}")), F.lit(False))
+    # One more document, whose size is nearest to what is still left, if that comes nearer.
+    others = rows.join(ends.drop("source_size"), "name").where(~picked & (F.col("size") > 0) & (F.col("size") < 2 * F.col("left")))
+    closest = F.min_by("hash", F.struct(F.abs(F.col("size") - F.col("left")), "hash"))
+    ends = work.keep(ends.join(others.groupBy("name").agg(closest.alias("closest")), "name", "left"), "ends")
+    picked = picked | F.coalesce(F.col("hash") == F.col("closest"), F.lit(False))
+    extra = F.when(picked, 1).otherwise(0)
     marked = given.select(F.struct("*").alias("row"), name.alias("name"), mark.alias("hash"), word_count(F.col("text")).alias("size"))
     added = (F.col("all_copies") + F.when(F.col("all_copies") < MOST_COPIES, extra).otherwise(0)).cast("int")
     return marked.join(ends, "name").select("row.*", "size", "source_size", "target", added.alias("copies"))
