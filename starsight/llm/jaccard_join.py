@@ -185,13 +185,13 @@ def similar_documents(documents: DataFrame, least: int = LEAST) -> DataFrame:
     open_tokens = apart.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     apart = meeting(apart.join(open_tokens.select("token"), "token")).join(placed, "class")
     apart = work.keep(apart.select("token", "class", "component", "hub", "block"), "apart")
-    held = apart.select("token", "component", "hub", "block").distinct()
-    mark = F.xxhash64("component", "hub", "block")
+    held = apart.groupBy("token", F.struct("hub", "block").alias("b")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mark = F.xxhash64("b", "low", "high")
     alike = held.groupBy("token").agg(F.bit_xor(mark).alias("x"), F.sum(mark.bitwiseAND(0xFFFFFFFF)).alias("y"))
     held = held.join(alike.groupBy("x", "y").agg(F.min("token").alias("token")).select("token"), "token")
-    one = held.select("token", F.col("component").alias("c0"), F.struct("hub", "block").alias("b0"))
-    two = held.select("token", F.col("component").alias("c1"), F.struct("hub", "block").alias("b1"))
-    pairs = work.keep(one.join(two, "token").where("c0 <> c1 and b0 < b1").select("b0", "b1").distinct(), "pairs")
+    one, two = (held.select("token", *[F.col(c).alias(f"{c}{side}") for c in ("b", "low", "high")]) for side in (0, 1))
+    differ = "b0 < b1 and (low0 <> high0 or low1 <> high1 or low0 <> low1)"
+    pairs = work.keep(one.join(two, "token").where(differ).select("b0", "b1").distinct(), "pairs")
     open_classes = apart.select("class", "component").distinct()
     open_texts = found.join(open_classes, "class").select(F.struct("hub", "block").alias("b"), "class", "component", "text")
     sides = [
