@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starsight.llm._memory import release_unused, releasing
 from starsight.llm._scratch import Scratch
 from starsight.llm.components import connected_components
 from starsight.llm.prefix_tree import Groups, PrefixTree
@@ -103,6 +104,9 @@ def _links(blocks: pd.DataFrame, common: np.ndarray, least: int) -> pd.DataFrame
         if side == max(sides):
             tree.link(row, least, groups)
     joined = [(classes[row], classes[groups.of(row)]) for row in range(len(sets)) if groups.of(row) != before[row]]
+    if len(sets) >= BLOCK_SETS // 2:
+        del tree, sets
+        release_unused()
     return pd.DataFrame(joined, columns=["a", "b"], dtype="int64")
 
 
@@ -121,7 +125,7 @@ def similar_documents(documents: DataFrame, least: int = LEAST) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = work.keep(
         texts.withColumn("mark", F.xxhash64("text")).mapInPandas(
-            _describe, "doc_id long, mark long, n_shingles long, class long, part int, counts binary"
+            releasing(_describe), "doc_id long, mark long, n_shingles long, class long, part int, counts binary"
         ),
         "described",
     )
@@ -141,7 +145,7 @@ def similar_documents(documents: DataFrame, least: int = LEAST) -> DataFrame:
                     rows.append((_set_hash(tokens), _ordered(tokens, common.value)[:first].view(np.int64)))
             yield pd.DataFrame(rows, columns=["class", "tokens"])
 
-    posted = texts.where("doc_id is not null").select("text").mapInPandas(prefixes, "class long, tokens array<long>")
+    posted = texts.where("doc_id is not null").select("text").mapInPandas(releasing(prefixes), "class long, tokens array<long>")
     posted = work.keep(posted.select("class", F.explode("tokens").alias("token")), "posted")
     # A token leads with how common its bucket is, which limits how many sets can have it.
     hot = F.shiftrightunsigned("token", 56) > int(4 * np.log2(HOT_SETS))

@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsight.llm._memory import releasing
 from starsight.llm._scratch import Scratch
 
 ORDER = 4
@@ -217,7 +218,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     work = Scratch(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     given = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), "lang", F.xxhash64("text").alias("mark"))
-    packed = work.keep(given.mapInPandas(lambda rows: _columns(_pack(rows)), GRAM_SCHEMA), "packed")
+    packed = work.keep(given.mapInPandas(releasing(lambda rows: _columns(_pack(rows))), GRAM_SCHEMA), "packed")
     listed = packed.where("shard is null").drop("shard", "grams")
     good = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("trusted", F.lit(True))
     listed = work.keep(listed.join(good, "doc_id", "left"), "listed")
@@ -226,7 +227,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     bits = F.substring(F.bitmap_construct_agg("position"), 1, BATCH_DOCUMENTS // 8)
     flags = listed.where("trusted").groupBy("batch").agg(bits.alias("trusted"))
     grams = packed.where("shard is not null").select("batch", "shard", "grams")
-    counts = grams.join(flags, "batch", "left").select("grams", "trusted").mapInPandas(_trusted_counts, "gram long, count long")
+    counts = grams.join(flags, "batch", "left").select("grams", "trusted").mapInPandas(releasing(_trusted_counts), "gram long, count long")
     counts = work.keep(counts.groupBy("gram").agg(F.sum("count").alias("count")), "counts")
     model = _probabilities(counts, work)
 
@@ -241,7 +242,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     )
     met = table.unionByName(asking, allowMissingColumns=True).repartitionById(SHARDS * crowds, F.col("crowd") * SHARDS + F.col("shard"))
     met = met.sortWithinPartitions("shard", "crowd", F.col("grams").isNotNull(), "gram")
-    sums = met.mapInPandas(_score, "batch string, position int, logp double").groupBy("batch", "position").agg(F.sum("logp").alias("logp"))
+    sums = met.mapInPandas(releasing(_score), "batch string, position int, logp double").groupBy("batch", "position").agg(F.sum("logp").alias("logp"))
     scored = work.keep(listed.join(sums, ["batch", "position"], "left"), "scored")
     work.drop("packed", "counts")
 

@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsight.llm._memory import releasing
 from starsight.llm._scratch import Scratch
 from starsight.llm.secret_findings import starter_findings
 
@@ -93,7 +94,7 @@ def candidates(documents: DataFrame) -> DataFrame:
     given = documents.where("text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), F.col("source").cast("string").alias("path"), "text"
     )
-    return given.mapInPandas(find, "doc_id long, mark long, start int, length int, features array<double>")
+    return given.mapInPandas(releasing(find), "doc_id long, mark long, start int, length int, features array<double>")
 
 
 def train_forest(findings: DataFrame, trees: int = 60, depth: int = 8) -> RandomForestClassificationModel:
