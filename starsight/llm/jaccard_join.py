@@ -65,20 +65,22 @@ def _set_hash(tokens: np.ndarray) -> int:
 
 
 def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each part of the buckets, one byte a bucket: 4 log2(1 + sets)."""
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch.part, batch.counts, strict=True):
             totals[part] = totals.get(part, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.uint64)
-    yield pd.DataFrame({"part": list(totals), "counts": [t.tobytes() for t in totals.values()]})
+    levels = [np.minimum(4 * np.log2(1.0 + t), 255).astype(np.uint8).tobytes() for t in totals.values()]
+    yield pd.DataFrame({"part": list(totals), "levels": levels})
 
 
 def _commonness(described: DataFrame) -> np.ndarray:
-    """For each bucket of shingles, a number from 0 to 255 that grows with how many sets have them: 4 log2(1 + sets)."""
+    """For each bucket of shingles, a number from 0 to 255 that grows with how many sets have them."""
     parts = described.where("part is not null").select("part", "counts").repartition(COUNT_PARTS, "part")
-    counts = np.zeros((COUNT_PARTS, (1 << COUNT_BITS) // COUNT_PARTS), dtype=np.uint64)
-    for row in parts.mapInPandas(_add_counts, "part int, counts binary").collect():  # 32 MB at any input size
-        counts[row.part] = np.frombuffer(row.counts, dtype=np.uint64)
-    return np.minimum(4 * np.log2(1.0 + counts.ravel()), 255).astype(np.uint8)
+    levels = np.zeros((COUNT_PARTS, (1 << COUNT_BITS) // COUNT_PARTS), dtype=np.uint8)
+    for row in parts.mapInPandas(_add_counts, "part int, levels binary").collect():  # 4 MB at any input size
+        levels[row.part] = np.frombuffer(row.levels, dtype=np.uint8)
+    return levels.ravel()
 
 
 def _ordered(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:

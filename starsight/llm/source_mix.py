@@ -18,7 +18,7 @@ from starsight.operators._prefix import prefix_totals
 
 WEIGHTS = (5, 2, 1)  # of the sources in order, repeating
 MOST_COPIES = 3
-BITS, LEVELS = 10, 4  # hash bits of a histogram, and histograms nested in each other
+BITS, LEVELS = 13, 3  # hash bits of a histogram, and histograms nested in each other
 PASSES = 3  # over the documents that still fit into what is left of a budget
 WORD = r"[^\x20\x09-\x0D]+"
 
