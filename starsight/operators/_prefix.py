@@ -111,13 +111,11 @@ def sessions_in_group(
     by_part = Window.orderBy("_part")
     prev_row = bounds.select("_part", "first_key", F.lag("last").over(by_part).alias("prev_last"))
 
-    secs = F.unix_micros(F.col(time).cast("timestamp"))
     local = ranged.withColumn("_prev", F.lag(time).over(in_slice)).join(F.broadcast(prev_row), "_part", "left")
     carried_prev = F.when(
         F.col("_prev").isNull() & (F.col("prev_last.k") == F.col(key)), F.col("prev_last.t")
     ).otherwise(F.col("_prev"))
-    prev_secs = F.unix_micros(carried_prev.cast("timestamp"))
-    starts = carried_prev.isNull() | (secs - prev_secs >= F.lit(gap_seconds * 1_000_000))
+    starts = carried_prev.isNull() | (F.col(time) - carried_prev >= F.make_dt_interval(secs=F.lit(gap_seconds)))
     flagged = local.withColumn("_start_here", F.when(starts, F.col(time)))
     running = flagged.withColumn(
         "_local_start",

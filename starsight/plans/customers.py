@@ -29,12 +29,9 @@ def _replace(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
 
 
 def customer_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the change records to the customer table in place and return it."""
-    table = _table_name("customers", root)
-    if not spark.catalog.tableExists(table):
-        _replace(spark, read_table(spark, root, "dim_customers"), table)
-    merged = customer_changes.apply_customer_changes(spark.table(table), read_table(spark, root, "customer_updates"))
-    return _replace(spark, merged, table)
+    """Apply the change records to the current customer table; the stored result is replaced and returned."""
+    merged = customer_changes.apply_customer_changes(read_table(spark, root, "dim_customers"), read_table(spark, root, "customer_updates"))
+    return _replace(spark, merged, _table_name("customers", root))
 
 
 def customer_dim_history(spark: SparkSession, root: str) -> DataFrame:

@@ -52,11 +52,6 @@ EXPLORATION_STEPS: list[tuple[str, Step]] = [
 ]
 
 
-def _product_report_view(spark: SparkSession, root: str) -> DataFrame:
-    analytics.publish_report_views(spark, root)
-    return spark.table(reports.PRODUCT_REPORT_VIEW)
-
-
 ADVANCED_STEPS: list[tuple[str, Step]] = [
     ("monthly_sales_trend", analytics.monthly_sales_trend),
     ("cumulative_sales", analytics.cumulative_sales),
@@ -64,8 +59,8 @@ ADVANCED_STEPS: list[tuple[str, Step]] = [
     ("category_sales_share", analytics.category_sales_share),
     ("product_cost_segments", analytics.product_cost_segments),
     ("customer_spend_segments", analytics.customer_spend_segments),
-    ("gold_report_customers", analytics.publish_report_views),
-    ("gold_report_products", _product_report_view),
+    ("gold_report_customers", analytics.publish_customer_report),
+    ("gold_report_products", analytics.publish_product_report),
 ]
 
 

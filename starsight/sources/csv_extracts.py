@@ -23,8 +23,9 @@ from pyspark.sql.types import StructType
 from starsight.operators._checkpoint import materialize
 from starsight.sources import schemas
 
-# A comma splits fields only when an even number of quotes follows it.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma splits fields only when an even number of quotes follows it. Nothing is ever
+# matched again (++ and *+), so lines with very many quotes need no deep stack.
+FIELD_SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 MAX_TEXT = 50
 INTEGER = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
@@ -244,7 +245,8 @@ def csv_load_rejects(lines: DataFrame) -> DataFrame:
 def read_csv_files(spark, paths: str | list[str], extract: str) -> DataFrame:
     """Read CSV extract files into the lines table (extract, file_name, line_no, line).
 
-    Lines split on ``\\n`` only, so a CRLF file keeps its trailing ``\\r``
+    ``file_name`` is the full path, so files of the same name in different folders
+    are loaded or rejected each on its own. Lines split on ``\\n`` only, so a CRLF file keeps its trailing ``\\r``
     (the parser drops it). Line numbers are exact and computed without
     sending a file to one task: each input split numbers its own lines, and
     the splits of a file are offset by the line counts of the splits before
@@ -256,7 +258,6 @@ def read_csv_files(spark, paths: str | list[str], extract: str) -> DataFrame:
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("_pos"),
         )
@@ -269,7 +270,7 @@ def read_csv_files(spark, paths: str | list[str], extract: str) -> DataFrame:
     offsets = blocks.select("file_path", "block_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     return numbered.join(offsets, ["file_path", "block_start"]).select(
         F.lit(extract).alias("extract"),
-        "file_name",
+        F.col("file_path").alias("file_name"),
         (F.col("_off") + F.col("_in_block")).cast("int").alias("line_no"),
         "line",
     )

@@ -26,6 +26,7 @@ WAREHOUSE_TABLES = {
     "products": "gold_dim_products",
     "sales": "gold_fact_sales",
 }
+REJECTS_TABLE = "gold_load_rejects"
 
 
 def new_version_id() -> str:
@@ -62,10 +63,11 @@ def refresh_warehouse(
     """Load the three extracts and replace the three warehouse tables.
 
     Returns one row per table: rows written, files loaded and rejected by the
-    all-or-nothing rule, and rejected lines.
+    all-or-nothing rule, and rejected lines. Every rejected line is kept with its
+    reason in table ``gold_load_rejects``.
     """
     version = new_version_id()
-    reports = []
+    reports, rejects = [], []
     for extract, table in WAREHOUSE_TABLES.items():
         result = load_extract(lines, extract, parse_once=True)
         path = write_version(result.rows, root, table, version)
@@ -75,6 +77,7 @@ def refresh_warehouse(
             F.count_if(~F.col("rejected")).alias("files_loaded"), F.count_if(F.col("rejected")).alias("files_rejected")
         )
         rejected = result.rejects.agg(F.count(F.lit(1)).alias("lines_rejected"))
+        rejects.append(result.rejects)
         reports.append(
             files.unionByName(rejected, allowMissingColumns=True)
             .agg(
@@ -90,6 +93,7 @@ def refresh_warehouse(
                 F.coalesce("lines_rejected", F.lit(0)).cast("bigint").alias("lines_rejected"),
             )
         )
+    publish_version(spark, REJECTS_TABLE, write_version(reduce(DataFrame.unionByName, rejects), root, REJECTS_TABLE, version), database)
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -34,8 +34,6 @@ from starsight.sources import schemas
 
 BATCH = "batch"
 SESSION_GAP_MINUTES = 30
-# Largest number of one customer's events sessionized inside a single task.
-HOT_KEY_ROWS = 2_000_000
 CUSTOMER_BUCKETS = 64
 
 
@@ -171,7 +169,8 @@ def within_days(df: DataFrame, days: tuple) -> DataFrame:
 
 
 def _hour(c: str = "event_time") -> F.Column:
-    return F.date_trunc("hour", F.col(c)).cast("timestamp_ntz")
+    """The wall-clock hour, whatever the session's time zone."""
+    return F.to_date(c).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(c))
 
 
 def hourly_revenue_of(events: DataFrame) -> DataFrame:
@@ -198,20 +197,20 @@ def late_events_of(first_deliveries_with_counts: DataFrame) -> DataFrame:
     Input: one row per event (its first delivery) with ``deliveries``, the
     number of times it was delivered.
     """
-    delay = F.unix_micros(F.col("ingest_time").cast("timestamp")) - F.unix_micros(
-        F.col("event_time").cast("timestamp")
-    )
+    delay = F.col("ingest_time") - F.col("event_time")  # of wall-clock times: no time zone takes part
+    longest = F.max("delay")
+    seconds = sum(F.extract(F.lit(unit), longest) * size for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
     return (
         first_deliveries_with_counts.select(
-            F.date_trunc("hour", F.col("event_time")).cast("timestamp_ntz").alias("window_start"),
-            delay.alias("delay_us"),
+            _hour().alias("window_start"),
+            delay.alias("delay"),
             "deliveries",
         )
         .groupBy("window_start")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("delay_us") > 3_600_000_000).alias("late_events"),
-            F.floor(F.max("delay_us") / 1_000_000).cast("bigint").alias("max_delay_seconds"),
+            F.count_if(F.col("delay") > F.expr("INTERVAL '1' HOUR")).alias("late_events"),
+            F.floor(seconds).cast("bigint").alias("max_delay_seconds"),
             F.count_if(F.col("deliveries") > 1).alias("redelivered"),
         )
     )
@@ -240,30 +239,12 @@ def customer_bucket(c: str = "customer_key") -> F.Column:
     return F.pmod(F.xxhash64(F.col(c)), F.lit(CUSTOMER_BUCKETS))
 
 
-def sessions_of(
-    events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
-    """Sessions per customer: events less than ``gap_minutes`` apart share a session.
+def sessions_of(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Sessions per customer; a gap of ``gap_minutes`` or more starts a new one.
 
-    One aggregate measures the largest number of events of any customer.
-    While that stays within ``hot_key_rows``, Spark's ``session_window``
-    sessionizes each customer inside one task (the task's input is bounded
-    by the check). Beyond it, session starts come from ``sessions_in_group``,
-    which spreads a hot customer over many tasks; the per-session counts are
-    then an ordinary aggregate either way.
+    Session starts are found over ranges of (customer, time), so the events of one
+    customer can spread over many tasks.
     """
-    largest = events.groupBy("customer_key").count().agg(F.max("count")).first()[0] or 0
-    if largest <= hot_key_rows:
-        window = F.session_window("event_time", f"{gap_minutes} minutes")
-        return events.groupBy("customer_key", window.alias("s")).agg(
-            F.count(F.lit(1)).alias("events"), F.count_distinct("order_number").alias("orders")
-        ).select(
-            "customer_key",
-            F.col("s.start").cast("timestamp_ntz").alias("session_start"),
-            F.col("s.end").cast("timestamp_ntz").alias("session_end"),
-            "events",
-            "orders",
-        )
     starts = sessions_in_group(
         events.select("customer_key", "event_time", "event_id", "order_number"),
         "customer_key",

@@ -194,7 +194,7 @@ def test_reading_files_round_trips_the_lines(spark, scratch_dir, extract):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
         got = csv_extracts.read_csv_files(spark, os.path.join(scratch_dir, f"{extract}_*.csv"), extract)
-        got_rows = sorted((r.file_name, r.line_no, r.line) for r in got.collect())
+        got_rows = sorted((r.file_name.rsplit("/", 1)[1], r.line_no, r.line) for r in got.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got_rows == sorted(lines)
@@ -227,3 +227,18 @@ def test_made_up_product_files_load_the_same_with_lf_and_crlf(spark, scratch_dir
         ],
         key=repr,
     )
+
+
+def test_hostile_lines_and_files_of_the_same_name(spark, scratch_dir):
+    """A made-up field of 20,000 escaped quotes rejects only the file that holds it."""
+    import os
+
+    row = "1,2,C1,{},Doe,France,Single,Male,1990-01-01,2020-01-01"
+    for day, name in (("d1", "Ann"), ("d2", '"' + '""' * 20_000 + '"')):
+        os.makedirs(os.path.join(scratch_dir, day))
+        with open(os.path.join(scratch_dir, day, "customers.csv"), "w", encoding="utf-8") as fh:
+            fh.write("header\n" + row.format(name) + "\n")
+    result = csv_extracts.load_extract_files(spark, os.path.join(scratch_dir, "*", "customers.csv"), "customers")
+    assert [r.first_name for r in result.rows.collect()] == ["Ann"]
+    (reject,) = result.rejects.collect()
+    assert reject.reason == "too_long" and reject.file_name.endswith("d2/customers.csv")

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starsight.operators.order_feed import first_deliveries
 from starsight.plans import streams
 from starsight.sources.tables import read_table
 from starsight.streaming import feed as fs
@@ -138,10 +137,24 @@ def test_watermarked_hourly_revenue_closes_windows(spark):
     assert all(r.lines > 0 and r.window_end - r.window_start == dt.timedelta(hours=1) for r in out)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_both_session_plans_match_brute_force(spark, folder):
-    root = data_dir(folder)
-    events = first_deliveries(read_table(spark, root, "sales_feed"))
-    want = brute_force_sessions(root)
-    assert sorted(rows_of_spark(fs.sessions_of(events))) == want
-    assert sorted(rows_of_spark(fs.sessions_of(events, hot_key_rows=0))) == want
+def test_session_gaps_and_time_zones(spark):
+    """A gap of exactly 30 minutes starts a new session; times stay wall-clock times where clocks change."""
+    start = dt.datetime(2024, 3, 10, 1, 10)
+    gaps = [dt.timedelta(minutes=29, seconds=59), dt.timedelta(minutes=30), dt.timedelta(minutes=30, seconds=1)]
+    times = [start, start + gaps[0], start + gaps[0] + gaps[1], start + sum(gaps, dt.timedelta())]
+    events = spark.createDataFrame(
+        [(n, 7, f"o{n}", t, t + dt.timedelta(hours=2, seconds=n), 1) for n, t in enumerate(times)],
+        "event_id long, customer_key long, order_number string, event_time timestamp_ntz, ingest_time timestamp_ntz, deliveries long",
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found = fs.sessions_of(events).orderBy("session_start").collect()
+            assert [(r.session_start, r.session_end, r.events) for r in found] == [
+                (times[0], times[1] + gaps[1], 2), (times[2], times[2] + gaps[1], 1), (times[3], times[3] + gaps[1], 1)
+            ]
+            late = fs.late_events_of(events).orderBy("window_start").collect()
+            assert [(r.window_start.hour, r.late_events, r.max_delay_seconds) for r in late] == [(1, 2, 7201), (2, 2, 7203)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
