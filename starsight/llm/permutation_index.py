@@ -2,7 +2,7 @@
 
 Every vector is described by its nearest pivots in order. Each pivot has an
 inverted file of the vectors that list it, with the place at which they do; a
-query reads the files of its own pivots and adds up how far the places agree,
+query reads the files of its own pivots and adds up how far the places differ,
 which ranks all vectors by Spearman's footrule distance. The closest share of
 each block is then ranked again by the exact inner product.
 
@@ -36,14 +36,9 @@ class PermutationIndex:
         self.prefix = min(PREFIX, len(pivots))
         rest = np.sqrt(np.maximum(longest**2 - (matrix**2).sum(axis=1), 0))
         order = self._nearest(np.column_stack([matrix, rest]))
-        self.files = []
-        flat, owner = order.ravel(), np.repeat(np.arange(len(matrix)), self.prefix)
-        place = np.tile(np.arange(self.prefix), len(matrix))
-        by_pivot = np.argsort(flat, kind="stable")
-        ends = np.searchsorted(flat[by_pivot], np.arange(len(pivots) + 1))
-        for start, end in zip(ends[:-1], ends[1:], strict=True):
-            posted = by_pivot[start:end]
-            self.files.append((owner[posted], place[posted].astype(np.int32)))
+        # Half of all vectors list any pivot, so a file has a place for each; those that don't list it come last.
+        self.files = np.full((len(pivots), len(matrix)), self.prefix, dtype=np.uint16)
+        self.files[order, np.arange(len(matrix))[:, None]] = np.arange(self.prefix, dtype=np.uint16)
 
     def _nearest(self, rows: np.ndarray) -> np.ndarray:
         return np.argsort(-(rows @ self.pivots.T), axis=1, kind="stable")[:, : self.prefix]
@@ -51,13 +46,11 @@ class PermutationIndex:
     def search(self, queries: np.ndarray, best: Best, own: np.ndarray) -> None:
         take = min(len(self.ids), max(RERANK_LEAST, int(RERANK_SHARE * len(self.ids))))
         orders = self._nearest(np.column_stack([queries, np.zeros(len(queries))]))
+        places = np.arange(self.prefix, dtype=np.uint16)[:, None]
         for q, order in enumerate(orders):
-            # Footrule distance = prefix * (prefix + 1) - 2 * agreement.
-            agreement = np.zeros(len(self.ids), dtype=np.int32)
-            for place, pivot in enumerate(order):
-                owners, places = self.files[pivot]
-                agreement[owners] += self.prefix - np.maximum(places, place)
-            near = np.argpartition(-agreement, take - 1)[:take]
+            # Footrule distance = 2 * (sum of the later places) - prefix * (prefix - 1); the sum is at most prefix ** 2.
+            later = np.maximum(self.files[order], places).sum(axis=0, dtype=np.uint16)
+            near = np.argpartition(later, take - 1)[:take]
             near = near[near != own[q]]
             score = np.einsum("ij,j->i", self.matrix[near], queries[q])
             best.add(np.array([q]), self.ids[near][None, :], score[None, :])
