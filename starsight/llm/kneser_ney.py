@@ -223,9 +223,10 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     good = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("trusted", F.lit(True))
     listed = work.keep(listed.join(good, "doc_id", "left"), "listed")
 
-    # A bit for each document of a batch: small enough that Spark can usually send it to the n-grams.
+    # A bit for each document of a batch: small enough that Spark can usually send them to the n-grams.
     bits = F.substring(F.bitmap_construct_agg("position"), 1, BATCH_DOCUMENTS // 8)
-    flags = listed.where("trusted").groupBy("batch").agg(bits.alias("trusted"))
+    # Kept first, as Spark then knows their size before it would shuffle the n-grams.
+    flags = work.keep(listed.where("trusted").groupBy("batch").agg(bits.alias("trusted")), "flags")
     grams = packed.where("shard is not null").select("batch", "shard", "grams")
     counts = grams.join(flags, "batch", "left").select("grams", "trusted").mapInPandas(releasing(_trusted_counts), "gram long, count long")
     counts = work.keep(counts.groupBy("gram").agg(F.sum("count").alias("count")), "counts")
