@@ -6,8 +6,8 @@ document's perplexity is the sum, over shards of the model, of what its n-grams
 score there. Documents whose perplexity lies beyond the quantiles of trusted text in
 their language are rejected.
 
-Texts are read once. Each batch of documents keeps its n-grams packed by
-shard, so neither texts nor one row per n-gram are shuffled.
+Texts are read twice, to count and to score. Each batch of documents sends its n-grams
+packed by shard, so neither texts nor one row per n-gram are shuffled.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ CHAR_BITS = 13  # characters from U+2000 on share the codes from 4096 on
 SHARDS = 16
 BATCH_DOCUMENTS = 4096
 BATCH_CHARS = 4_000_000
-GROUP_BATCHES = 4096  # batches that meet one copy of a model shard
+GROUP_DOCUMENTS = 8_000_000  # that meet one copy of the model
 QUANTILE = 0.99  # of trusted documents in a language
 MARGIN = 1.0  # times the distance from the median to that quantile, added to it so that sound outliers stay
 PRIOR_CHARS = 100  # characters of average trusted text that a short document is scored with
@@ -57,22 +57,32 @@ def _shard(grams: np.ndarray) -> np.ndarray:
 
 
 def _packed(distinct: np.ndarray, per_gram: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> bytes:
+    """Compressed columns; n-grams with equally many documents lie together, as their gaps are alike."""
+    first = np.cumsum(per_gram) - per_gram
+    steps = np.diff(owners.astype(np.int64), prepend=0)
+    steps[first] = owners[first]
+    order = np.argsort(per_gram, kind="stable")
+    sizes = per_gram[order]
+    moved = np.repeat(first[order] - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(owners))
     head = np.array([len(distinct), len(owners)], dtype=np.int64)
-    steps = np.diff(owners.astype(np.int32), prepend=0).astype(np.int16)  # small within an n-gram's documents
-    columns = (np.diff(distinct, prepend=np.uint64(0)), per_gram.astype(np.uint16), steps, counts.astype(np.uint32))
-    return zstandard.compress(head.tobytes() + b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns), 3)
+    columns = (np.diff(distinct, prepend=np.uint64(0)), per_gram.astype(np.uint16), steps[moved].astype(np.uint16), counts[moved].astype(np.uint32))
+    return zstandard.compress(head.tobytes() + b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns), 9)
 
 
 def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct n-grams, in how many documents each is, and those documents' positions with their counts."""
     data = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8)
     sizes, at, columns = data[:16].view(np.int64), 16, []
-    for size, kind in ((sizes[0], np.uint64), (sizes[0], np.uint16), (sizes[1], np.int16), (sizes[1], np.uint32)):
+    for size, kind in ((sizes[0], np.uint64), (sizes[0], np.uint16), (sizes[1], np.uint16), (sizes[1], np.uint32)):
         width = np.dtype(kind).itemsize
         columns.append(np.ascontiguousarray(data[at : at + size * width].reshape(width, size).T).reshape(-1).view(kind))
         at += size * width
     distinct, per_gram, steps, counts = columns
-    return np.cumsum(distinct, dtype=np.uint64), per_gram.astype(np.int64), np.cumsum(steps, dtype=np.int64), counts
+    order = np.argsort(per_gram, kind="stable")
+    per_gram = per_gram[order].astype(np.int64)
+    owners, first = np.cumsum(steps, dtype=np.int64), np.cumsum(per_gram) - per_gram
+    owners -= np.repeat(owners[first] - steps[first], per_gram)
+    return np.cumsum(distinct, dtype=np.uint64)[order], per_gram, owners, counts
 
 
 def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,25 +133,28 @@ def _columns(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _trusted_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often trusted documents have each n-gram; those that only others have count 0."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
+    waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
 
     def summed() -> tuple[np.ndarray, np.ndarray]:
+        for trusted, some in waiting.items():
+            if some:
+                distinct, counts = np.unique(np.concatenate(some), return_counts=True)
+                held.append((distinct, counts * trusted))
+                some.clear()
         grams, where = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
         return grams, np.bincount(where, weights=np.concatenate([c for _, c in held]), minlength=len(grams))
 
+    size = 0
     for batch in batches:
-        for packed, positions in zip(batch.grams, batch.trusted, strict=True):
-            distinct, per_gram, owners, counts = _unpacked(packed)
-            trusted = np.zeros(BATCH_DOCUMENTS)
-            if positions is not None:
-                trusted = np.unpackbits(np.frombuffer(positions, dtype=np.uint8), bitorder="little").astype(float)
-            own = np.bincount(np.repeat(np.arange(len(distinct)), per_gram), weights=counts * trusted[owners], minlength=len(distinct))
-            held.append((distinct, own))
-            if sum(len(g) for g, _ in held) > 1_500_000:
-                held = [summed()]
+        for text, trusted in zip(batch.text, batch.trusted.notna(), strict=True):
+            waiting[bool(trusted)].append(_grams(text))
+            size += len(text)
+            if size > BATCH_CHARS // 2:
+                held, size = [summed()], 0
                 if len(held[0][0]) > 750_000:  # bounded: the rest is summed up after the shuffle
                     yield pd.DataFrame({"gram": held[0][0].astype(np.int64), "count": held[0][1].astype(np.int64)})
                     held = []
-    if held:
+    if size or held:
         grams, counts = summed()
         yield pd.DataFrame({"gram": grams.astype(np.int64), "count": counts.astype(np.int64)})
 
@@ -187,9 +200,15 @@ def _probabilities(counts: DataFrame, work: Scratch) -> DataFrame:
 
 
 def _score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sums of log probabilities by document, from rows that bring a model shard and then the batches that ask it."""
+    """Sums of log probabilities by document, from rows that bring a model shard and then the batches that ask it.
+
+    Rows that describe a document, without a shard, are passed on.
+    """
     at, grams, logps, table = None, [], [], None
     for batch in batches:
+        listed = batch[batch.shard.isna()]
+        if len(listed):
+            yield _scored(listed)
         for key, rows in batch.groupby(["shard", "crowd"], sort=False):
             if key != at:
                 at, grams, logps, table = key, [], [], None
@@ -203,7 +222,12 @@ def _score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 logp = table[1][np.searchsorted(table[0], distinct.astype(np.int64))]
                 total = np.bincount(owners, weights=np.repeat(logp, per_gram) * counts)
                 used = np.unique(owners)
-                yield pd.DataFrame({"batch": row.batch, "position": used, "logp": total[used]}).astype({"batch": object})
+                yield _scored(pd.DataFrame({"batch": row.batch, "position": used, "logp": total[used]}))
+
+
+def _scored(rows: pd.DataFrame) -> pd.DataFrame:
+    whole = {c: "Int64" for c in ("position", "doc_id", "mark", "chars")}
+    return rows.reindex(columns=["batch", "position", "doc_id", "lang", "mark", "chars", "logp"]).astype({"batch": object, "lang": object, "logp": float} | whole)
 
 
 def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -218,34 +242,30 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     work = Scratch(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     given = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), "lang", F.xxhash64("text").alias("mark"))
-    packed = work.keep(given.mapInPandas(releasing(lambda rows: _columns(_pack(rows))), GRAM_SCHEMA), "packed")
-    listed = packed.where("shard is null").drop("shard", "grams")
     good = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("trusted", F.lit(True))
-    listed = work.keep(listed.join(good, "doc_id", "left"), "listed")
-
-    # A bit for each document of a batch: small enough that Spark can usually send them to the n-grams.
-    bits = F.substring(F.bitmap_construct_agg("position"), 1, BATCH_DOCUMENTS // 8)
-    # Kept first, as Spark then knows their size before it would shuffle the n-grams.
-    flags = work.keep(listed.where("trusted").groupBy("batch").agg(bits.alias("trusted")), "flags")
-    grams = packed.where("shard is not null").select("batch", "shard", "grams")
-    counts = grams.join(flags, "batch", "left").select("grams", "trusted").mapInPandas(releasing(_trusted_counts), "gram long, count long")
+    good = work.keep(good, "good")  # so that Spark knows its size before it would shuffle texts
+    counts = given.join(good, "doc_id", "left").select("text", "trusted").mapInPandas(releasing(_trusted_counts), "gram long, count long")
     counts = work.keep(counts.groupBy("gram").agg(F.sum("count").alias("count")), "counts")
     model = _probabilities(counts, work)
 
     # Each crowd of batches meets its own copy of the model, one shard to a task.
-    crowds = packed.where("shard = 0").count() // GROUP_BATCHES + 1
-    asking = grams.withColumn("crowd", F.pmod(F.xxhash64("batch"), F.lit(crowds)).cast("int"))
+    crowds = documents.count() // GROUP_DOCUMENTS + 1
+    packed = given.mapInPandas(releasing(lambda rows: _columns(_pack(rows))), GRAM_SCHEMA)
+    asking = packed.withColumn("crowd", F.pmod(F.xxhash64("batch"), F.lit(crowds)).cast("int"))
     table = model.select(
         (F.col("gram") % 65521 % SHARDS).cast("int").alias("shard"),
         F.explode(F.sequence(F.lit(0), F.lit(crowds - 1))).alias("crowd"),
         "gram",
         "logp",
     )
-    met = table.unionByName(asking, allowMissingColumns=True).repartitionById(SHARDS * crowds, F.col("crowd") * SHARDS + F.col("shard"))
+    place = F.col("crowd") * SHARDS + F.coalesce("shard", F.pmod(F.xxhash64("batch", "position"), F.lit(SHARDS)).cast("int"))
+    met = table.unionByName(asking, allowMissingColumns=True).repartitionById(SHARDS * crowds, place)
     met = met.sortWithinPartitions("shard", "crowd", F.col("grams").isNotNull(), "gram")
-    sums = met.mapInPandas(releasing(_score), "batch string, position int, logp double").groupBy("batch", "position").agg(F.sum("logp").alias("logp"))
-    scored = work.keep(listed.join(sums, ["batch", "position"], "left"), "scored")
-    work.drop("packed", "counts")
+    sums = met.mapInPandas(releasing(_score), "batch string, position int, doc_id long, lang string, mark long, chars long, logp double")
+    # One row of each document describes it; the others bring what its n-grams score.
+    sums = sums.groupBy("batch", "position").agg(*[F.max(c).alias(c) for c in ("doc_id", "lang", "mark", "chars")], F.sum("logp").alias("logp"))
+    scored = work.keep(sums.join(good, "doc_id", "left"), "scored")
+    work.drop("counts")
 
     lang, good = F.coalesce("lang", F.lit("")).alias("of"), scored.where("trusted and chars > 0")
     usual = F.sum("logp") / F.sum("chars")
