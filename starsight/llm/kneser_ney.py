@@ -261,11 +261,12 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     place = F.col("crowd") * SHARDS + F.coalesce("shard", F.pmod(F.xxhash64("batch", "position"), F.lit(SHARDS)).cast("int"))
     met = table.unionByName(asking, allowMissingColumns=True).repartitionById(SHARDS * crowds, place)
     met = met.sortWithinPartitions("shard", "crowd", F.col("grams").isNotNull(), "gram")
-    sums = met.mapInPandas(releasing(_score), "batch string, position int, doc_id long, lang string, mark long, chars long, logp double")
-    # One row of each document describes it; the others bring what its n-grams score.
-    sums = sums.groupBy("batch", "position").agg(*[F.max(c).alias(c) for c in ("doc_id", "lang", "mark", "chars")], F.sum("logp").alias("logp"))
-    scored = work.keep(sums.join(good, "doc_id", "left"), "scored")
-    work.drop("counts")
+    rows = met.mapInPandas(releasing(_score), "batch string, position int, doc_id long, lang string, mark long, chars long, logp double")
+    rows = work.keep(rows, "rows")
+    sums = rows.where("logp is not null").groupBy("batch", "position").agg(F.sum("logp").alias("logp"))
+    scored = rows.where("logp is null").drop("logp").join(sums, ["batch", "position"], "left").join(good, "doc_id", "left")
+    scored = work.keep(scored, "scored")
+    work.drop("counts", "rows")
 
     lang, good = F.coalesce("lang", F.lit("")).alias("of"), scored.where("trusted and chars > 0")
     usual = F.sum("logp") / F.sum("chars")
