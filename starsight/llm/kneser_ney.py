@@ -4,7 +4,7 @@ The model predicts each character from the three before it. Counts come from
 all trusted documents and are joined order by order in hash-partitioned tables; a
 document's perplexity is the sum, over shards of the model, of what its n-grams
 score there. Documents whose perplexity lies beyond the quantiles of trusted text in
-their language are rejected.
+their language are rejected: above them lies text unlike the language, below them text that repeats itself.
 
 Texts are read twice, to count and to score. Each batch of documents sends its n-grams
 packed by shard, so neither texts nor one row per n-gram are shuffled.
@@ -29,8 +29,8 @@ SHARDS = 16
 BATCH_DOCUMENTS = 4096
 BATCH_CHARS = 4_000_000
 GROUP_DOCUMENTS = 8_000_000  # that meet one copy of the model
-QUANTILE = 0.99  # of trusted documents in a language
-MARGIN = 1.0  # times the distance from the median to that quantile, added to it so that sound outliers stay
+QUANTILE = 0.99  # of trusted documents in a language; the lower limit takes as many from the other end
+MARGIN = 1.0  # times the distance from the median to a quantile, put beyond it: new sound text scores worse than text the model knows
 PRIOR_CHARS = 100  # characters of average trusted text that a short document is scored with
 GRAM_SCHEMA = "batch string, shard int, grams binary, position int, doc_id long, lang string, mark long, chars long"
 
@@ -231,12 +231,12 @@ def _scored(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """One row per document: doc_id, lang, mark, chars, perplexity, limit, accepted.
+    """One row per document: doc_id, lang, mark, chars, perplexity, floor, limit, accepted.
 
     ``documents`` has doc_id, text and lang; ``trusted`` has the doc_id of documents whose text is
     known to be good. ``mark`` is xxhash64 of the text and tells rows that share a doc_id apart. A document is
-    rejected above its language's limit: the ``quantile`` of trusted documents plus ``MARGIN``. A
-    language without trusted documents, or no language, takes the limit of all. A document without text has no
+    rejected above its language's limit, the ``quantile`` of trusted documents plus ``MARGIN``, and below its floor,
+    which lies as far out at the other end. A language without trusted documents, or no language, takes the limits of all. A document without text has no
     perplexity and is rejected. Without any trusted text all others are accepted. Repeated rows stay repeated.
     """
     work = Scratch(documents.sparkSession)
@@ -277,13 +277,16 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     perplexity = F.when(F.col("chars") > 0, F.exp(-(F.col("logp") + prior) / (F.col("chars") + PRIOR_CHARS)))
     rated = work.keep(rated.select("doc_id", "lang", "of", "mark", "chars", "trusted", perplexity.alias("perplexity")), "rated")
 
-    ends = F.percentile_approx("perplexity", [0.5, quantile], 10_000)
-    limit = ends[1] + MARGIN * (ends[1] - ends[0])
+    ends = F.percentile_approx("perplexity", [1 - quantile, 0.5, quantile], 10_000)
+    floor, limit = (ends[end] + MARGIN * (ends[end] - ends[1]) for end in (0, 2))
     good = rated.where("trusted and perplexity is not null")
-    limits, overall = good.groupBy("of").agg(limit.alias("own_limit")), good.agg(limit.alias("any_limit"))
-    rated = rated.join(limits, "of", "left").crossJoin(overall).withColumn("limit", F.coalesce("own_limit", "any_limit"))
-    accepted = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
-    return rated.select("doc_id", "lang", "mark", "chars", "perplexity", "limit", accepted.alias("accepted"))
+    limits = good.groupBy("of").agg(floor.alias("own_floor"), limit.alias("own_limit"))
+    overall = good.agg(floor.alias("any_floor"), limit.alias("any_limit"))
+    rated = rated.join(limits, "of", "left").crossJoin(overall)
+    rated = rated.withColumn("floor", F.coalesce("own_floor", "any_floor")).withColumn("limit", F.coalesce("own_limit", "any_limit"))
+    within = F.coalesce(F.col("perplexity").between(F.col("floor"), F.col("limit")), F.lit(True))
+    accepted = F.col("perplexity").isNotNull() & within
+    return rated.select("doc_id", "lang", "mark", "chars", "perplexity", "floor", "limit", accepted.alias("accepted"))
 
 
 def trusted_documents(spark: SparkSession, root: str) -> DataFrame:

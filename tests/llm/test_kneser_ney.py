@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsight.llm._scratch import Scratch
 from starsight.llm.kneser_ney import CHAR_BITS, ORDER, _probabilities, document_quality, score_quality, trusted_documents
@@ -64,7 +65,16 @@ def test_labelled_documents(spark):
         if row.doc_id % 2 and row.doc_id in label:
             verdict[label[row.doc_id]].append(row.accepted)
     assert sum(verdict[1]) >= 0.98 * len(verdict[1])
-    assert sum(verdict[0]) <= 0.5 * len(verdict[0])
+    assert sum(verdict[0]) <= 0.1 * len(verdict[0])
+
+
+def test_repeated_words_are_rejected(spark):
+    """A common word over and over is easy to predict, yet no text. The repeating documents are made up for the test."""
+    root = data_dir("sf0.01")
+    repeated = [(-1, "the " * 500, "en", ""), (-2, "der " * 500, "de", ""), (-3, "que " * 500, "es", ""), (-4, "de la " * 300, "fr", "")]
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "lang", F.lit("").alias("mark"))
+    found = score_quality(documents.unionByName(spark.createDataFrame(repeated, SCHEMA)), trusted_documents(spark, root))
+    assert [r.accepted for r in found.where("doc_id < 0").collect()] == [False] * 4
 
 
 def test_odd_documents(spark):
