@@ -1,7 +1,7 @@
 """Credentials in texts, with false positives removed by a random forest.
 
-A pattern reports every long value that could be a credential. What it reports is
-described by its length, its changes between kinds of characters, how much of it is
+Patterns report every value that is assigned or quoted, whatever its characters, and every
+long run of letters and digits. What they report is described by its length, its changes between kinds of characters, how much of it is
 ordinary words, the path it was found under and the words around it; a random forest
 trained on labelled findings tells secrets from look-alikes.
 """
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsight.llm._memory import releasing
@@ -24,9 +24,10 @@ from starsight.llm._scratch import Scratch
 from starsight.llm.secret_findings import starter_findings
 
 MOST_LABELLED = 100_000  # findings that the forest is trained on at most
-LONG_VALUE = 16  # shorter values count only where they are quoted or assigned
-VALUE = re.compile(r"[A-Za-z0-9+/_.@-]{8,}={0,2}")
-ASSIGNED = re.compile(r"[=:\"']\s?$")
+# Values between quotes may hold spaces. Without quotes a value ends at white space, the next field or the next URL parameter.
+QUOTED = re.compile(r"(?<![\w\\])([\"'])(?P<value>(?:(?!\1)[^\n\\]|\\.)+)\1")
+ASSIGNED = re.compile(r"[=:][ \t]*(?P<value>(?![\"'=:])(?:(?![\"'](?:[\s,;:)\]}]|\Z)|[,;][\s\"']|&\w+=)\S)+)")
+LONG = re.compile(r"(?P<value>[A-Za-z0-9+/_.@-]{16,}={0,2})")
 AROUND = 40  # characters before and after a value whose words are looked at
 PLACEHOLDER = "[secret]"
 # Words that name credentials, words that name other long values, and words of test material.
@@ -44,6 +45,22 @@ def _kind(letter: str) -> str:
     return "d" if letter.isdigit() else "u" if letter.isupper() else "l" if letter.isalpha() else "s"
 
 
+def values(text: str) -> list[tuple[int, int]]:
+    """Where ``text`` has values that could be credentials: (start, end), some inside others that hold spaces."""
+    found: set[tuple[int, int]] = set()
+    whole = 0  # end of the last value without spaces, whose parts are no values of their own
+    spans = sorted((m.start("value"), -m.end("value"), p is QUOTED) for p in (QUOTED, ASSIGNED, LONG) for m in p.finditer(text))
+    for start, end, quoted in spans:
+        end = -end
+        while not quoted and end > start and text[end - 1] in ".,;":  # the end of a sentence
+            end -= 1
+        if end > max(start, whole):
+            found.add((start, end))
+            if not quoted or not any(c.isspace() for c in text[start:end]):
+                whole = end
+    return sorted(found)
+
+
 def describe(text: str, start: int, end: int, path: str | None) -> list[float]:
     """The features of the value text[start:end] found under ``path``."""
     value, before, after = text[start:end], text[max(0, start - AROUND) : start].lower(), text[end : end + AROUND].lower()
@@ -58,6 +75,8 @@ def describe(text: str, start: int, end: int, path: str | None) -> list[float]:
         float(end - start),
         entropy,
         *[kinds.count(k) / size for k in "duls"],
+        float("d" in kinds),
+        sum(c.isspace() for c in value) / size,
         *[(changes[a + b] + changes[b + a]) / size for a, b in ("dl", "du", "ul", "sl", "sd")],
         sum(len(w) for w in COMMON_WORDS.findall(lower)) / size,
         float(all(c in "0123456789abcdef" for c in lower)),
@@ -81,14 +100,9 @@ def candidates(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, mark, path, text in batch.astype({"doc_id": object, "path": object}).itertuples(index=False):
-                for match in VALUE.finditer(text):
-                    start, end = match.span()
-                    while end > start and text[end - 1] == ".":  # the end of a sentence
-                        end -= 1
-                    assigned = ASSIGNED.search(text, max(0, start - 2), start)
-                    if end - start >= (8 if assigned else LONG_VALUE) and any(c.isdigit() for c in text[start:end]):
-                        known = path if isinstance(path, str) else None
-                        rows.append((None if pd.isna(doc_id) else int(doc_id), mark, start, end - start, describe(text, start, end, known)))
+                known = path if isinstance(path, str) else None
+                for start, end in values(text):
+                    rows.append((None if pd.isna(doc_id) else int(doc_id), mark, start, end - start, describe(text, start, end, known)))
             yield pd.DataFrame(rows, columns=["doc_id", "mark", "start", "length", "features"]).astype({"doc_id": "Int64"})
 
     given = documents.where("text is not null").select(
@@ -114,7 +128,7 @@ def find_secrets(documents: DataFrame, forest: RandomForestClassificationModel,
     """The secrets in ``documents``: doc_id, mark, start (code points before it), length, probability.
 
     A null or empty text has none. Repeated rows repeat their findings; mark is xxhash64 of the text and tells
-    rows that share a doc_id apart. A document may hold any number of secrets.
+    rows that share a doc_id apart. A document may hold any number of secrets, and a quoted one may hold another.
     """
     rated = forest.transform(candidates(documents).withColumn("features", array_to_vector("features")))
     probability = vector_to_array("probability")[1]
@@ -125,14 +139,18 @@ def without_secrets(documents: DataFrame, forest: RandomForestClassificationMode
     """``documents`` with each secret replaced by ``PLACEHOLDER``, and n_chars following the text; no row goes."""
     work = Scratch(documents.sparkSession)
     found = work.keep(find_secrets(documents, forest).select("mark", "start", "length").distinct(), "found")
-    spans = found.groupBy("mark").agg(F.sort_array(F.collect_list(F.struct("start", "length")), asc=False).alias("spans"))
+    spans = found.groupBy("mark").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"))
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("mark")).join(spans, "mark", "left")
-    # From the last secret to the first, so that earlier positions stay valid.
-    text = F.aggregate(
-        F.coalesce("spans", F.array().cast("array<struct<start:int,length:int>>")),
-        F.col("row.text"),
-        lambda t, s: F.concat(F.substring(t, F.lit(1), s.start), F.lit(PLACEHOLDER), F.substring(t, s.start + s.length + 1, F.length(t))),
-    )
+    given = F.col("row.text")
+
+    def replaced(done: Column, span: Column) -> Column:
+        """Text up to the span's end; a span that begins inside the one before only moves that end."""
+        added = F.concat(done.text, F.substring(given, done.at + 1, span.start - done.at), F.lit(PLACEHOLDER))
+        return F.struct(F.when(span.start < done.at, done.text).otherwise(added).alias("text"), F.greatest(done.at, span.start + span.length).alias("at"))
+
+    begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    changed = F.aggregate("spans", begin, replaced, lambda done: F.concat(done.text, F.substring(given, done.at + 1, F.length(given))))
+    text = F.when(F.col("spans").isNull(), given).otherwise(changed)
     fields = {c: F.col("row")[c] for c in documents.columns} | {"text": text}
     if "n_chars" in fields:
         kind = documents.schema["n_chars"].dataType

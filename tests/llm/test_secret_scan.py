@@ -28,3 +28,14 @@ def test_secrets_are_replaced(spark):
     wanted = f'\U0001f600 api_key = "{PLACEHOLDER}" and then token="{PLACEHOLDER}" end'
     assert got == sorted([(1, wanted, "src", len(wanted), 7)] * 2 + rows[2:], key=str)
     assert without_secrets(frame.limit(0), forest).collect() == []
+
+
+def test_secrets_of_any_characters(spark):
+    """Values without digits, short ones and ones with punctuation, whole; ordinary values stay."""
+    forest = train_forest(starter_findings(spark))
+    secrets = ["QzRtVbNmKsXwPdFgHjLcYqTz", "gT$k!9w", "pL#v&Rq%Zt*mWx$K", "mK$ vQ!7 zR#w"]
+    text = "\n".join(f'password = "{value}"' for value in secrets) + '\ntitle = "the page of the order"\nnote: see the file'
+    clean = without_secrets(spark.createDataFrame([(1, text, "src", len(text), 0)], SCHEMA), forest).first()
+    for value in secrets:
+        text = text.replace(value, PLACEHOLDER)
+    assert clean.text == text
