@@ -64,7 +64,6 @@ def values(text: str) -> list[tuple[int, int]]:
 def describe(text: str, start: int, end: int, path: str | None) -> list[float]:
     """The features of the value text[start:end] found under ``path``."""
     value, before, after = text[start:end], text[max(0, start - AROUND) : start].lower(), text[end : end + AROUND].lower()
-    value = value[:4096]  # features of a value, not the value reported
     kinds = [_kind(c) for c in value]
     changes = Counter(a + b for a, b in zip(kinds, kinds[1:], strict=False) if a != b)
     counts, size = Counter(value), len(value)

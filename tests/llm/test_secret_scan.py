@@ -1,7 +1,7 @@
 """The secret scan on held-out findings. All credentials are made up for the test."""
 
 from starsight.llm.secret_findings import starter_findings
-from starsight.llm.secret_scan import PLACEHOLDER, find_secrets, train_forest, without_secrets
+from starsight.llm.secret_scan import PLACEHOLDER, describe, find_secrets, train_forest, without_secrets
 
 SCHEMA = "doc_id long, text string, source string, n_chars int, start int"
 
@@ -39,3 +39,9 @@ def test_secrets_of_any_characters(spark):
     for value in secrets:
         text = text.replace(value, PLACEHOLDER)
     assert clean.text == text
+
+
+def test_long_values_are_described_whole():
+    """Two made-up values that differ only after 5,000 characters."""
+    plain, mixed = "ab" * 2500 + "ab" * 2500, "ab" * 2500 + "Q7" * 2500
+    assert describe(plain, 0, len(plain), None) != describe(mixed, 0, len(mixed), None)
