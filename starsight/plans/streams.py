@@ -9,6 +9,7 @@ input root, so rerunning a job resumes from its checkpoint and adds nothing.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from starsight.plans._paths import shared_folder
 from starsight.sources.tables import read_table, table_path
 from starsight.streaming import feed as fs
 
+DELIVERIES = 6  # that the watermarked stream gets the feed in
+
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
     return fs.read_feed(spark, fs.as_glob(table_path(root, "sales_feed")))
@@ -78,17 +81,23 @@ def stream_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_watermarked_hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly bookings closed after a two-hour lateness allowance (append mode)."""
+    """Hourly bookings closed after a two-hour lateness allowance (append mode).
+
+    The feed is delivered in ranges of its time of arrival, each a batch of its own, so hours
+    close while later events still arrive. Every run starts anew in its own folder.
+    """
     digest = hashlib.sha1(root.encode()).hexdigest()[:10]
-    base = shared_folder(spark, "streams", "watermarked_hourly", digest)
-    out = fs.watermarked_hourly_revenue(_feed(spark, root))
-    query = (
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{base}/table")
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    base = shared_folder(spark, "streams", "watermarked_hourly", digest, uuid.uuid4().hex)
+    for n, part in enumerate(fs.arrival_ranges(read_table(spark, root, "sales_feed"), DELIVERIES)):
+        part.write.parquet(f"{base}/inbox/delivery-{n:03d}")
+        query = (
+            fs.watermarked_hourly_revenue(fs.read_feed(spark, f"{base}/inbox/*"))
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", f"{base}/table")
+            .option("checkpointLocation", f"{base}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return spark.read.parquet(f"{base}/table").orderBy(F.col("window_start"))

@@ -53,6 +53,22 @@ def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | Non
     return reader.parquet(source)
 
 
+def arrival_ranges(feed: DataFrame, ranges: int) -> list[DataFrame]:
+    """``feed`` in up to ``ranges`` parts of about equal size, in the order of arrival.
+
+    Events without a time of arrival come first.
+    """
+    ends = feed.agg(F.percentile_approx("ingest_time", [n / ranges for n in range(1, ranges)])).first()[0] or []
+    arrived, ends = F.col("ingest_time"), sorted(set(ends))
+    parts = []
+    for after, until in zip([None, *ends], [*ends, None], strict=True):
+        inside = F.lit(True) if until is None else arrived <= F.lit(until).cast("timestamp_ntz")
+        if after is not None:
+            inside &= arrived > F.lit(after).cast("timestamp_ntz")
+        parts.append(feed.where(inside if after is not None else inside | arrived.isNull()))
+    return parts
+
+
 def with_batch(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(BATCH, LongType(), True)])
 
@@ -411,6 +427,9 @@ QUARANTINE_SCHEMA = StructType(
 def watermarked_hourly_revenue(feed: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Hourly bookings emitted once per hour after ``lateness``; later events are dropped.
 
+    An event is late by the time from ``event_time`` to ``ingest_time``, so what is dropped does
+    not depend on how the feed is cut into batches.
+
     Native event-time processing: the watermark trails the latest event time
     by ``lateness``; deduplication and the hourly windows keep state only
     until the watermark passes them, so state stays bounded, and append mode
@@ -418,8 +437,10 @@ def watermarked_hourly_revenue(feed: DataFrame, lateness: str = "2 hours") -> Da
     """
     # Watermarks run on zoned timestamps; the feed's wall-clock times are
     # read in the session time zone and the window bounds cast back.
+    in_time = F.col("ingest_time") <= F.col("event_time") + F.expr(f"INTERVAL {lateness}")
     inserts = (
-        feed.withColumn("event_ts", F.col("event_time").cast("timestamp"))
+        feed.where(F.coalesce(in_time, F.lit(True)))
+        .withColumn("event_ts", F.col("event_time").cast("timestamp"))
         .withWatermark("event_ts", lateness)
         .dropDuplicatesWithinWatermark(["event_id"])
         .where(F.col("op") == "insert")

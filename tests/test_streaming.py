@@ -11,7 +11,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starsight.plans import streams
-from starsight.sources.tables import read_table
+from starsight.sources import schemas
+from starsight.sources.tables import read_table, table_path
 from starsight.streaming import feed as fs
 from starsight.streaming import sql
 from tests.compare import duck, rows_of_spark, same_rows
@@ -137,6 +138,20 @@ def test_watermarked_hourly_revenue_closes_windows(spark):
     assert all(r.lines > 0 and r.window_end - r.window_start == dt.timedelta(hours=1) for r in out)
 
 
+def test_watermarked_hourly_revenue_drops_late_events(spark, scratch_dir):
+    """An event within the two-hour allowance counts, one beyond it does not, whatever batch they come in."""
+    ten, minutes = dt.datetime(2024, 3, 5, 10), lambda n: dt.timedelta(minutes=n)
+    like = read_table(spark, data_dir("sf0.01"), "sales_feed").where("op = 'insert'").limit(1).collect()[0].asDict()
+    times = [(ten, 1), (ten + minutes(10), 119), (ten + minutes(20), 121), (ten + minutes(30), 3000)]
+    times += [(ten + minutes(60 * n), 1) for n in range(1, 60)]
+    rows = [like | {"event_id": n, "event_time": t, "ingest_time": t + minutes(delay)} for n, (t, delay) in enumerate(times)]
+    feed = spark.createDataFrame([tuple(r[f.name] for f in schemas.SALES_FEED) for r in rows], schemas.SALES_FEED)
+    feed.write.parquet(table_path(scratch_dir, "sales_feed"))
+    lines = {r.window_start: r.lines for r in streams.stream_watermarked_hourly_revenue(spark, scratch_dir).collect()}
+    assert lines[ten] == 2
+    assert all(lines[ten + minutes(60 * n)] == 1 for n in range(1, 56))
+
+
 def test_session_gaps_and_time_zones(spark):
     """A gap of exactly 30 minutes starts a new session; times stay wall-clock times where clocks change."""
     start = dt.datetime(2024, 3, 10, 1, 10)
