@@ -77,6 +77,6 @@ def blocks(page: str | None) -> list[Block]:
                     open_tags.pop()
                 if tag != "hr":
                     named = " ".join("".join(m) for m in NAMED.findall(token["attributes"])) if token["attributes"] else ""
-                    open_tags.append((tag, tuple(PART.findall(named.lower())[:8])))
+                    open_tags.append((tag, tuple(dict.fromkeys(PART.findall(named.lower())))))
     end()
     return found

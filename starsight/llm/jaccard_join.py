@@ -32,7 +32,8 @@ LEAST = 75  # percent
 BLOCK_SETS = 256
 COUNT_BITS = 22  # shingles are counted in 2^22 buckets, whatever the number of documents
 HOT_SETS = 100_000  # a shingle whose bucket more sets share is summed up before it is shuffled
-COUNT_PARTS = 16
+COUNT_PARTS = 64
+ROW_BUCKETS = 1024  # whose counts travel in one row: 10,000 rows, which a worker may get at once, take 60 MB
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -47,10 +48,13 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if sum(map(len, waiting)) > 1 << COUNT_BITS or len(sizes) == len(batch):
                 counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
                 waiting = []
-        yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "mark": batch["mark"], "n_shingles": sizes, "class": marks, "part": None, "counts": None})
+        yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "mark": batch["mark"], "n_shingles": sizes, "class": marks, "part": None, "buckets": None, "counts": None})
     for part, some in enumerate(np.split(counts, COUNT_PARTS)):
-        if some.any():
-            yield pd.DataFrame({"doc_id": [None], "mark": [0], "n_shingles": [0], "class": [0], "part": [part], "counts": [some.tobytes()]})
+        used = np.flatnonzero(some)
+        rows = [used[at : at + ROW_BUCKETS] for at in range(0, len(used), ROW_BUCKETS)]
+        if rows:
+            packed = {"buckets": [u.astype(np.uint16).tobytes() for u in rows], "counts": [some[u].tobytes() for u in rows]}
+            yield pd.DataFrame({"doc_id": None, "mark": 0, "n_shingles": 0, "class": 0, "part": part} | packed)
 
 
 def _share(size):
@@ -68,17 +72,18 @@ def _add_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each part of the buckets, one byte a bucket: 4 log2(1 + sets)."""
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for part, counts in zip(batch.part, batch.counts, strict=True):
-            totals[part] = totals.get(part, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.uint64)
+        for part, buckets, counts in zip(batch.part, batch.buckets, batch.counts, strict=True):
+            total = totals.setdefault(part, np.zeros((1 << COUNT_BITS) // COUNT_PARTS, dtype=np.uint64))
+            total[np.frombuffer(buckets, dtype=np.uint16)] += np.frombuffer(counts, dtype=np.uint32)
     levels = [np.minimum(4 * np.log2(1.0 + t), 255).astype(np.uint8).tobytes() for t in totals.values()]
     yield pd.DataFrame({"part": list(totals), "levels": levels})
 
 
 def _commonness(described: DataFrame) -> np.ndarray:
     """For each bucket of shingles, a number from 0 to 255 that grows with how many sets have them."""
-    parts = described.where("part is not null").select("part", "counts").repartition(COUNT_PARTS, "part")
+    parts = described.where("part is not null").select("part", "buckets", "counts").repartition(COUNT_PARTS, "part")
     levels = np.zeros((COUNT_PARTS, (1 << COUNT_BITS) // COUNT_PARTS), dtype=np.uint8)
-    for row in parts.mapInPandas(_add_counts, "part int, levels binary").collect():  # 4 MB at any input size
+    for row in parts.mapInPandas(releasing(_add_counts), "part int, levels binary").collect():  # 4 MB at any input size
         levels[row.part] = np.frombuffer(row.levels, dtype=np.uint8)
     return levels.ravel()
 
@@ -127,12 +132,12 @@ def similar_documents(documents: DataFrame, least: int = LEAST) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = work.keep(
         texts.withColumn("mark", F.xxhash64("text")).mapInPandas(
-            releasing(_describe), "doc_id long, mark long, n_shingles long, class long, part int, counts binary"
+            releasing(_describe), "doc_id long, mark long, n_shingles long, class long, part int, buckets binary, counts binary"
         ),
         "described",
     )
     common = spark.sparkContext.broadcast(_commonness(described))
-    documents_of = described.where("part is null").drop("part", "counts")
+    documents_of = described.where("part is null").drop("part", "buckets", "counts")
     classes = documents_of.where("n_shingles > 0").groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size")
     )

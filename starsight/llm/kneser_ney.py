@@ -270,7 +270,8 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
 
     lang, good = F.coalesce("lang", F.lit("")).alias("of"), scored.where("trusted and chars > 0")
     usual = F.sum("logp") / F.sum("chars")
-    means = good.groupBy(lang).agg(usual.alias("mean"))
+    # Tables by language are kept: Spark then knows how small they are, and no language's documents meet in one task.
+    means = work.keep(good.groupBy(lang).agg(usual.alias("mean")), "means")
     everywhere = good.agg(usual.alias("any_mean"))
     rated = scored.withColumn("of", lang).join(means, "of", "left").crossJoin(everywhere)
     prior = F.coalesce("mean", "any_mean", F.lit(0.0)) * PRIOR_CHARS
@@ -280,7 +281,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     ends = F.percentile_approx("perplexity", [1 - quantile, 0.5, quantile], 10_000)
     floor, limit = (ends[end] + MARGIN * (ends[end] - ends[1]) for end in (0, 2))
     good = rated.where("trusted and perplexity is not null")
-    limits = good.groupBy("of").agg(floor.alias("own_floor"), limit.alias("own_limit"))
+    limits = work.keep(good.groupBy("of").agg(floor.alias("own_floor"), limit.alias("own_limit")), "limits")
     overall = good.agg(floor.alias("any_floor"), limit.alias("any_limit"))
     rated = rated.join(limits, "of", "left").crossJoin(overall)
     rated = rated.withColumn("floor", F.coalesce("own_floor", "any_floor")).withColumn("limit", F.coalesce("own_limit", "any_limit"))

@@ -19,6 +19,16 @@ def test_blocks():
     assert len(blocks("<div>" * 20_000 + "x")) == 1 and blocks("<" * 50_000)
 
 
+def test_all_names_of_an_element_count(spark):
+    """What a block is can be told by the last of many names. The page is made up for the test."""
+    plain = "hidden md:block lg:flex xl:grid w-full px-four py-two mt-six rounded shadow"
+    (block,) = blocks(f'<div class="{plain} sidebar">Words of a sidebar.</div>')
+    assert block.names[-1] == "sidebar" and len(block.names) > 9
+    page = f'<article><p>The first words of the text.</p></article><div class="{plain} sidebar"><p>Words beside it, in a sentence.</p></div>'
+    rows = spark.createDataFrame([(1, "u", page, "", "")], PAGE)
+    assert [r.text for r in extract_main_text(rows, train_tagger(starter_pages(spark))).collect()] == ["The first words of the text."]
+
+
 def test_held_out_pages(spark):
     """Trained on one set of pages, nearly all pages of another come out exactly."""
     tagger = train_tagger(starter_pages(spark))
