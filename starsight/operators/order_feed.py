@@ -3,7 +3,7 @@
 Events are 'insert', 'update' (restating quantity and amount) and 'cancel'.
 For each (order_number, line_number) the winning event is the latest by
 ``event_time``, then insert < update < cancel, then larger ``event_id``;
-the line keeps the channel and date of its earliest event.
+the line keeps the channel and date of its earliest event in the same order.
 
 The state is a table of per-line *summaries* (winning event and earliest
 event). Merging is ``max_by`` / ``min_by`` over summaries, which is
@@ -32,6 +32,7 @@ STATE_COLUMNS = [
     "price",
     "sales_amount",
     "first_event_time",
+    "first_op_rank",
     "first_event_id",
     "first_channel",
 ]
@@ -58,6 +59,7 @@ def events_as_summaries(events: DataFrame) -> DataFrame:
         "price",
         "sales_amount",
         F.col("event_time").alias("first_event_time"),
+        _op_rank(F.col("op")).alias("first_op_rank"),
         F.col("event_id").alias("first_event_id"),
         F.col("channel").alias("first_channel"),
     )
@@ -78,12 +80,12 @@ def merge_line_state(state: DataFrame | None, events: DataFrame) -> DataFrame:
     incoming = events_as_summaries(events)
     rows = incoming if state is None else state.select(*STATE_COLUMNS).unionByName(incoming)
     winner = F.struct("w_event_time", "w_op_rank", "w_event_id")
-    first = F.struct("first_event_time", "first_event_id")
+    first = F.struct("first_event_time", "first_op_rank", "first_event_id")
     winner_fields = ["w_event_time", "w_op_rank", "w_event_id", "w_op", "product_key", "customer_key",
                      "quantity", "price", "sales_amount"]
     merged = rows.groupBy("order_number", "line_number").agg(
         F.max_by(F.struct(*winner_fields), winner).alias("w"),
-        F.min_by(F.struct("first_event_time", "first_event_id", "first_channel"), first).alias("f"),
+        F.min_by(F.struct("first_event_time", "first_op_rank", "first_event_id", "first_channel"), first).alias("f"),
     )
     return merged.select("order_number", "line_number", "w.*", "f.*").select(*STATE_COLUMNS)
 
@@ -116,7 +118,7 @@ e AS (
 g AS (
   SELECT order_number, line_number,
          arg_max((op, product_key, customer_key, quantity, price, sales_amount), (event_time, r, event_id)) AS w,
-         arg_min((event_time, channel), (event_time, event_id)) AS f
+         arg_min((event_time, channel), (event_time, r, event_id)) AS f
   FROM e GROUP BY 1, 2)
 SELECT order_number, line_number, w[2] AS product_key, w[3] AS customer_key, CAST(f[1] AS DATE) AS order_date,
        w[4] AS quantity, w[5] AS price, w[6] AS sales_amount, f[2] AS channel
@@ -124,6 +126,63 @@ FROM g WHERE w[1] <> 'cancel'
 """
 
 
+def load_online_orders(sales: DataFrame, feed: DataFrame) -> DataFrame:
+    """The order lines ``sales`` with the current online lines of ``feed`` in place of their orders.
+
+    All lines of an order that the feed names are replaced by its live lines, so an order whose lines are
+    all cancelled has none, and loading the same feed again changes nothing. Other lines stay as they are,
+    repeated ones and those without an order number too. Online lines have no shipping or due date yet.
+    """
+    online = feed.where("order_number is not null").select("order_number").distinct()
+    day = F.lit(None).cast("date")
+    added = sales_feed_merge(feed).withColumns({"shipping_date": day, "due_date": day}).select(*sales.columns)
+    return sales.join(online, "order_number", "left_anti").select(*sales.columns).unionByName(added)
+
+
+def cancelled_lines(events: DataFrame) -> DataFrame:
+    """Order lines whose winning event is a cancellation: what was cancelled when, and what it would have brought.
+
+    ``events`` holds every delivery of a line's events, in any order. ordered_at is the time of the line's earliest 'insert';
+    the lost quantity and amount are those of its latest 'insert' or 'update'. What no event
+    tells is NULL.
+    """
+    order = F.struct("event_time", _op_rank(F.col("op")), "event_id")
+    lines = first_deliveries(events).groupBy("order_number", "line_number").agg(
+        F.max_by(F.struct("op", "product_key", "customer_key", "event_time"), order).alias("w"),
+        F.min(F.when(F.col("op") == "insert", F.col("event_time"))).alias("ordered_at"),
+        F.max_by(F.struct("quantity", "sales_amount"), F.when(F.col("op").isin("insert", "update"), order)).alias("sold"),
+    )
+    cancelled = lines.where("w.op = 'cancel'").withColumn("taken", F.col("w.event_time") - F.col("ordered_at"))
+    seconds = sum(F.extract(F.lit(unit), F.col("taken")) * size for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
+    return cancelled.select(
+        "order_number", "line_number", "w.product_key", "w.customer_key", "ordered_at", F.col("w.event_time").alias("cancelled_at"),
+        seconds.cast("bigint").alias("seconds_to_cancel"),
+        F.col("sold.quantity").alias("lost_quantity"), F.col("sold.sales_amount").alias("lost_amount"),
+    )
+
+
+# The same by ranking each line's events instead of summing them up.
+CANCELLED_LINES_SQL = """
+WITH e AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_time) AS delivery FROM sales_feed)
+  WHERE delivery = 1),
+ranked AS (
+  SELECT *, row_number() OVER (line ORDER BY event_time DESC, list_position(['insert', 'update', 'cancel'], op) DESC, event_id DESC) AS place,
+         min(event_time) FILTER (WHERE op = 'insert') OVER (line) AS ordered_at
+  FROM e WINDOW line AS (PARTITION BY order_number, line_number)),
+sold AS (
+  SELECT order_number, line_number, quantity, sales_amount,
+         row_number() OVER (PARTITION BY order_number, line_number ORDER BY place) AS nth
+  FROM ranked WHERE op <> 'cancel')
+SELECT r.order_number, r.line_number, r.product_key, r.customer_key, r.ordered_at, r.event_time AS cancelled_at,
+       CAST(trunc(epoch_us(r.event_time) / 1000000.0 - epoch_us(r.ordered_at) / 1000000.0) AS BIGINT) AS seconds_to_cancel,
+       s.quantity AS lost_quantity, s.sales_amount AS lost_amount
+FROM ranked r LEFT JOIN sold s
+  ON s.order_number = r.order_number AND s.line_number = r.line_number AND s.nth = 1
+WHERE r.place = 1 AND r.op = 'cancel'
+"""
+
+
 def channel_mix_by_month(events: DataFrame) -> DataFrame:
     """Online order lines per order month and channel: live and cancelled lines,
     live units and revenue, and the cancelled share of all lines.
@@ -155,7 +214,7 @@ e AS (
 g AS (
   SELECT order_number, line_number,
          arg_max((op, quantity, sales_amount), (event_time, r, event_id)) AS w,
-         arg_min((event_time, channel), (event_time, event_id)) AS f
+         arg_min((event_time, channel), (event_time, r, event_id)) AS f
   FROM e GROUP BY 1, 2)
 SELECT CAST(date_trunc('month', CAST(f[1] AS DATE)) AS DATE) AS month_start, f[2] AS channel,
        count(*) FILTER (WHERE w[1] <> 'cancel' OR w[1] IS NULL) AS live_lines,

@@ -1,52 +1,42 @@
 """Jobs that maintain customer and order-line tables from change feeds.
 
-Each job writes a new version of its table under the shared folder and
-swaps the catalog table to it (see ``sources.warehouse``), so reruns are
-idempotent and readers never see a partial table. Table names carry a
-digest of the input root so different inputs never share a table.
+Each job replaces its catalog table as a whole (see ``plans._tables``).
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starsight.operators import customer_changes, customer_clusters, order_feed
-from starsight.plans._paths import shared_folder
+from starsight.plans._tables import replace_table, table_name
 from starsight.sources.tables import read_table
-from starsight.sources.warehouse import new_version_id, publish_version, write_version
-
-
-def _table_name(kind: str, root: str) -> str:
-    return f"{kind}_{hashlib.sha1(root.encode()).hexdigest()[:10]}"
-
-
-def _replace(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    path = write_version(df, shared_folder(spark, "tables"), table, new_version_id())
-    publish_version(spark, table, path)
-    return spark.table(table)
 
 
 def customer_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Apply the change records to the current customer table; the stored result is replaced and returned."""
     merged = customer_changes.apply_customer_changes(read_table(spark, root, "dim_customers"), read_table(spark, root, "customer_updates"))
-    return _replace(spark, merged, _table_name("customers", root))
+    return replace_table(spark, merged, table_name("customers", root))
 
 
 def customer_dim_history(spark: SparkSession, root: str) -> DataFrame:
     """Write the versioned customer history table and return it."""
     history = customer_changes.customer_history(read_table(spark, root, "customer_updates"))
-    return _replace(spark, history, _table_name("customer_history", root))
+    return replace_table(spark, history, table_name("customer_history", root))
 
 
 def sales_feed_merge(spark: SparkSession, root: str) -> DataFrame:
     """Fold the whole order-line feed into the line-state table; return the live lines."""
-    table = _table_name("order_line_state", root)
+    table = table_name("order_line_summaries", root)
     state = spark.table(table) if spark.catalog.tableExists(table) else None
     events = order_feed.first_deliveries(read_table(spark, root, "sales_feed"))
     merged = order_feed.merge_line_state(state, events)
-    return order_feed.current_order_lines(_replace(spark, merged, table))
+    return order_feed.current_order_lines(replace_table(spark, merged, table))
+
+
+def load_online_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return the order lines of both channels: the fact table with the feed's current lines."""
+    combined = order_feed.load_online_orders(read_table(spark, root, "fact_sales"), read_table(spark, root, "sales_feed"))
+    return replace_table(spark, combined, table_name("sales_all_channels", root))
 
 
 def customer_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:

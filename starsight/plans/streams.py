@@ -80,6 +80,14 @@ def stream_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_cancelled_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each cancelled online order line with the time taken and the revenue lost."""
+    digest = hashlib.sha1(root.encode()).hexdigest()[:10]
+    lines = fs.CancelledLines(spark, shared_folder(spark, "streams", "cancelled_lines", digest))
+    lines.run(_feed(spark, root))
+    return lines.table()
+
+
 def stream_watermarked_hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Hourly bookings closed after a two-hour lateness allowance (append mode).
 

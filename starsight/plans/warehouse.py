@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsight.plans._paths import shared_folder
-from starsight.sources import csv_extracts, tables, warehouse
+from starsight.plans._tables import replace_table, table_name
+from starsight.sources import csv_extracts, product_files, tables, warehouse
 
 
 def scan_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -24,16 +25,43 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, "csv_lines")
 
 
+def _load(spark: SparkSession, root: str, extract: str) -> DataFrame:
+    """Rows of the good files; the bad lines of the others are kept in a table of their own."""
+    loaded = csv_extracts.load_extract(_lines(spark, root), extract, parse_once=True)
+    replace_table(spark, loaded.rejects, table_name(f"{extract}_csv_rejects", root))
+    return loaded.rows
+
+
 def load_customers_csv(spark: SparkSession, root: str) -> DataFrame:
-    return csv_extracts.load_customers_csv(_lines(spark, root))
+    """Typed customers; rejected lines go to table ``customers_csv_rejects_<digest of root>``."""
+    return _load(spark, root, "customers")
 
 
 def load_products_csv(spark: SparkSession, root: str) -> DataFrame:
-    return csv_extracts.load_products_csv(_lines(spark, root))
+    """Typed products; rejected lines go to table ``products_csv_rejects_<digest of root>``."""
+    return _load(spark, root, "products")
 
 
 def load_sales_csv(spark: SparkSession, root: str) -> DataFrame:
-    return csv_extracts.load_sales_csv(_lines(spark, root))
+    """Typed order lines; rejected lines go to table ``sales_csv_rejects_<digest of root>``."""
+    return _load(spark, root, "sales")
+
+
+def _deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Products of the good delivered files; the bad records of the others are kept in a table of their own."""
+    loaded = product_files.load_deliveries(tables.read_table(spark, root, "catalog_files"))
+    replace_table(spark, loaded.rejects, table_name("catalog_rejects", root))
+    return loaded.products
+
+
+def load_catalog_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return the current catalogue; bad records go to table ``catalog_rejects_<digest of root>``."""
+    return replace_table(spark, product_files.current_catalog(_deliveries(spark, root)), table_name("catalog", root))
+
+
+def product_dim_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return all versions of the catalogue's products; bad records are kept likewise."""
+    return replace_table(spark, product_files.catalog_history(_deliveries(spark, root)), table_name("catalog_history", root))
 
 
 def csv_load_rejects(spark: SparkSession, root: str) -> DataFrame:

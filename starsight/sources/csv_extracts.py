@@ -112,7 +112,6 @@ def _checked(extract: str, lines: DataFrame) -> DataFrame:
     field expression is evaluated once and generated code stays small.
     """
     rules = RULES[extract]
-    target = TARGET_SCHEMAS[extract]
     names = list(rules)
     split = lines.where((F.col("extract") == extract) & (F.col("line_no") > 1)).select(
         "extract", "file_name", "line_no", _raw_fields(F.col("line")).alias("_f")
@@ -127,6 +126,17 @@ def _checked(extract: str, lines: DataFrame) -> DataFrame:
             for i, n in enumerate(names)
         ],
     )
+    return typed_fields(extract, cleaned, ["extract", "file_name", "line_no"])
+
+
+def typed_fields(extract: str, cleaned: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, the first failing rule (``reason``) and the typed columns of an extract.
+
+    ``cleaned`` has the number of fields as ``_n`` and each column's text as ``_s_<name>``.
+    """
+    rules = RULES[extract]
+    target = TARGET_SCHEMAS[extract]
+    names = list(rules)
     typed: list[Column] = []
     flags: list[Column] = []
     for name in names:
@@ -162,7 +172,7 @@ def _checked(extract: str, lines: DataFrame) -> DataFrame:
                 too_long.alias("t"),
             ).alias(f"_k_{name}")
         )
-    flagged = cleaned.select("extract", "file_name", "line_no", "_n", *typed, *flags)
+    flagged = cleaned.select(*keep, "_n", *typed, *flags)
 
     def any_flag(letter: str) -> Column:
         out = F.lit(False)
@@ -177,7 +187,7 @@ def _checked(extract: str, lines: DataFrame) -> DataFrame:
         .when(any_flag("d"), "bad_date")
         .when(any_flag("t"), "too_long")
     )
-    return flagged.select("extract", "file_name", "line_no", reason.alias("reason"), *names)
+    return flagged.select(*keep, reason.alias("reason"), *names)
 
 
 @dataclass(frozen=True)

@@ -95,6 +95,13 @@ CUSTOMER_UPDATES = _schema(
     ("birthdate", DateType()),
 )
 
+CATALOG_FILES = _schema(
+    ("delivery_id", LongType()),
+    ("file_path", StringType()),
+    ("delivered_at", TimestampNTZType()),
+    ("content", StringType()),
+)
+
 TABLES = {
     "dim_customers": CUSTOMERS,
     "dim_products": PRODUCTS,
@@ -102,4 +109,5 @@ TABLES = {
     "csv_lines": CSV_LINES,
     "sales_feed": SALES_FEED,
     "customer_updates": CUSTOMER_UPDATES,
+    "catalog_files": CATALOG_FILES,
 }

@@ -25,11 +25,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from starsight.operators._checkpoint import materialize
 from starsight.operators._prefix import sessions_in_group
-from starsight.operators.order_feed import first_deliveries
+from starsight.operators.order_feed import cancelled_lines, first_deliveries
 from starsight.sources import schemas
 
 BATCH = "batch"
@@ -458,3 +458,48 @@ def watermarked_hourly_revenue(feed: DataFrame, lateness: str = "2 hours") -> Da
         "revenue",
         "approx_orders",
     )
+
+
+# ---------------------------------------------------------------------------
+# Cancelled lines: keyed state instead of a table of all events.
+
+
+@dataclass
+class CancelledLines:
+    """Cancelled order lines, kept up to date from the feed.
+
+    The stream's state holds the deliveries of each line, which are few. A batch hands on only
+    the lines that it touched, with all of their deliveries, and stores for each whether it is cancelled now. So
+    a cancellation can come before its line, a later update takes a cancellation back, and no
+    batch reads what earlier ones stored. A re-delivered event belongs to the same line.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def _store(self, touched: DataFrame, batch_id: int) -> None:
+        events = touched.select("order_number", "line_number", F.explode("deliveries").alias("d"))
+        events = events.select("order_number", "line_number", "d.*")
+        lines = touched.select(F.col("order_number").alias("o"), F.col("line_number").alias("l"))
+        cancelled = cancelled_lines(events)
+        same = F.col("o").eqNullSafe(F.col("order_number")) & F.col("l").eqNullSafe(F.col("line_number"))
+        now = lines.join(cancelled, same, "left").select(
+            F.col("o").alias("order_number"), F.col("l").alias("line_number"), F.col("cancelled_at").isNotNull().alias("cancelled"),
+            *cancelled.columns[2:], F.lit(batch_id).cast("long").alias(BATCH),
+        )
+        overwrite_partitions(now, f"{self.root}/lines", BATCH)
+
+    def run(self, feed: DataFrame) -> None:
+        """Process everything available now, then stop."""
+        delivery = F.struct(*[c for c in feed.columns if c not in ("order_number", "line_number")])
+        lines = feed.groupBy("order_number", "line_number").agg(F.collect_set(delivery).alias("deliveries"))
+        writer = lines.writeStream.outputMode("update").foreachBatch(self._store)
+        writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+
+    def table(self) -> DataFrame:
+        """The lines that are cancelled as of the last batch that touched each."""
+        empty = cancelled_lines(self.spark.createDataFrame([], schemas.SALES_FEED)).schema
+        schema = StructType([*empty.fields[:2], StructField("cancelled", BooleanType()), *empty.fields[2:], StructField(BATCH, LongType())])
+        stored = read_table_or_empty(self.spark, f"{self.root}/lines", schema)
+        last = stored.groupBy("order_number", "line_number").agg(F.max_by(F.struct("cancelled", *empty.fieldNames()[2:]), BATCH).alias("now"))
+        return last.where("now.cancelled").select("order_number", "line_number", *[f"now.{c}" for c in empty.fieldNames()[2:]])

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["dim_customers", "dim_products", "fact_sales", "csv_lines", "sales_feed", "customer_updates"]
+TABLES = ["dim_customers", "dim_products", "fact_sales", "csv_lines", "sales_feed", "customer_updates", "catalog_files"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
