@@ -1,20 +1,20 @@
 """Basket analysis: order sizes, product pairs and frequent itemsets.
 
-A basket is the set of distinct product keys of one order. Pairs and
-itemsets are mined with Spark ML's parallel FP-growth, which grows
-conditional FP-trees per item instead of materialising every pair of every
-order, so a large order does not explode the data. Results are exact:
-FP-growth returns every itemset at or above the support threshold.
+A basket is the set of distinct product keys of one order. Sets grow by one
+product at a time, and only from sets that are frequent already, since a set cannot be in
+more orders than its parts. So rare products leave before any pair is formed, and no set larger
+than asked for is ever built.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsight.operators._checkpoint import materialize
+
 
 def basket_size_distribution(sales: DataFrame) -> DataFrame:
     """Orders per number of lines, with the mean units per order."""
@@ -31,29 +31,32 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
     )
 
 
-def baskets(sales: DataFrame) -> DataFrame:
-    """One row per non-NULL order number with its array of distinct product keys."""
-    pairs = sales.where(F.col("order_number").isNotNull()).select("order_number", "product_key").distinct()
-    return pairs.groupBy("order_number").agg(F.collect_list("product_key").alias("items"))
-
-
-def _mine(basket_df: DataFrame, min_support: float, min_orders: int) -> tuple[DataFrame, int]:
-    """Frequent itemsets holding in at least max(ceil(min_support * T), min_orders) baskets."""
-    total = basket_df.count()
-    if total == 0:
-        empty = basket_df.sparkSession.createDataFrame([], "items array<bigint>, freq bigint")
-        return empty, 0
+def _frequent_sets(sales: DataFrame, min_support: float, min_orders: int, max_size: int) -> tuple[DataFrame, int]:
+    """(items, freq) for every set of up to ``max_size`` products in at least max(ceil(min_support * T), min_orders)
+    orders, and T, the number of orders."""
+    held = sales.where("order_number is not null").select("order_number", F.col("product_key").alias("last")).distinct()
+    total = held.select("order_number").distinct().count()
     threshold = max(math.ceil(min_support * total - 1e-9), min_orders)
-    # FP-growth keeps itemsets with freq >= ceil(minSupport * T); a support a
-    # hair under threshold / T makes that bound exactly `threshold`.
-    support = (threshold - 0.5) / total
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=0.0).fit(basket_df)
-    return model.freqItemsets.where(F.col("freq") >= threshold), total
+    held = held.withColumn("before", F.array().cast("array<bigint>"))  # a set: the products before the last, ascending
+    found = None
+    for size in range(1, max_size + 1):
+        frequent = held.groupBy("before", "last").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold)
+        frequent = materialize(frequent)
+        sets = frequent.select(F.concat("before", F.array("last")).alias("items"), "freq")
+        found = sets if found is None else found.unionByName(sets)
+        if size < max_size:
+            # Sets of an order that differ in their last product only make the next larger ones.
+            grown = held.join(frequent.select("before", "last"), ["before", "last"], "left_semi")
+            grown = grown.groupBy("order_number", "before").agg(F.array_sort(F.collect_list("last")).alias("lasts")).where(F.size("lasts") > 1)
+            grown = grown.select("order_number", "before", "lasts", F.posexplode("lasts").alias("at", "one"))
+            later = F.explode(F.slice("lasts", F.col("at") + 2, F.size("lasts")))
+            held = grown.select("order_number", F.concat("before", F.array("one")).alias("before"), later.alias("last"))
+    return found, total
 
 
 def frequent_product_pairs(sales: DataFrame, min_support: float = 0.001, min_orders: int = 2) -> DataFrame:
     """Product pairs bought in the same order, with support, confidence and lift."""
-    itemsets, total = _mine(baskets(sales), min_support, min_orders)
+    itemsets, total = _frequent_sets(sales, min_support, min_orders, 2)
     singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("k"), F.col("freq").alias("n"))
     pairs = itemsets.where(F.size("items") == 2).select(
         F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"), F.col("freq").alias("pair_orders")
@@ -79,9 +82,9 @@ def frequent_itemsets(
     sales: DataFrame, min_support: float = 0.002, min_orders: int = 2, max_size: int = 3
 ) -> DataFrame:
     """Every product set of up to ``max_size`` items in enough baskets."""
-    itemsets, total = _mine(baskets(sales), min_support, min_orders)
+    itemsets, total = _frequent_sets(sales, min_support, min_orders, max_size)
     t = F.lit(float(total)) if total else F.lit(None).cast("double")
-    return itemsets.where(F.size("items") <= max_size).select(
+    return itemsets.select(
         F.array_sort("items").alias("items"),
         F.size("items").alias("size"),
         F.col("freq").alias("orders"),

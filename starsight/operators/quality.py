@@ -72,6 +72,28 @@ def warehouse_integrity_check(sales: DataFrame, customers: DataFrame, products:
     return out.select("check_name", F.col("bad_rows").cast("bigint"))
 
 
+def checked_order_lines(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each distinct order line once, with the names of all its defects in ``defects`` (empty if it is sound).
+
+    Keys are matched to the distinct keys of a dimension, so a repeated key never
+    multiplies lines.
+    """
+    lines = sales.distinct()
+    for dim, key in ((customers, "customer_key"), (products, "product_key")):
+        known = dim.select(F.col(key).alias(f"_{key}")).distinct()
+        lines = lines.join(known, F.col(key) == F.col(f"_{key}"), "left")
+    defects = {
+        "orphan_customer": F.col("_customer_key").isNull(),
+        "orphan_product": F.col("_product_key").isNull(),
+        "undated_line": F.col("order_date").isNull(),
+        "zero_quantity": F.col("quantity") == 0,
+        "amount_mismatch": _amount_mismatch(),
+        "ship_before_order": F.col("shipping_date") < F.col("order_date"),
+    }
+    named = F.array_compact(F.array(*[F.when(found, F.lit(name)) for name, found in defects.items()]))
+    return lines.select(*sales.columns, named.alias("defects"))
+
+
 def sales_amount_mismatches(sales: DataFrame) -> DataFrame:
     """Order lines whose amount differs from quantity times price."""
     expected = F.col("quantity").cast("bigint") * F.col("price").cast("bigint")
@@ -152,3 +174,9 @@ w AS (
 SELECT k.customer_key, lines, total_sales, coalesce(w.op = 'upsert', false) AS resolved, first_seen
 FROM k LEFT JOIN w USING (customer_key)
 """
+CLEAN_SALES_FACT_SQL = """
+SELECT DISTINCT * FROM fact_sales
+WHERE customer_key IN (SELECT customer_key FROM dim_customers) AND product_key IN (SELECT product_key FROM dim_products)
+  AND order_date IS NOT NULL AND coalesce(quantity, 1) <> 0 AND coalesce(shipping_date, order_date) >= order_date
+  AND coalesce(sales_amount = CAST(quantity AS BIGINT) * price, true)
+"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starsight.operators import (
@@ -11,6 +9,7 @@ from starsight.operators import (
     customer_value,
     explore,
     magnitude,
+    margins,
     measures,
     order_feed,
     quality,
@@ -20,9 +19,7 @@ from starsight.operators import (
     sketches,
     trends,
 )
-from starsight.plans._paths import shared_folder
 from starsight.sources.tables import Star, read_table
-from starsight.sources.warehouse import new_version_id, publish_version, write_version
 
 
 def _star(spark: SparkSession, root: str) -> Star:
@@ -219,32 +216,6 @@ def product_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_report(s.sales, s.products)
 
 
-def _publish(spark: SparkSession, report: DataFrame, table: str) -> DataFrame:
-    publish_version(spark, table, write_version(report, shared_folder(spark, "tables"), table, new_version_id()))
-    return spark.table(table)
-
-
-def publish_customer_report(spark: SparkSession, root: str, as_of: dt.date | None = reports.DEFAULT_AS_OF) -> DataFrame:
-    """Store the customer report as catalog table ``gold_report_customers``, which every session can read.
-
-    Publishing again replaces it. ``as_of=None`` reports as of today.
-    """
-    s = _star(spark, root)
-    return _publish(spark, reports.customer_report(s.sales, s.customers, as_of or dt.date.today()), "gold_report_customers")
-
-
-def publish_product_report(spark: SparkSession, root: str, as_of: dt.date | None = reports.DEFAULT_AS_OF) -> DataFrame:
-    """The same for the product report, as ``gold_report_products``."""
-    s = _star(spark, root)
-    return _publish(spark, reports.product_report(s.sales, s.products, as_of or dt.date.today()), "gold_report_products")
-
-
-def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
-    """Publish both reports and read the customer report back by name."""
-    publish_product_report(spark, root)
-    return publish_customer_report(spark, root)
-
-
 def revenue_by_customer_segment(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return reports.revenue_by_customer_segment(reports.customer_report(s.sales, s.customers))
@@ -281,6 +252,34 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return customer_value.customer_cohort_retention(_star(spark, root).sales)
 
 
+def customer_segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_segment_migration(_star(spark, root).sales)
+
+
+def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return trends.rolling_active_customers(_star(spark, root).sales)
+
+
+def customer_tenure_revenue(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return margins.customer_tenure_revenue(s.sales, s.customers)
+
+
+# Margins and seasons
+def category_margin_by_year(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return margins.category_margin_by_year(s.sales, s.products)
+
+
+def discount_cost_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return margins.discount_cost_by_product(_star(spark, root).sales)
+
+
+def category_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return trends.category_seasonality(s.sales, s.products)
+
+
 # Data quality
 def warehouse_integrity_check(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.operators import customer_changes, customer_clusters, order_feed
+from starsight.operators import conform, customer_changes, customer_clusters, order_feed
 from starsight.plans._tables import replace_table, table_name
 from starsight.sources.tables import read_table
 
@@ -41,3 +41,8 @@ def load_online_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
     return customer_clusters.customer_duplicate_clusters(read_table(spark, root, "dim_customers"))
+
+
+def conform_customer_values(spark: SparkSession, root: str) -> DataFrame:
+    """The customers with one spelling for each country, gender and marital status."""
+    return conform.conform_customer_values(read_table(spark, root, "dim_customers"))

@@ -17,8 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.operators import reports
-from starsight.plans import analytics
+from starsight.plans import analytics, report_views
 from starsight.plans._paths import shared_folder
 
 Step = Callable[[SparkSession, str], DataFrame]
@@ -59,8 +58,8 @@ ADVANCED_STEPS: list[tuple[str, Step]] = [
     ("category_sales_share", analytics.category_sales_share),
     ("product_cost_segments", analytics.product_cost_segments),
     ("customer_spend_segments", analytics.customer_spend_segments),
-    ("gold_report_customers", analytics.publish_customer_report),
-    ("gold_report_products", analytics.publish_product_report),
+    ("gold_report_customers", report_views.publish_customer_report),
+    ("gold_report_products", report_views.publish_product_report),
 ]
 
 

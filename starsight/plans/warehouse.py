@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsight.operators import quality
 from starsight.plans._paths import shared_folder
 from starsight.plans._tables import replace_table, table_name
 from starsight.sources import csv_extracts, product_files, tables, warehouse
@@ -68,6 +70,21 @@ def csv_load_rejects(spark: SparkSession, root: str) -> DataFrame:
     return csv_extracts.csv_load_rejects(_lines(spark, root))
 
 
+def clean_sales_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Store sound and defective order lines as two tables and return the sound ones.
+
+    All lines are checked and written in one pass, the sound ones apart from the others. Table
+    ``sales_quarantine_<digest of root>`` has each defective line with all its defects.
+    """
+    star = tables.Star.load(spark, root)
+    checked = quality.checked_order_lines(star.sales, star.customers, star.products)
+    path = f"{shared_folder(spark, 'tables')}/checked_sales/v={warehouse.new_version_id()}"
+    checked.withColumn("sound", F.size("defects") == 0).write.partitionBy("sound").parquet(path)
+    for kind, sound, schema in (("sales_clean", "true", star.sales.schema), ("sales_quarantine", "false", checked.schema)):
+        warehouse.publish_version(spark, table_name(kind, root), f"{path}/sound={sound}", schema=schema)
+    return spark.table(table_name("sales_clean", root))
+
+
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the warehouse tables under the shared folder from the extracts under ``root``."""
     return warehouse.refresh_warehouse(spark, _lines(spark, root), shared_folder(spark, "warehouse"))

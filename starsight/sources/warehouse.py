@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsight.sources.csv_extracts import load_extract, read_csv_files
 
@@ -37,8 +38,13 @@ def _qualified(database: str | None, table: str) -> str:
     return f"`{database}`.`{table}`" if database else f"`{table}`"
 
 
-def publish_version(spark: SparkSession, table: str, path: str, database: str | None = None) -> None:
-    """Point catalog table ``table`` at the folder ``path`` (creating the table if needed)."""
+def publish_version(
+    spark: SparkSession, table: str, path: str, database: str | None = None, schema: StructType | None = None
+) -> None:
+    """Point catalog table ``table`` at the folder ``path`` (creating the table if needed).
+
+    A new table has the columns of ``schema``, or all that its files have.
+    """
     name = _qualified(database, table)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -47,7 +53,8 @@ def publish_version(spark: SparkSession, table: str, path: str, database: str |
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {name}")
     else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        columns = f"({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in schema)}) " if schema else ""
+        spark.sql(f"CREATE TABLE {name} {columns}USING parquet LOCATION '{path}'")
 
 
 def write_version(df: DataFrame, root: str, table: str, version: str) -> str:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from starsight.operators import magnitude, measures, reports, segments, trends
+from starsight.plans import analytics
 from starsight.sources.tables import Star
 from tests.conftest import data_dir
 
@@ -57,3 +60,20 @@ def test_repartitioning_changes_nothing(star):
     a = reports.customer_report(star.sales, star.customers).collect()
     b = reports.customer_report(shuffled, star.customers).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_every_customer_stays_until_the_next_year(spark):
+    rows = analytics.customer_segment_migration(spark, data_dir("sf0.01")).collect()
+    for year in {r.year for r in rows} - {max(r.year for r in rows)}:
+        ends, starts = Counter(), Counter()
+        for r in rows:
+            ends[r.to_segment] += r.customers * (r.year == year)
+            starts[r.from_segment] += r.customers * (r.year == year + 1 and r.from_segment is not None)
+        assert +ends == +starts
+
+
+def test_seasonal_indexes_add_up_to_twelve(spark):
+    total = Counter()
+    for r in analytics.category_seasonality(spark, data_dir("sf0.01")).collect():
+        total[r.category] += r.seasonal_index
+    assert total and all(abs(t - 12) < 1e-9 for t in total.values())

@@ -1,25 +1,44 @@
-"""Published reports are tables that other sessions read by name."""
+"""Published reports are views that other sessions read by name and that follow their tables."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
-from starsight.plans import analytics
+import pytest
+
+from starsight.operators import reports
+from starsight.plans import analytics, customers
+from starsight.plans.report_views import live_report_views, publish_customer_report, publish_report_views
+from starsight.sources.tables import Star
 from tests.compare import rows_of_spark
 from tests.conftest import data_dir
 
 
-def test_another_session_reads_both_reports(spark):
-    root, other = data_dir("sf0.001"), spark.newSession()
+def same(found, wanted):
+    assert found.dtypes == wanted.dtypes
+    return Counter(rows_of_spark(found)) == Counter(rows_of_spark(wanted))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_another_session_reads_both_reports(spark, folder):
+    root, other = data_dir(folder), spark.newSession()
     for _ in range(2):  # publishing again replaces
-        published = analytics.publish_report_views(spark, root)
-        wanted = sorted(rows_of_spark(analytics.customer_report(spark, root)), key=repr)
-        assert sorted(rows_of_spark(published), key=repr) == wanted
-        assert sorted(rows_of_spark(other.table("gold_report_customers")), key=repr) == wanted
-        assert other.table("gold_report_products").count() == analytics.product_report(spark, root).count()
+        assert same(publish_report_views(spark, root), analytics.customer_report(spark, root))
+    assert same(other.table("gold_report_customers"), analytics.customer_report(spark, root))
+    assert same(other.table("gold_report_products"), analytics.product_report(spark, root))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_views_follow_new_sales(spark, folder):
+    root = data_dir(folder)
+    star, sales = Star.load(spark, root), customers.load_online_orders(spark, root)
+    assert same(live_report_views(spark, root), reports.product_report(sales, star.products))
+    for session in (spark, spark.newSession()):
+        assert same(session.table("gold_report_customers"), reports.customer_report(sales, star.customers))
 
 
-def test_report_of_today(spark):
-    row = analytics.publish_customer_report(spark, data_dir("sf0.001"), as_of=None).where("recency is not null").first()
+def test_report_of_the_day(spark):
+    row = publish_customer_report(spark, data_dir("sf0.001"), as_of=None).where("recency is not null").first()
     months = (dt.date.today().year - row.last_order_date.year) * 12 + dt.date.today().month - row.last_order_date.month
     assert row.recency in (months, months - 1)
