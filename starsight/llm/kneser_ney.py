@@ -1,10 +1,10 @@
 """Document quality from an interpolated modified Kneser-Ney model of trusted text.
 
 The model predicts each character from the three before it. Counts come from
-all trusted documents and are joined order by order in hash-partitioned tables; a
+one half of the trusted documents and are joined order by order in hash-partitioned tables; a
 document's perplexity is the sum, over shards of the model, of what its n-grams
-score there. Documents whose perplexity lies beyond the quantiles of trusted text in
-their language are rejected: above them lies text unlike the language, below them text that repeats itself.
+score there. The other half tells what sound text scores that the model has not seen: documents beyond its quantiles
+in their language are rejected. Above them lies text unlike the language, below them text that repeats itself.
 
 Texts are read twice, to count and to score. Each batch of documents sends its n-grams
 packed by shard, so neither texts nor one row per n-gram are shuffled.
@@ -29,8 +29,7 @@ SHARDS = 16
 BATCH_DOCUMENTS = 4096
 BATCH_CHARS = 4_000_000
 GROUP_DOCUMENTS = 8_000_000  # that meet one copy of the model
-QUANTILE = 0.99  # of trusted documents in a language; the lower limit takes as many from the other end
-MARGIN = 1.0  # times the distance from the median to a quantile, put beyond it: new sound text scores worse than text the model knows
+QUANTILE = 0.999  # of held-out trusted documents in a language; the lower limit takes as many from the other end
 PRIOR_CHARS = 100  # characters of average trusted text that a short document is scored with
 GRAM_SCHEMA = "batch string, shard int, grams binary, position int, doc_id long, lang string, mark long, chars long"
 
@@ -230,21 +229,29 @@ def _scored(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.reindex(columns=["batch", "position", "doc_id", "lang", "mark", "chars", "logp"]).astype({"batch": object, "lang": object, "logp": float} | whole)
 
 
+def _halves(good: DataFrame) -> DataFrame:
+    """Which of the documents ``good`` (doc_id) the model learns from and which measure its limits."""
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    split = good.select("doc_id", half.alias("learnt"), (~half).alias("held_out"))
+    sizes = split.agg(*[F.coalesce(F.bool_or(c), F.lit(False)) for c in ("learnt", "held_out")]).first()
+    return split if all(sizes) else good.select("doc_id", F.lit(True).alias("learnt"), F.lit(True).alias("held_out"))
+
+
 def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """One row per document: doc_id, lang, mark, chars, perplexity, floor, limit, accepted.
 
     ``documents`` has doc_id, text and lang; ``trusted`` has the doc_id of documents whose text is
     known to be good. ``mark`` is xxhash64 of the text and tells rows that share a doc_id apart. A document is
-    rejected above its language's limit, the ``quantile`` of trusted documents plus ``MARGIN``, and below its floor,
-    which lies as far out at the other end. A language without trusted documents, or no language, takes the limits of all. A document without text has no
+    rejected above its language's limit, the ``quantile`` of the trusted documents held out from the model, and below its floor,
+    which lies as far from the other end. Of very few trusted documents all serve for both. A language without trusted documents, or no language, takes the limits of all. A document without text has no
     perplexity and is rejected. Without any trusted text all others are accepted. Repeated rows stay repeated.
     """
     work = Scratch(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     given = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), "lang", F.xxhash64("text").alias("mark"))
-    good = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("trusted", F.lit(True))
-    good = work.keep(good, "good")  # so that Spark knows its size before it would shuffle texts
-    counts = given.join(good, "doc_id", "left").select("text", "trusted").mapInPandas(releasing(_trusted_counts), "gram long, count long")
+    known = trusted.select(F.col("doc_id").cast("long").alias("doc_id"))
+    good = work.keep(_halves(given.select("doc_id").join(known, "doc_id", "left_semi").distinct()), "good")  # Spark then knows its size before it would shuffle texts
+    counts = given.join(good.where("learnt").select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left").select("text", "trusted").mapInPandas(releasing(_trusted_counts), "gram long, count long")
     counts = work.keep(counts.groupBy("gram").agg(F.sum("count").alias("count")), "counts")
     model = _probabilities(counts, work)
 
@@ -268,7 +275,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     scored = work.keep(scored, "scored")
     work.drop("counts", "rows")
 
-    lang, good = F.coalesce("lang", F.lit("")).alias("of"), scored.where("trusted and chars > 0")
+    lang, good = F.coalesce("lang", F.lit("")).alias("of"), scored.where("learnt and chars > 0")
     usual = F.sum("logp") / F.sum("chars")
     # Tables by language are kept: Spark then knows how small they are, and no language's documents meet in one task.
     means = work.keep(good.groupBy(lang).agg(usual.alias("mean")), "means")
@@ -276,11 +283,11 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     rated = scored.withColumn("of", lang).join(means, "of", "left").crossJoin(everywhere)
     prior = F.coalesce("mean", "any_mean", F.lit(0.0)) * PRIOR_CHARS
     perplexity = F.when(F.col("chars") > 0, F.exp(-(F.col("logp") + prior) / (F.col("chars") + PRIOR_CHARS)))
-    rated = work.keep(rated.select("doc_id", "lang", "of", "mark", "chars", "trusted", perplexity.alias("perplexity")), "rated")
+    rated = work.keep(rated.select("doc_id", "lang", "of", "mark", "chars", "held_out", perplexity.alias("perplexity")), "rated")
 
-    ends = F.percentile_approx("perplexity", [1 - quantile, 0.5, quantile], 10_000)
-    floor, limit = (ends[end] + MARGIN * (ends[end] - ends[1]) for end in (0, 2))
-    good = rated.where("trusted and perplexity is not null")
+    ends = F.percentile_approx("perplexity", [1 - quantile, quantile], 10_000)
+    floor, limit = ends[0], ends[1]
+    good = rated.where("held_out and perplexity is not null")
     limits = work.keep(good.groupBy("of").agg(floor.alias("own_floor"), limit.alias("own_limit")), "limits")
     overall = good.agg(floor.alias("any_floor"), limit.alias("any_limit"))
     rated = rated.join(limits, "of", "left").crossJoin(overall)
