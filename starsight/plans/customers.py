@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsight.operators import conform, customer_changes, customer_clusters, order_feed
+from starsight.operators import conform, customer_changes, customer_clusters, customer_merge, order_feed
 from starsight.plans._tables import replace_table, table_name
 from starsight.sources.tables import read_table
 
@@ -46,3 +46,16 @@ def customer_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
 def conform_customer_values(spark: SparkSession, root: str) -> DataFrame:
     """The customers with one spelling for each country, gender and marital status."""
     return conform.conform_customer_values(read_table(spark, root, "dim_customers"))
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the keys of each person; return the merged customers with their sales.
+
+    Stores the merged customers, the order lines with the keys that stay, and the list of old and new keys,
+    as tables ``customers_merged_``, ``sales_merged_`` and ``customer_keys_<digest of root>``.
+    """
+    customers, sales = read_table(spark, root, "dim_customers"), read_table(spark, root, "fact_sales")
+    keys = replace_table(spark, customer_merge.replaced_keys(customers), table_name("customer_keys", root))
+    merged = replace_table(spark, customer_merge.merge_customers(customers, keys), table_name("customers_merged", root))
+    moved = replace_table(spark, customer_merge.move_sales(sales, keys), table_name("sales_merged", root))
+    return customer_merge.with_sales(merged, moved)
