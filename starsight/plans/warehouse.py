@@ -49,7 +49,7 @@ def load_sales_csv(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "sales")
 
 
-def _deliveries(spark: SparkSession, root: str) -> DataFrame:
+def delivered_products(spark: SparkSession, root: str) -> DataFrame:
     """Products of the good delivered files; the bad records of the others are kept in a table of their own."""
     loaded = product_files.load_deliveries(tables.read_table(spark, root, "catalog_files"))
     replace_table(spark, loaded.rejects, table_name("catalog_rejects", root))
@@ -58,12 +58,12 @@ def _deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def load_catalog_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Store and return the current catalogue; bad records go to table ``catalog_rejects_<digest of root>``."""
-    return replace_table(spark, product_files.current_catalog(_deliveries(spark, root)), table_name("catalog", root))
+    return replace_table(spark, product_files.current_catalog(delivered_products(spark, root)), table_name("catalog", root))
 
 
 def product_dim_history(spark: SparkSession, root: str) -> DataFrame:
     """Store and return all versions of the catalogue's products; bad records are kept likewise."""
-    return replace_table(spark, product_files.catalog_history(_deliveries(spark, root)), table_name("catalog_history", root))
+    return replace_table(spark, product_files.catalog_history(delivered_products(spark, root)), table_name("catalog_history", root))
 
 
 def csv_load_rejects(spark: SparkSession, root: str) -> DataFrame:
