@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsight.operators._checkpoint import materialize
 
+KEPT = StorageLevel.MEMORY_AND_DISK
+
 
 def basket_size_distribution(sales: DataFrame) -> DataFrame:
     """Orders per number of lines, with the mean units per order."""
@@ -34,11 +37,11 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
 def _frequent_sets(sales: DataFrame, min_support: float, min_orders: int, max_size: int) -> tuple[DataFrame, int]:
     """(items, freq) for every set of up to ``max_size`` products in at least max(ceil(min_support * T), min_orders)
     orders, and T, the number of orders."""
-    held = sales.where("order_number is not null").select("order_number", F.col("product_key").alias("last")).distinct()
+    held = sales.where("order_number is not null").select("order_number", F.col("product_key").alias("last")).distinct().persist(KEPT)
     total = held.select("order_number").distinct().count()
     threshold = max(math.ceil(min_support * total - 1e-9), min_orders)
+    found, kept = None, [held]
     held = held.withColumn("before", F.array().cast("array<bigint>"))  # a set: the products before the last, ascending
-    found = None
     for size in range(1, max_size + 1):
         frequent = held.groupBy("before", "last").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= threshold)
         frequent = materialize(frequent)
@@ -50,7 +53,10 @@ def _frequent_sets(sales: DataFrame, min_support: float, min_orders: int, max_si
             grown = grown.groupBy("order_number", "before").agg(F.array_sort(F.collect_list("last")).alias("lasts")).where(F.size("lasts") > 1)
             grown = grown.select("order_number", "before", "lasts", F.posexplode("lasts").alias("at", "one"))
             later = F.explode(F.slice("lasts", F.col("at") + 2, F.size("lasts")))
-            held = grown.select("order_number", F.concat("before", F.array("one")).alias("before"), later.alias("last"))
+            held = grown.select("order_number", F.concat("before", F.array("one")).alias("before"), later.alias("last")).persist(KEPT)
+            kept.append(held)
+    for rows in kept:  # the sets found are stored already
+        rows.unpersist()
     return found, total
 
 
