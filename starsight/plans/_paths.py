@@ -14,7 +14,7 @@ SHARED_DIR_SETTING = "starsight.shared.dir"
 # Version of the folder layout of written tables and stream checkpoints. A
 # change to what a job writes bumps it, so a job never resumes from state
 # written in another layout.
-LAYOUT_VERSION = "layout-4"
+LAYOUT_VERSION = "layout-5"
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:

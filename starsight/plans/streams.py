@@ -4,6 +4,7 @@ Each job reads ``sales_feed`` as a stream (fixed schema), runs the feed
 pipeline until everything available is processed, and returns its view.
 Checkpoints and tables live under the shared folder, keyed by job and
 input root, so rerunning a job resumes from its checkpoint and adds nothing.
+If a feed file was replaced since, the job ingests the feed anew.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return fs.read_feed(spark, fs.as_glob(table_path(root, "sales_feed")))
 
 
-def _pipeline(spark: SparkSession, root: str, name: str, views: dict) -> fs.FeedPipeline:
+def _folder(spark: SparkSession, root: str, name: str) -> str:
     digest = hashlib.sha1(root.encode()).hexdigest()[:10]
-    return fs.FeedPipeline(spark, shared_folder(spark, "streams", name, digest), views)
+    return fs.run_folder(spark, shared_folder(spark, "streams", name, digest), table_path(root, "sales_feed"))
 
 
 def _run(spark: SparkSession, root: str, name: str, views: dict) -> fs.FeedPipeline:
-    p = _pipeline(spark, root, name, views)
+    p = fs.FeedPipeline(spark, _folder(spark, root, name), views)
     p.run(_feed(spark, root))
     return p
 
@@ -55,9 +56,7 @@ def stream_late_event_report(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_customer_sessions(spark: SparkSession, root: str) -> DataFrame:
     p = _run(spark, root, "sessions", {"sessions": fs.refresh_sessions})
-    return spark.read.parquet(p.view_path("sessions")).select(
-        "customer_key", "session_start", "session_end", "events", "orders"
-    )
+    return fs.customer_sessions(p)
 
 
 def stream_daily_product_bookings(spark: SparkSession, root: str) -> DataFrame:
@@ -82,8 +81,7 @@ def stream_feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_cancelled_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each cancelled online order line with the time taken and the revenue lost."""
-    digest = hashlib.sha1(root.encode()).hexdigest()[:10]
-    lines = fs.CancelledLines(spark, shared_folder(spark, "streams", "cancelled_lines", digest))
+    lines = fs.CancelledLines(spark, _folder(spark, root, "cancelled_lines"))
     lines.run(_feed(spark, root))
     return lines.table()
 

@@ -3,21 +3,22 @@
 The feed is read with a fixed schema by Spark's file stream source. Every
 micro-batch goes through :func:`FeedPipeline.process_batch`:
 
-1. the raw deliveries are stored in the *deliveries* table;
-2. each event's earliest delivery that was not stored before is added to
+1. each event's earliest delivery that was not stored before is added to
    the *events* table (re-deliveries in any later batch add nothing);
-3. each registered view refreshes the partitions the batch touched.
+2. each registered view refreshes the days the batch touched.
 
-Tables are partitioned by batch id (views by date or customer bucket) and
+The events table is partitioned by month and batch id, views by day, and all are
 written with dynamic partition overwrite, so if a batch is replayed after a
 failure it rewrites exactly its own partitions: the stream's checkpoint
 plus these idempotent writes give exactly-once tables across restarts.
-Views recompute the affected partitions from the events table rather than
-adding deltas, so late and re-delivered events never double count.
+Views recompute the touched days from the events table rather than
+adding deltas, so late and re-delivered events never double count, and read no
+other month of it, however long the history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -25,7 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
 
 from starsight.operators._checkpoint import materialize
 from starsight.operators._prefix import sessions_in_group
@@ -33,8 +34,9 @@ from starsight.operators.order_feed import cancelled_lines, first_deliveries
 from starsight.sources import schemas
 
 BATCH = "batch"
+DAY = "event_date"
+MONTH = "event_month"
 SESSION_GAP_MINUTES = 30
-CUSTOMER_BUCKETS = 64
 
 
 def as_glob(path: str) -> str:
@@ -73,7 +75,15 @@ def with_batch(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(BATCH, LongType(), True)])
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def with_day(schema: StructType, name: str = DAY) -> StructType:
+    return StructType([*schema.fields, StructField(name, DateType(), True)])
+
+
+EVENTS_SCHEMA = with_batch(with_day(schemas.SALES_FEED, MONTH))
+REDELIVERED_SCHEMA = with_batch(StructType([schemas.SALES_FEED["event_id"], schemas.SALES_FEED["event_time"]]))
+
+
+def read_table_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A partitioned table, or an empty one with ``schema`` if nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -81,16 +91,39 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
         return spark.createDataFrame([], schema)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Replace exactly the partitions present in ``df`` (others stay)."""
+def overwrite_partitions(df: DataFrame, path: str, *partition: str) -> None:
+    """Replace exactly the partitions present in ``df`` (others stay).
+
+    Rows are gathered by partition first, so a small partition is one file; adaptive execution splits large ones.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
+        .partitionBy(*partition)
         .parquet(path)
     )
 
 
+def run_folder(spark: SparkSession, base: str, source: str) -> str:
+    """The folder under ``base`` of the ingestion that can go on with the feed files at ``source``.
+
+    A stream reads no file twice. So once a file that it has seen was replaced by another of the
+    same name, the feed is ingested anew, in the next folder. New files are
+    taken up by the ingestion as it is; files that are gone don't matter.
+    """
+    files = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
+    number = 0
+    while True:
+        folder = f"{base}/run-{number}"
+        seen = read_table_or_empty(spark, f"{folder}/files", "path string, modificationTime timestamp, length long")
+        before = seen.select("path", F.struct("modificationTime", "length").alias("before"))
+        replaced = files.join(before, "path").where(F.col("before") != F.struct("modificationTime", "length"))
+        if replaced.isEmpty():
+            files.join(seen, "path", "left_anti").write.mode("append").parquet(f"{folder}/files")
+            return folder
+        number += 1
+
+
 ViewRefresh = Callable[["FeedPipeline", DataFrame, DataFrame, int], None]
 
 
@@ -102,10 +135,6 @@ class FeedPipeline:
     root: str
     views: dict[str, ViewRefresh] = field(default_factory=dict)
 
-    @property
-    def deliveries_path(self) -> str:
-        return f"{self.root}/deliveries"
-
     @property
     def events_path(self) -> str:
         return f"{self.root}/events"
@@ -117,33 +146,35 @@ class FeedPipeline:
     def view_path(self, name: str) -> str:
         return f"{self.root}/views/{name}"
 
-    def deliveries(self) -> DataFrame:
-        return read_table_or_empty(self.spark, self.deliveries_path, with_batch(schemas.SALES_FEED))
+    def stored(self) -> DataFrame:
+        return read_table_or_empty(self.spark, self.events_path, EVENTS_SCHEMA)
 
-    def events(self) -> DataFrame:
-        """Every event once, at its earliest delivery (batch column dropped)."""
-        return read_table_or_empty(self.spark, self.events_path, with_batch(schemas.SALES_FEED)).drop(BATCH)
+    def events(self, days: list[dt.date] | None = None) -> DataFrame:
+        """Every event once, at its earliest delivery, or those of ``days``, for which only their months are read."""
+        stored = self.stored()
+        if days is not None:
+            months = sorted({day.replace(day=1) for day in days})
+            stored = stored.where(F.col(MONTH).isin(months) & F.to_date("event_time").isin(days))
+        return stored.drop(BATCH, MONTH)
+
+    def stored_among(self, ids: DataFrame) -> DataFrame:
+        """Stored events whose event_id is in ``ids``.
+
+        The semi-join lets the ids, a part of one batch, be broadcast, so the
+        stored table is never shuffled. Their range (two scalars) also reaches
+        the Parquet scan, which skips the row groups outside it.
+        """
+        lo, hi = ids.agg(F.min("event_id"), F.max("event_id")).first()
+        near = F.lit(False) if lo is None else F.col("event_id").between(lo, hi)
+        return self.stored().where(near).join(ids.select("event_id"), "event_id", "left_semi")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_id)), self.deliveries_path, BATCH)
         firsts = first_deliveries(batch)
-        stored = read_table_or_empty(self.spark, self.events_path, with_batch(schemas.SALES_FEED))
-        # Only the stored ids that occur in this batch matter: the semi-join
-        # lets the (small) batch side be broadcast, so the stored table is a
-        # one-column scan that is never shuffled. The batch's id range (two
-        # scalars) is also a filter that reaches the Parquet scan, so row
-        # groups whose id range misses the batch are skipped; events are
-        # written sorted by id to keep those ranges tight.
-        lo, hi = batch.agg(F.min("event_id"), F.max("event_id")).first()
-        prior = stored.where(F.col(BATCH) < batch_id)
-        prior = prior.where(F.lit(False)) if lo is None else prior.where(F.col("event_id").between(lo, hi))
-        seen = prior.select("event_id").join(firsts.select("event_id"), "event_id", "left_semi")
-        new = firsts.join(seen, "event_id", "left_anti")
-        overwrite_partitions(
-            new.withColumn(BATCH, F.lit(batch_id)).sortWithinPartitions(BATCH, "event_id"), self.events_path, BATCH
-        )
-        written = read_table_or_empty(self.spark, self.events_path, with_batch(schemas.SALES_FEED))
-        new_events = written.where(F.col(BATCH) == batch_id).drop(BATCH)
+        seen = self.stored_among(batch.select("event_id")).where(F.col(BATCH) < batch_id)
+        new = firsts.join(seen.select("event_id"), "event_id", "left_anti")
+        new = new.withColumns({MONTH: F.trunc("event_time", "month"), BATCH: F.lit(batch_id)})
+        overwrite_partitions(new, self.events_path, MONTH, BATCH)
+        new_events = self.stored().where(F.col(BATCH) == batch_id).drop(BATCH, MONTH)
         for refresh in self.views.values():
             refresh(self, new_events, batch, batch_id)
 
@@ -158,30 +189,17 @@ class FeedPipeline:
 
 
 # ---------------------------------------------------------------------------
-# Views. Each recomputes the partitions touched by the batch from the events
-# (or deliveries) table and overwrites only those partitions.
+# Views. Each recomputes the days touched by the batch from the events table
+# and overwrites only their partitions.
 
 
 def _event_date(c: str = "event_time") -> F.Column:
     return F.to_date(F.col(c))
 
 
-def touched_days(events: DataFrame) -> tuple | None:
-    """First and last calendar day of ``events`` (None when empty).
-
-    Two scalars, whatever the batch size; used as a range filter on
-    ``event_time`` that reaches the Parquet scan, so a view refresh reads
-    only the row groups of the days a batch touched.
-    """
-    lo, hi = events.agg(F.min(_event_date()), F.max(_event_date())).first()
-    return None if lo is None else (lo, hi)
-
-
-def within_days(df: DataFrame, days: tuple) -> DataFrame:
-    lo, hi = days
-    start = F.lit(lo).cast("timestamp_ntz")
-    end = F.date_add(F.lit(hi), 1).cast("timestamp_ntz")
-    return df.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+def touched_days(events: DataFrame) -> list[dt.date]:
+    """The calendar days of ``events``: a short list, however many events there are."""
+    return [r.day for r in events.select(_event_date().alias("day")).where("day IS NOT NULL").distinct().collect()]
 
 
 def _hour(c: str = "event_time") -> F.Column:
@@ -201,58 +219,52 @@ def hourly_revenue_of(events: DataFrame) -> DataFrame:
 
 def refresh_hourly_revenue(p: FeedPipeline, new_events: DataFrame, _raw: DataFrame, _batch_id: int) -> None:
     days = touched_days(new_events.where(F.col("op") == "insert"))
-    if days is None:
+    if not days:
         return
-    out = hourly_revenue_of(within_days(p.events(), days)).withColumn("event_date", F.to_date("window_start"))
-    overwrite_partitions(out, p.view_path("hourly_revenue"), "event_date")
+    out = hourly_revenue_of(p.events(days)).withColumn(DAY, F.to_date("window_start"))
+    overwrite_partitions(out, p.view_path("hourly_revenue"), DAY)
 
 
-def late_events_of(first_deliveries_with_counts: DataFrame) -> DataFrame:
+def late_events_of(events: DataFrame) -> DataFrame:
     """Per hour of event time: events, late ones, largest delay, re-delivered ones.
 
-    Input: one row per event (its first delivery) with ``deliveries``, the
-    number of times it was delivered.
+    Input: one row per event (its first delivery) with the flag ``again``: it was
+    delivered more than once.
     """
     delay = F.col("ingest_time") - F.col("event_time")  # of wall-clock times: no time zone takes part
     longest = F.max("delay")
     seconds = sum(F.extract(F.lit(unit), longest) * size for unit, size in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
     return (
-        first_deliveries_with_counts.select(
-            _hour().alias("window_start"),
-            delay.alias("delay"),
-            "deliveries",
-        )
+        events.select(_hour().alias("window_start"), delay.alias("delay"), "again")
         .groupBy("window_start")
         .agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("delay") > F.expr("INTERVAL '1' HOUR")).alias("late_events"),
             F.floor(seconds).cast("bigint").alias("max_delay_seconds"),
-            F.count_if(F.col("deliveries") > 1).alias("redelivered"),
+            F.count_if("again").alias("redelivered"),
         )
     )
 
 
-def refresh_late_events(p: FeedPipeline, _new: DataFrame, raw: DataFrame, _batch_id: int) -> None:
-    # A batch touches the hours of its events' *first* deliveries, including
-    # events it only re-delivers; the events table holds those first deliveries.
-    touched = p.events().join(raw.select("event_id").distinct(), "event_id", "left_semi")
-    days = touched_days(touched)
-    if days is None:
-        return
-    firsts = within_days(p.events(), days).select("event_id", "event_time", "ingest_time")
-    counts = (
-        p.deliveries()
-        .select("event_id")
-        .join(firsts.select("event_id"), "event_id", "left_semi")
-        .groupBy("event_id")
-        .agg(F.count(F.lit(1)).alias("deliveries"))
-    )
-    out = late_events_of(firsts.join(counts, "event_id")).withColumn("event_date", F.to_date("window_start"))
-    overwrite_partitions(out, p.view_path("late_events"), "event_date")
+def refresh_late_events(p: FeedPipeline, new_events: DataFrame, raw: DataFrame, batch_id: int) -> None:
+    """Recompute the days of the batch's new events and of those it delivers again.
 
-
-def customer_bucket(c: str = "customer_key") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(CUSTOMER_BUCKETS))
+    The ids of events delivered again are kept with the time of the event, so no batch
+    reads the deliveries of earlier ones.
+    """
+    path = p.view_path("redelivered")
+    once = new_events.select("event_id", F.lit(1).alias("new"))
+    times = raw.groupBy("event_id").agg(F.count(F.lit(1)).alias("times")).join(once, "event_id", "left")
+    again = p.stored_among(times.where((F.col("times") > 1) | F.col("new").isNull()))
+    overwrite_partitions(again.select("event_id", "event_time", F.lit(batch_id).alias(BATCH)), path, BATCH)
+    redelivered = read_table_or_empty(p.spark, path, REDELIVERED_SCHEMA)
+    here = redelivered.where(F.col(BATCH) == batch_id)
+    days = touched_days(new_events.select("event_time").unionByName(here.select("event_time")))
+    if not days:
+        return
+    flags = redelivered.where(F.to_date("event_time").isin(days)).select("event_id").distinct().withColumn("again", F.lit(True))
+    out = late_events_of(p.events(days).join(flags, "event_id", "left")).withColumn(DAY, F.to_date("window_start"))
+    overwrite_partitions(out, p.view_path("late_events"), DAY)
 
 
 def sessions_of(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
@@ -283,31 +295,67 @@ SESSIONS_SCHEMA = StructType(
         StructField("session_end", schemas.SALES_FEED["event_time"].dataType, True),
         StructField("events", LongType(), True),
         StructField("orders", LongType(), True),
-        StructField("bucket", LongType(), True),
     ]
 )
 
 
-def refresh_sessions(p: FeedPipeline, new_events: DataFrame, _raw: DataFrame, _batch_id: int) -> None:
-    """Recompute the sessions of the customers this batch touched.
+def customer_sessions(p: FeedPipeline) -> DataFrame:
+    """The sessions view; a row without a customer only marks a day whose sessions have all moved."""
+    return _stored_sessions(p).drop(DAY)
+
+
+def _stored_sessions(p: FeedPipeline) -> DataFrame:
+    stored = read_table_or_empty(p.spark, p.view_path("sessions"), with_day(SESSIONS_SCHEMA))
+    return stored.where(F.col("customer_key").isNotNull())
+
 
-    Sessions of other customers in the same bucket partitions are carried
-    over from the stored view; the new partition contents are checkpointed
-    before the overwrite, since they are read from the partitions replaced.
+def refresh_sessions(p: FeedPipeline, new_events: DataFrame, _raw: DataFrame, batch_id: int) -> None:
+    """Recompute the sessions around this batch's events, from the events of those days alone.
+
+    For each customer, the time from the first to the last new event is widened to the ends of the
+    stored sessions that it reaches. All other sessions are at least a gap away, so they stay. The
+    view is stored by the day on which a session starts.
+
+    The new content of the touched days is staged before it replaces them. If the batch is
+    replayed after a failure in between, the staged rows are used, since the view may hold a mix.
     """
-    customers = new_events.select("customer_key").distinct()
-    fresh = sessions_of(p.events().join(customers, "customer_key", "left_semi")).withColumn(
-        "bucket", customer_bucket()
-    )
-    path = p.view_path("sessions")
-    touched_buckets = customers.select(customer_bucket().alias("bucket")).distinct()
-    kept = (
-        read_table_or_empty(p.spark, path, SESSIONS_SCHEMA)
-        .join(touched_buckets, "bucket", "left_semi")
-        .join(customers, "customer_key", "left_anti")
-    )
-    content = materialize(kept.unionByName(fresh.select(*SESSIONS_SCHEMA.fieldNames())))
-    overwrite_partitions(content, path, "bucket")
+    staged, mark = f"{p.root}/staged/sessions", f"{p.root}/staged/sessions_batch"
+    done = read_table_or_empty(p.spark, mark, "staged_batch long, slot int")
+    if done.where(F.col("staged_batch") == batch_id).isEmpty():
+        content = _sessions_around(p, new_events)
+        if content is None:
+            return
+        overwrite_partitions(content.withColumn("slot", F.lit(0)), staged, "slot")
+        overwrite_partitions(p.spark.range(1).select(F.lit(batch_id).cast("long").alias("staged_batch"), F.lit(0).alias("slot")), mark, "slot")
+    content = p.spark.read.schema(with_day(SESSIONS_SCHEMA)).parquet(f"{staged}/slot=0")
+    overwrite_partitions(content, p.view_path("sessions"), DAY)
+
+
+def _sessions_around(p: FeedPipeline, new_events: DataFrame) -> DataFrame | None:
+    """The whole new content of the days on which sessions near ``new_events`` start (None without events)."""
+    gap = F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")
+    first, last = new_events.agg(F.min("event_time"), F.max("event_time")).first()
+    if first is None:
+        return None
+    stored = _stored_sessions(p)
+    # These two limits reach the Parquet scan, which skips the days before by their latest session end.
+    near = stored.where((F.col("session_end") > F.lit(first).cast("timestamp_ntz")) & (F.col("session_start") < F.lit(last).cast("timestamp_ntz") + gap))
+    spans = new_events.groupBy("customer_key").agg(F.min("event_time").alias("since"), F.max("event_time").alias("until"))
+    reached = near.join(spans, "customer_key").where((F.col("session_start") < F.col("until") + gap) & (F.col("session_end") > F.col("since")))
+    ends = reached.select("customer_key", F.col("session_start").alias("since"), (F.col("session_end") - gap).alias("until"))
+    spans = materialize(spans.unionByName(ends).groupBy("customer_key").agg(F.min("since").alias("since"), F.max("until").alias("until")))
+    days = touched_days(spans.select(F.explode(F.sequence(F.to_date("since"), F.to_date("until"))).alias("event_time")))
+
+    fresh = sessions_of(p.events(days).alias("e").join(spans.alias("span"), _within_span("e.customer_key", "event_time"), "left_semi"))
+    same_days = stored.where(F.col(DAY).isin(days)).drop(DAY)
+    kept = same_days.alias("s").join(spans.alias("span"), _within_span("s.customer_key", "session_start"), "left_anti")
+    content = fresh.unionByName(kept).withColumn(DAY, F.to_date("session_start"))
+    marks = p.spark.createDataFrame([(day,) for day in days], f"{DAY} date")
+    return content.unionByName(marks, allowMissingColumns=True)
+
+
+def _within_span(customer: str, time: str) -> F.Column:
+    return (F.col(customer) == F.col("span.customer_key")) & F.col(time).between(F.col("span.since"), F.col("span.until"))
 
 
 def daily_product_bookings_of(events: DataFrame) -> DataFrame:
@@ -322,9 +370,9 @@ def daily_product_bookings_of(events: DataFrame) -> DataFrame:
 
 def refresh_daily_product_bookings(p: FeedPipeline, new_events: DataFrame, _raw: DataFrame, _batch_id: int) -> None:
     days = touched_days(new_events.where(F.col("op") == "insert"))
-    if days is None:
+    if not days:
         return
-    out = daily_product_bookings_of(within_days(p.events(), days)).withColumn("part_date", F.col("booking_date"))
+    out = daily_product_bookings_of(p.events(days)).withColumn("part_date", F.col("booking_date"))
     overwrite_partitions(out, p.view_path("daily_product_bookings"), "part_date")
 
 

@@ -120,10 +120,7 @@ def test_restart_midway_gives_the_uninterrupted_table(spark, scratch_dir):
     quarantine = spark.read.parquet(pipeline.view_path("quarantine")).drop(fs.BATCH)
     ok, detail = same_rows(quarantine, con, sql.STREAM_FEED_QUARANTINE_SQL)
     assert ok, detail
-    sessions = spark.read.parquet(pipeline.view_path("sessions")).select(
-        "customer_key", "session_start", "session_end", "events", "orders"
-    )
-    assert sorted(rows_of_spark(sessions)) == brute_force_sessions(root)
+    assert sorted(rows_of_spark(fs.customer_sessions(pipeline))) == brute_force_sessions(root)
     before = sorted(rows_of_spark(pipeline.events()), key=repr)
     last = spark.read.parquet(parts[-1])
     pipeline.process_batch(last.select(*[f.name for f in read_table(spark, root, "sales_feed").schema]), 5)
@@ -158,8 +155,8 @@ def test_session_gaps_and_time_zones(spark):
     gaps = [dt.timedelta(minutes=29, seconds=59), dt.timedelta(minutes=30), dt.timedelta(minutes=30, seconds=1)]
     times = [start, start + gaps[0], start + gaps[0] + gaps[1], start + sum(gaps, dt.timedelta())]
     events = spark.createDataFrame(
-        [(n, 7, f"o{n}", t, t + dt.timedelta(hours=2, seconds=n), 1) for n, t in enumerate(times)],
-        "event_id long, customer_key long, order_number string, event_time timestamp_ntz, ingest_time timestamp_ntz, deliveries long",
+        [(n, 7, f"o{n}", t, t + dt.timedelta(hours=2, seconds=n), False) for n, t in enumerate(times)],
+        "event_id long, customer_key long, order_number string, event_time timestamp_ntz, ingest_time timestamp_ntz, again boolean",
     )
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
@@ -173,3 +170,50 @@ def test_session_gaps_and_time_zones(spark):
             assert [(r.window_start.hour, r.late_events, r.max_delay_seconds) for r in late] == [(1, 2, 7201), (2, 2, 7203)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def made_events(spark, times, first_id=0):
+    """Made-up order lines of customer 7, one at each time, received a second later."""
+    blank = dict.fromkeys(f.name for f in schemas.SALES_FEED) | {"op": "insert", "customer_key": 7, "product_key": 1, "line_number": 1}
+    rows = [
+        blank | {"event_id": first_id + n, "order_number": f"o{first_id + n}", "event_time": t, "ingest_time": t + dt.timedelta(seconds=1)}
+        for n, t in enumerate(times)
+    ]
+    return spark.createDataFrame([tuple(r[f.name] for f in schemas.SALES_FEED) for r in rows], schemas.SALES_FEED)
+
+
+def test_late_event_joins_sessions_of_two_days(spark, scratch_dir):
+    """A late event closes the gap across midnight; a replay of its batch over a half-written view mends it."""
+    evening, night = dt.datetime(2024, 3, 31, 23, 40), dt.datetime(2024, 4, 1, 0, 20)
+    gap, far = dt.timedelta(minutes=30), dt.datetime(2024, 3, 2, 12)
+    pipeline = fs.FeedPipeline(spark, scratch_dir, {"sessions": fs.refresh_sessions})
+
+    def sessions():
+        return sorted(tuple(r)[1:] for r in fs.customer_sessions(pipeline).collect())
+
+    pipeline.process_batch(made_events(spark, [far, evening, night]), 0)
+    apart = [(far, far + gap, 1, 1), (evening, evening + gap, 1, 1), (night, night + gap, 1, 1)]
+    assert sessions() == apart
+    late = made_events(spark, [evening + dt.timedelta(minutes=20)], first_id=10)
+    pipeline.process_batch(late, 1)
+    joined = [(far, far + gap, 1, 1), (evening, night + gap, 3, 3)]
+    assert sessions() == joined
+    lost = spark.createDataFrame([(None, None, None, None, None, evening.date())], fs.with_day(fs.SESSIONS_SCHEMA))
+    fs.overwrite_partitions(lost, pipeline.view_path("sessions"), fs.DAY)
+    pipeline.process_batch(late, 1)
+    assert sessions() == joined
+
+
+def test_replaced_feed_file_is_read_again(spark, scratch_dir):
+    path, start = table_path(scratch_dir, "sales_feed"), dt.datetime(2024, 3, 5, 10)
+    made_events(spark, [start, start]).coalesce(1).write.parquet(path)
+    assert streams.stream_order_line_dedup(spark, scratch_dir).count() == 2
+    made_events(spark, [start], first_id=5).coalesce(1).write.mode("append").parquet(path)
+    assert streams.stream_order_line_dedup(spark, scratch_dir).count() == 3
+    (file,) = [f for f in os.listdir(path) if f.endswith(".parquet") and spark.read.parquet(f"{path}/{f}").count() == 1]
+    other = os.path.join(scratch_dir, "other")
+    made_events(spark, [start] * 4, first_id=20).coalesce(1).write.parquet(other)
+    (new,) = [f for f in os.listdir(other) if f.endswith(".parquet")]
+    os.replace(os.path.join(other, new), os.path.join(path, file))
+    os.remove(os.path.join(path, f".{file}.crc"))
+    assert streams.stream_order_line_dedup(spark, scratch_dir).count() == 6
