@@ -45,3 +45,7 @@ def test_date_filter_reaches_the_scan(spark):
     plan = plan_of(jobs.monthly_sales_trend(spark, data_dir("sf0.001")))
     fact_scan = [line for line in plan.splitlines() if "fact_sales" in line][0]
     assert "PushedFilters: [IsNotNull(order_date)]" in fact_scan
+
+
+def test_filled_trend_reads_the_order_lines_once(spark):
+    assert plan_of(jobs.monthly_sales_trend_filled(spark, data_dir("sf0.001"))).count("FileScan") == 1

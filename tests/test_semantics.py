@@ -135,6 +135,14 @@ def test_empty_input_gives_null_sums_and_zero_counts(spark):
     assert rows(trends.monthly_sales_trend_filled(empty)) == []
 
 
+def test_filled_trend_has_zeros_between_months_with_orders(star):
+    _, _, sales = star
+    got = rows(trends.monthly_sales_trend_filled(sales))
+    assert [str(r[0])[:7] for r in got] == [f"{y}-{m:02d}" for y in (2020, 2021, 2022) for m in range(1, 13)][:32]
+    assert [tuple(r[1:]) for r in got if any(r[1:])] == [(510, 1, 3), (700, 1, 1), (30, 1, 3), (40, 1, 1)]
+    assert [n for n, r in enumerate(got) if any(r[1:])] == [0, 14, 30, 31]
+
+
 def test_customer_report_row_for_a_repeated_key_and_orphans(star):
     customers, _, sales = star
     got = {r.customer_key: r for r in reports.customer_report(sales, customers).collect()}
