@@ -1,18 +1,22 @@
 """Document quality from an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each character from the three before it. Counts come from
-one half of the trusted documents and are joined order by order in hash-partitioned tables; a
-document's perplexity is the sum, over shards of the model, of what its n-grams
-score there. The other half tells what sound text scores that the model has not seen: documents beyond its quantiles
-in their language are rejected. Above them lies text unlike the language, below them text that repeats itself.
-
-Texts are read twice, to count and to score. Each batch of documents sends its n-grams
-packed by shard, so neither texts nor one row per n-gram are shuffled.
+The model predicts each word, and the end of the text, from the ``ORDER - 1`` words before it. Counts come from
+one half of the trusted documents and are joined order by order; they grow with the trusted text. The other half
+tells what sound text scores that the model has not seen: documents above its quantile
+in their language are unlike the language and rejected. Text that repeats a few common words can score as well as
+any, so documents are also rejected whose share of distinct n-grams lies below a quantile of trusted text.
+
+The log probability of a text is a sum of weights of its n-grams of every order, in which n-grams that trusted text
+lacks weigh nothing (see ``_weights``). So each shard of the model scores its own n-grams, and a document's
+perplexity follows from the shards' sums. Each batch of documents sends its n-grams packed by shard: neither
+texts nor one row per n-gram are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,37 +26,56 @@ from pyspark.sql import functions as F
 
 from starsight.llm._memory import releasing
 from starsight.llm._scratch import Scratch
-
-ORDER = 4
-CHAR_BITS = 13  # characters from U+2000 on share the codes from 4096 on
-SHARDS = 16
+from starsight.llm.shingles import word_hashes
+
+ORDER = 2
+BEGIN, END = 0x5851F42D4C957F2D, 0x14057B7EF767814F  # stand for the words before and after a text
+TURN = 21  # bits by which an n-gram's hash is rotated before its next word is added
+SHARD_GRAMS = 4_000_000  # n-grams of the model that one task holds, about
+SHARD_BITS = range(4, 13)  # the model has 2^4 shards at least and 2^12 at most
+KEY_BITS = 40  # of an n-gram's hash within its shard: one unseen n-gram in 250,000 is mistaken for one of the shard's
 BATCH_DOCUMENTS = 4096
-BATCH_CHARS = 4_000_000
-GROUP_DOCUMENTS = 8_000_000  # that meet one copy of the model
-QUANTILE = 0.999  # of held-out trusted documents in a language; the lower limit takes as many from the other end
-PRIOR_CHARS = 100  # characters of average trusted text that a short document is scored with
-GRAM_SCHEMA = "batch string, shard int, grams binary, position int, doc_id long, lang string, mark long, chars long"
+BATCH_CHARS = 12_000_000
+COUNTED_WORDS = 2_000_000  # of trusted text, summed up before they are shuffled
+SHARD_DOCUMENTS = 30_000  # whose n-grams, all in one shard, may meet one copy of it
+QUANTILE = 0.999  # of trusted documents in a language that lie within each limit
+PRIOR_WORDS = 20  # words of average trusted text that a short document is scored with
+STRETCH = 200  # n-grams within which repetition is judged, so that long texts may use common phrases again
+GRAM_SCHEMA = "batch string, shard int, grams binary, position int, doc_id long, lang string, mark long, words long, distinct long"
+UNSPACED = re.compile("([\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff])")  # kana and Chinese characters
+
+
+def _words(text: str) -> np.ndarray:
+    """Hashes of a text's words between its begin and end marks; a kana or Chinese character is a word of its own."""
+    spaced = text if text.isascii() else UNSPACED.sub(r" \1 ", text)
+    words = word_hashes(spaced.encode("utf-8", "surrogatepass"))
+    return np.concatenate([np.full(ORDER - 1, BEGIN, np.uint64), words, np.array([END], np.uint64)])
+
 
+def _joined(words: Iterable[np.ndarray]) -> np.ndarray:
+    """The hash of n-grams, given their first words, their second words, and so on."""
+    return functools.reduce(lambda gram, word: ((gram << np.uint64(TURN)) | (gram >> np.uint64(64 - TURN))) ^ word, words)
 
-def _codes(text: str) -> np.ndarray:
-    """Character codes of a text; all digits count as 0."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
-    points = np.where(points < 8192, points, 4096 + points % 4096)
-    return np.where((points > 48) & (points < 58), np.uint64(48), points)
 
+def _gram(words: list[Column]) -> Column:
+    """``_joined`` as a column."""
+    return functools.reduce(lambda gram, word: F.shiftleft(gram, TURN).bitwiseOR(F.shiftrightunsigned(gram, 64 - TURN)).bitwiseXOR(word), words)
 
-def _grams(text: str) -> np.ndarray:
-    """One n-gram for each character; the text begins after line feeds."""
-    codes = np.concatenate([np.full(ORDER - 1, 10, dtype=np.uint64), _codes(text)])
-    size = len(codes) - ORDER + 1
-    grams = np.zeros(size, dtype=np.uint64)
-    for n in range(ORDER):
-        grams = (grams << np.uint64(CHAR_BITS)) | codes[n : n + size]
-    return grams
+
+def _grams(words: np.ndarray) -> np.ndarray:
+    """N-grams of all orders that end at each word; those that end at the begin mark serve as contexts."""
+    found = []
+    for order in range(1, ORDER + 1):
+        first = max(ORDER - 1 - order, 0)
+        size = len(words) - first - order + 1
+        found.append(_joined(words[first + n : first + n + size] for n in range(order)))
+    return np.concatenate(found)
 
 
-def _shard(grams: np.ndarray) -> np.ndarray:
-    return grams % np.uint64(65521) % np.uint64(SHARDS)
+def _distinct(grams: np.ndarray) -> int:
+    """How many different n-grams the stretches of a text have, added up."""
+    stretch = np.arange(len(grams), dtype=np.uint64) // np.uint64(STRETCH)
+    return len(np.unique(grams ^ (stretch * np.uint64(END))))
 
 
 def _packed(distinct: np.ndarray, per_gram: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> bytes:
@@ -84,7 +107,7 @@ def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return np.cumsum(distinct, dtype=np.uint64)[order], per_gram, owners, counts
 
 
-def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pack(batches: Iterator[pd.DataFrame], shard_bits: int) -> Iterator[pd.DataFrame]:
     """A row for each document, and for each batch and shard the n-grams that its documents have."""
     from pyspark import TaskContext
 
@@ -97,30 +120,36 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             to = min(max(int(np.searchsorted(ends, before + BATCH_CHARS, side="right")), at + 1), at + BATCH_DOCUMENTS, len(batch))
             rows = batch.iloc[at:to]
             at, made, name = to, made + 1, f"{part}-{made}"
+            # With the document's position in the low 12 bits, one sort brings equal n-grams together.
+            keyed, sizes, distinct_grams = [], [], []
+            for n, text in enumerate(rows.text):
+                words = _words(text)
+                grams = _grams(words)
+                sizes.append(len(words) - ORDER)
+                distinct_grams.append(_distinct(grams[-sizes[-1] - 1 :]))
+                if sizes[-1]:
+                    keyed.append((grams >> np.uint64(64 - KEY_BITS - shard_bits) << np.uint64(12)) | np.uint64(n))
             yield pd.DataFrame(
                 {"batch": name, "shard": None, "grams": None, "position": range(len(rows)), "doc_id": rows.doc_id.astype("Int64").array,
-                 "lang": list(rows.lang), "mark": list(rows.mark), "chars": list(rows.text.str.len())}
+                 "lang": list(rows.lang), "mark": list(rows.mark), "words": sizes, "distinct": distinct_grams}
             )
-            # With the document's position in the low 12 bits, one sort brings equal n-grams together.
-            keyed = np.empty(int(rows.text.str.len().sum()), dtype=np.uint64)
-            if not len(keyed):
+            if not keyed:
                 continue
-            end = 0
-            for n, text in enumerate(rows.text):
-                keyed[end : end + len(text)] = (_grams(text) << np.uint64(12)) | np.uint64(n)
-                end += len(text)
-            keyed.sort()
-            first = np.flatnonzero(np.concatenate([[True], keyed[1:] != keyed[:-1]]))
-            pairs, counts = keyed[first], np.diff(first, append=len(keyed))
-            del keyed, first
+            keys = np.concatenate(keyed)
+            del keyed
+            keys.sort()
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            pairs, counts = keys[first], np.diff(first, append=len(keys))
+            del keys, first
             grams, owners = pairs >> np.uint64(12), pairs & np.uint64(4095)
-            shards = _shard(grams)
+            edges = np.searchsorted(grams, np.arange((1 << shard_bits) + 1, dtype=np.uint64) << np.uint64(KEY_BITS))
+            used = np.flatnonzero(np.diff(edges))
             packed = []
-            for shard in range(SHARDS):
-                here = shards == shard
-                distinct, per_gram = np.unique(grams[here], return_counts=True)
+            for shard in used:
+                here = slice(edges[shard], edges[shard + 1])
+                distinct, per_gram = np.unique(grams[here] & np.uint64((1 << KEY_BITS) - 1), return_counts=True)
                 packed.append(_packed(distinct, per_gram, owners[here], counts[here]))
-            yield pd.DataFrame({"batch": name, "shard": range(SHARDS), "grams": packed})
+            yield pd.DataFrame({"batch": name, "shard": used, "grams": packed})
 
 
 def _columns(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,104 +158,111 @@ def _columns(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.reindex(columns=names).astype({"batch": object, "lang": object})
 
 
-def _trusted_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often trusted documents have each n-gram; those that only others have count 0."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-    waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often texts have each n-gram of the highest order, as its words' hashes, summed up for some texts at a time."""
+    waiting: list[np.ndarray] = []
 
-    def summed() -> tuple[np.ndarray, np.ndarray]:
-        for trusted, some in waiting.items():
-            if some:
-                distinct, counts = np.unique(np.concatenate(some), return_counts=True)
-                held.append((distinct, counts * trusted))
-                some.clear()
-        grams, where = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
-        return grams, np.bincount(where, weights=np.concatenate([c for _, c in held]), minlength=len(grams))
+    def summed() -> pd.DataFrame:
+        words = [np.concatenate([text[n : len(text) - ORDER + 1 + n] for text in waiting]) for n in range(ORDER)]
+        _, first, counts = np.unique(_joined(words), return_index=True, return_counts=True)
+        return pd.DataFrame({f"w{n}": column[first].view(np.int64) for n, column in enumerate(words, 1)} | {"count": counts})
 
     size = 0
     for batch in batches:
-        for text, trusted in zip(batch.text, batch.trusted.notna(), strict=True):
-            waiting[bool(trusted)].append(_grams(text))
-            size += len(text)
-            if size > BATCH_CHARS // 2:
-                held, size = [summed()], 0
-                if len(held[0][0]) > 750_000:  # bounded: the rest is summed up after the shuffle
-                    yield pd.DataFrame({"gram": held[0][0].astype(np.int64), "count": held[0][1].astype(np.int64)})
-                    held = []
-    if size or held:
-        grams, counts = summed()
-        yield pd.DataFrame({"gram": grams.astype(np.int64), "count": counts.astype(np.int64)})
-
-
-def _probabilities(counts: DataFrame, work: Scratch) -> DataFrame:
-    """(gram, logp) for every n-gram of ``counts`` (gram, count), seen in trusted text or not.
-
-    At each order, p = (count - discount) / total + weight * p of the shorter n-gram. Below the
-    highest order an n-gram counts the different characters seen before it. The discounts for counts of
-    1, 2 and 3 or more follow from how many n-grams have counts of 1 to 4.
+        for text in batch.text:
+            words = _words(text)
+            if len(words) > ORDER:
+                waiting.append(words)
+                size += len(words)
+            if size > COUNTED_WORDS:
+                yield summed()
+                waiting, size = [], 0
+    if waiting:
+        yield summed()
+
+
+def _weights(counts: DataFrame, work: Scratch) -> tuple[DataFrame, float, int]:
+    """(gram, weight) of trusted n-grams, the log probability of a word never seen, and the number of n-grams.
+
+    ``counts`` has the words' hashes w1, w2, ... and the count of each n-gram of the highest order. At each order,
+    p = (count - discount) / total + back * p of the shorter n-gram, where ``back`` is the share that the discounts
+    keep back after the same first words. Below the highest order an n-gram counts the different words seen before it. The
+    discounts for counts of 1, 2 and 3 or more follow from how many n-grams have counts of 1 to 4.
+
+    An n-gram never seen has p = back * p of the shorter one, or just the latter after first words never seen. So log p of any word is
+    that of an unseen word, plus log(back) of every context before it, plus, for each of its n-grams that was seen,
+    log p - log(back) - log p of the shorter one. These terms are the weights; a gram can have one as n-gram and one as context.
     """
-
-    def cut(order: int) -> Column:
-        return F.col("gram").bitwiseAND((1 << CHAR_BITS * order) - 1)
-
-    seen = {ORDER: counts.where("count > 0")}
-    for order in range(ORDER - 1, 0, -1):
-        longer = seen[order + 1].select(cut(order).alias("gram"))
-        seen[order] = work.keep(longer.groupBy("gram").agg(F.count(F.lit(1)).alias("count")), f"seen-{order}")
-    shorter: DataFrame | None = None
-    for order in range(1, ORDER + 1):
-        of_count = seen[order].agg(*[F.count(F.when(F.col("count") == n, 1)) for n in range(1, 5)], F.count(F.lit(1))).first()
+    order = len(counts.columns) - 1
+    seen = {order: counts}
+    for n in range(order - 1, 0, -1):
+        later = [F.col(f"w{i + 1}").alias(f"w{i}") for i in range(1, n + 1)]
+        seen[n] = work.keep(seen[n + 1].groupBy(*later).agg(F.count(F.lit(1)).alias("count")), f"seen-{n}")
+    parts, grams, unseen, shorter = [], 0, 0.0, None
+    for n in range(1, order + 1):
+        of_count = seen[n].agg(*[F.count(F.when(F.col("count") == c, 1)) for c in range(1, 5)], F.count(F.lit(1))).first()
         one, two, three, four, kinds = of_count
         rate = one / (one + 2 * two) if one and two else 0.5
         discounts = [
-            min(max(n - (n + 1) * rate * above / here, 0.1), n - 0.1) if here and above else 0.5
-            for n, here, above in ((1, one, two), (2, two, three), (3, three, four))
+            min(max(c - (c + 1) * rate * above / here, 0.1), c - 0.1) if here and above else 0.5
+            for c, here, above in ((1, one, two), (2, two, three), (3, three, four))
         ]
         discount = F.element_at(F.array(*map(F.lit, discounts)), F.least("count", F.lit(3)).cast("int"))
-        begun = F.shiftright("gram", CHAR_BITS)
-        begins = seen[order].groupBy(begun.alias("begun")).agg(F.sum("count").alias("total"), F.sum(discount).alias("kept_back"))
-        asked = counts.select(cut(order).alias("gram")).distinct() if order < ORDER else counts.select("gram")
-        joined = asked.join(seen[order], "gram", "left").withColumn("begun", begun).join(begins, "begun", "left")
-        if shorter is None:
-            joined = joined.withColumn("shorter_p", F.lit(1.0 / (kinds + 1)))  # one more for all unseen characters
+        words = [F.col(f"w{i}") for i in range(1, n + 1)]
+        names, sums = [f"w{i}" for i in range(1, n)], [F.sum("count").alias("total"), (F.sum(discount) / F.sum("count")).alias("back")]
+        own = (F.col("count") - discount) / F.col("total")
+        grams += kinds
+        if n == 1:
+            total, back = seen[1].agg(*sums).first()
+            least = (back or 1.0) / (kinds + 1)  # one more for all unseen words
+            unseen = float(np.log(least))
+            rated = seen[1].withColumn("total", F.lit(total)).select(*words, (own + F.lit(least)).alias("p"), F.lit(least).alias("without"))
         else:
-            last = shorter.select(F.col("gram").alias("rest"), F.col("p").alias("shorter_p"))
-            joined = joined.withColumn("rest", cut(order - 1)).join(last, "rest")
-        own = F.coalesce((F.col("count") - discount) / F.col("total"), F.lit(0.0))
-        weight = F.coalesce(F.col("kept_back") / F.col("total"), F.lit(1.0))
-        shorter = work.keep(joined.select("gram", (own + weight * F.col("shorter_p")).alias("p")), f"order-{order}")
-    return shorter.select("gram", F.log("p").alias("logp"))
+            begun = work.keep(seen[n].groupBy(*names).agg(*sums), f"begun-{n}")
+            parts.append(begun.select(_gram(words[:-1]).alias("gram"), F.log("back").alias("weight")))
+            last = shorter.select(*[F.col(f"w{i}").alias(f"w{i + 1}") for i in range(1, n)], F.col("p").alias("shorter_p"))
+            rated = seen[n].join(begun, names).join(last, [f"w{i}" for i in range(2, n + 1)])
+            without = F.col("back") * F.col("shorter_p")
+            rated = rated.select(*words, (own + without).alias("p"), without.alias("without"))
+        shorter = work.keep(rated, f"order-{n}") if n < order else rated
+        parts.append(shorter.select(_gram(words).alias("gram"), F.log(F.col("p") / F.col("without")).alias("weight")))
+    return functools.reduce(DataFrame.unionAll, parts), unseen, grams
 
 
 def _score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sums of log probabilities by document, from rows that bring a model shard and then the batches that ask it.
+    """Sums of weights by document, from rows that bring a model shard and then the batches that ask it.
 
     Rows that describe a document, without a shard, are passed on.
     """
-    at, grams, logps, table = None, [], [], None
+    at, keys, weights, table = None, [], [], None
     for batch in batches:
         listed = batch[batch.shard.isna()]
         if len(listed):
             yield _scored(listed)
         for key, rows in batch.groupby(["shard", "crowd"], sort=False):
             if key != at:
-                at, grams, logps, table = key, [], [], None
+                at, keys, weights, table = key, [], [], None
             model = rows[rows.grams.isna()]
-            grams.append(model.gram.to_numpy(dtype=np.int64))
-            logps.append(model.logp.to_numpy(dtype=np.float64))
+            keys.append(model.key.to_numpy(dtype=np.uint64))
+            weights.append(model.weight.to_numpy(dtype=np.float64))
             for row in rows[rows.grams.notna()].itertuples(index=False):
                 if table is None:
-                    table = np.concatenate(grams), np.concatenate(logps)
+                    known, first = np.unique(np.concatenate(keys), return_index=True)
+                    table = known, np.add.reduceat(np.concatenate(weights), first) if len(known) else np.zeros(0)
+                    keys, weights = [], []
                 distinct, per_gram, owners, counts = _unpacked(row.grams)
-                logp = table[1][np.searchsorted(table[0], distinct.astype(np.int64))]
-                total = np.bincount(owners, weights=np.repeat(logp, per_gram) * counts)
+                weight = np.zeros(len(distinct))
+                if len(table[0]):
+                    place = np.minimum(np.searchsorted(table[0], distinct), len(table[0]) - 1)
+                    weight = np.where(table[0][place] == distinct, table[1][place], 0.0)
+                total = np.bincount(owners, weights=np.repeat(weight, per_gram) * counts)
                 used = np.unique(owners)
                 yield _scored(pd.DataFrame({"batch": row.batch, "position": used, "logp": total[used]}))
 
 
 def _scored(rows: pd.DataFrame) -> pd.DataFrame:
-    whole = {c: "Int64" for c in ("position", "doc_id", "mark", "chars")}
-    return rows.reindex(columns=["batch", "position", "doc_id", "lang", "mark", "chars", "logp"]).astype({"batch": object, "lang": object, "logp": float} | whole)
+    whole = {c: "Int64" for c in ("position", "doc_id", "mark", "words", "distinct")}
+    return rows.reindex(columns=["batch", "position", "doc_id", "lang", "mark", "words", "distinct", "logp"]).astype({"batch": object, "lang": object, "logp": float} | whole)
 
 
 def _halves(good: DataFrame) -> DataFrame:
@@ -238,12 +274,14 @@ def _halves(good: DataFrame) -> DataFrame:
 
 
 def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """One row per document: doc_id, lang, mark, chars, perplexity, floor, limit, accepted.
+    """One row per document: doc_id, lang, mark, words, perplexity, limit, distinct, floor, accepted.
 
     ``documents`` has doc_id, text and lang; ``trusted`` has the doc_id of documents whose text is
     known to be good. ``mark`` is xxhash64 of the text and tells rows that share a doc_id apart. A document is
-    rejected above its language's limit, the ``quantile`` of the trusted documents held out from the model, and below its floor,
-    which lies as far from the other end. Of very few trusted documents all serve for both. A language without trusted documents, or no language, takes the limits of all. A document without text has no
+    rejected if its perplexity is above its language's ``limit``, the ``quantile`` of the trusted documents held out from
+    the model, or if ``distinct``, the share of different n-grams of the highest order in each ``STRETCH``, is below the
+    ``floor``, the ``1 - quantile`` of all trusted documents. Of very few trusted documents all serve for both halves.
+    A language without trusted documents, or no language, takes the limits of all. A document without words has no
     perplexity and is rejected. Without any trusted text all others are accepted. Repeated rows stay repeated.
     """
     work = Scratch(documents.sparkSession)
@@ -251,50 +289,56 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     given = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), "lang", F.xxhash64("text").alias("mark"))
     known = trusted.select(F.col("doc_id").cast("long").alias("doc_id"))
     good = work.keep(_halves(given.select("doc_id").join(known, "doc_id", "left_semi").distinct()), "good")  # Spark then knows its size before it would shuffle texts
-    counts = given.join(good.where("learnt").select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left").select("text", "trusted").mapInPandas(releasing(_trusted_counts), "gram long, count long")
-    counts = work.keep(counts.groupBy("gram").agg(F.sum("count").alias("count")), "counts")
-    model = _probabilities(counts, work)
-
-    # Each crowd of batches meets its own copy of the model, one shard to a task.
-    crowds = documents.count() // GROUP_DOCUMENTS + 1
-    packed = given.mapInPandas(releasing(lambda rows: _columns(_pack(rows))), GRAM_SCHEMA)
+    learnt = given.join(good.where("learnt").select("doc_id"), "doc_id", "left_semi").select("text")
+    names = [f"w{n}" for n in range(1, ORDER + 1)]
+    counts = learnt.mapInPandas(releasing(_count), ", ".join(f"{n} long" for n in names) + ", count long")
+    counts = work.keep(counts.groupBy(*names).agg(F.sum("count").alias("count")), "counts")
+    model, unseen, grams = _weights(counts, work)
+
+    # A larger model has more shards. Each crowd of batches meets its own copy of the model, one shard to a task.
+    shard_bits = min(max((grams // SHARD_GRAMS).bit_length(), SHARD_BITS[0]), SHARD_BITS[-1])
+    shards = 1 << shard_bits
+    crowds = documents.count() // (SHARD_DOCUMENTS * shards) + 1
+    packed = given.mapInPandas(releasing(lambda rows: _columns(_pack(rows, shard_bits))), GRAM_SCHEMA)
     asking = packed.withColumn("crowd", F.pmod(F.xxhash64("batch"), F.lit(crowds)).cast("int"))
     table = model.select(
-        (F.col("gram") % 65521 % SHARDS).cast("int").alias("shard"),
+        F.shiftrightunsigned("gram", 64 - shard_bits).cast("int").alias("shard"),
         F.explode(F.sequence(F.lit(0), F.lit(crowds - 1))).alias("crowd"),
-        "gram",
-        "logp",
+        F.shiftrightunsigned("gram", 64 - KEY_BITS - shard_bits).bitwiseAND((1 << KEY_BITS) - 1).alias("key"),
+        F.col("weight").cast("float").alias("weight"),
     )
-    place = F.col("crowd") * SHARDS + F.coalesce("shard", F.pmod(F.xxhash64("batch", "position"), F.lit(SHARDS)).cast("int"))
-    met = table.unionByName(asking, allowMissingColumns=True).repartitionById(SHARDS * crowds, place)
-    met = met.sortWithinPartitions("shard", "crowd", F.col("grams").isNotNull(), "gram")
-    rows = met.mapInPandas(releasing(_score), "batch string, position int, doc_id long, lang string, mark long, chars long, logp double")
+    place = F.col("crowd") * shards + F.coalesce("shard", F.pmod(F.xxhash64("batch", "position"), F.lit(shards)).cast("int"))
+    met = table.unionByName(asking, allowMissingColumns=True).repartitionById(shards * crowds, place.cast("int"))
+    met = met.sortWithinPartitions("shard", "crowd", F.col("grams").isNotNull(), "key")
+    rows = met.mapInPandas(releasing(_score), "batch string, position int, doc_id long, lang string, mark long, words long, distinct long, logp double")
     rows = work.keep(rows, "rows")
-    sums = rows.where("logp is not null").groupBy("batch", "position").agg(F.sum("logp").alias("logp"))
+    sums = rows.where("logp is not null").groupBy("batch", "position").agg(F.sum("logp").alias("above_unseen"))
     scored = rows.where("logp is null").drop("logp").join(sums, ["batch", "position"], "left").join(good, "doc_id", "left")
-    scored = work.keep(scored, "scored")
+    scored = scored.withColumn("logp", F.col("above_unseen") + unseen * (F.col("words") + 1))  # the end counts as a word
+    scored = work.keep(scored.drop("above_unseen"), "scored")
     work.drop("counts", "rows")
 
-    lang, good = F.coalesce("lang", F.lit("")).alias("of"), scored.where("learnt and chars > 0")
-    usual = F.sum("logp") / F.sum("chars")
+    lang, good = F.coalesce("lang", F.lit("")).alias("of"), scored.where("held_out and words > 0")
+    usual = F.sum("logp") / F.sum("words")
     # Tables by language are kept: Spark then knows how small they are, and no language's documents meet in one task.
     means = work.keep(good.groupBy(lang).agg(usual.alias("mean")), "means")
     everywhere = good.agg(usual.alias("any_mean"))
     rated = scored.withColumn("of", lang).join(means, "of", "left").crossJoin(everywhere)
-    prior = F.coalesce("mean", "any_mean", F.lit(0.0)) * PRIOR_CHARS
-    perplexity = F.when(F.col("chars") > 0, F.exp(-(F.col("logp") + prior) / (F.col("chars") + PRIOR_CHARS)))
-    rated = work.keep(rated.select("doc_id", "lang", "of", "mark", "chars", "held_out", perplexity.alias("perplexity")), "rated")
-
-    ends = F.percentile_approx("perplexity", [1 - quantile, quantile], 10_000)
-    floor, limit = ends[0], ends[1]
-    good = rated.where("held_out and perplexity is not null")
+    prior = F.coalesce("mean", "any_mean", F.lit(0.0)) * PRIOR_WORDS
+    perplexity = F.when(F.col("words") > 0, F.exp(-(F.col("logp") + prior) / (F.col("words") + PRIOR_WORDS)))
+    distinct = F.when(F.col("words") > 0, F.col("distinct") / (F.col("words") + 1)).alias("distinct")
+    rated = work.keep(rated.select("doc_id", "lang", "of", "mark", "words", "learnt", "held_out", perplexity.alias("perplexity"), distinct), "rated")
+
+    floor = F.percentile_approx("distinct", 1 - quantile, 10_000)
+    limit = F.percentile_approx(F.when(F.col("held_out"), F.col("perplexity")), quantile, 10_000)
+    good = rated.where("learnt or held_out")
     limits = work.keep(good.groupBy("of").agg(floor.alias("own_floor"), limit.alias("own_limit")), "limits")
     overall = good.agg(floor.alias("any_floor"), limit.alias("any_limit"))
     rated = rated.join(limits, "of", "left").crossJoin(overall)
     rated = rated.withColumn("floor", F.coalesce("own_floor", "any_floor")).withColumn("limit", F.coalesce("own_limit", "any_limit"))
-    within = F.coalesce(F.col("perplexity").between(F.col("floor"), F.col("limit")), F.lit(True))
+    within = F.coalesce((F.col("perplexity") <= F.col("limit")) & (F.col("distinct") >= F.col("floor")), F.lit(True))
     accepted = F.col("perplexity").isNotNull() & within
-    return rated.select("doc_id", "lang", "mark", "chars", "perplexity", "floor", "limit", accepted.alias("accepted"))
+    return rated.select("doc_id", "lang", "mark", "words", "perplexity", "limit", "distinct", "floor", accepted.alias("accepted"))
 
 
 def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -303,5 +347,5 @@ def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Perplexity of every document, and whether its language's limit accepts it."""
+    """Perplexity of every document, and whether the limits of its language accept it."""
     return score_quality(spark.read.parquet(f"{root}/documents.parquet"), trusted_documents(spark, root))

@@ -3,30 +3,31 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from starsight.llm import kneser_ney
 from starsight.llm._scratch import Scratch
-from starsight.llm.kneser_ney import CHAR_BITS, ORDER, _probabilities, document_quality, score_quality, trusted_documents
+from starsight.llm.kneser_ney import document_quality, score_quality, trusted_documents
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, lang string, mark string"
+TRUSTED = ["the cat sat on the mat", "the hat that the cat had", "a cat", "the cat sat on a hat"]
+ASKED = ["the bat sat", "zzz", "the the the", "the cat sat on the mat", "on the cat"]
 
 
-def grams(text):
-    padded = "\n" * (ORDER - 1) + text
-    return [padded[n : n + ORDER] for n in range(len(text))]
+def model(trusted, order):
+    """log p(text), by interpolated modified Kneser-Ney over its words and its end."""
 
+    def grams(text):
+        words = ["<"] * (order - 1) + text.split() + [">"]
+        return [tuple(words[n : n + order]) for n in range(len(words) - order + 1)]
 
-def number(gram):
-    return sum(ord(c) << CHAR_BITS * n for n, c in enumerate(reversed(gram)))
-
-
-def model(trusted):
-    """p(last character | those before), by interpolated modified Kneser-Ney."""
-    seen = {ORDER: Counter(g for text in trusted for g in grams(text))}
-    for order in range(ORDER - 1, 0, -1):
-        seen[order] = Counter(g[1:] for g in seen[order + 1])
+    seen = {order: Counter(g for text in trusted for g in grams(text))}
+    for n in range(order - 1, 0, -1):
+        seen[n] = Counter(g[1:] for g in seen[n + 1])
 
     def p(gram):
         if not gram:
@@ -41,18 +42,37 @@ def model(trusted):
         own = counts[gram] - cut[min(counts[gram], 3)] if gram in counts else 0
         return (own + sum(cut[min(c, 3)] for c in after) * p(gram[1:])) / sum(after)
 
-    return p
+    return lambda text: sum(math.log(p(gram)) for gram in grams(text))
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_weights_add_up_to_log_probabilities(spark, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "ORDER", order)
+    counts = spark.createDataFrame(pd.concat(kneser_ney._count(iter([pd.DataFrame({"text": TRUSTED})]))))
+    weights, unseen, _ = kneser_ney._weights(counts, Scratch(spark))
+    weight = Counter()
+    for row in weights.collect():
+        weight[row.gram % 2**64] += row.weight
+    expected = model(TRUSTED, order)
+    for text in ASKED:
+        found = unseen * (len(text.split()) + 1) + sum(weight[int(g)] for g in kneser_ney._grams(kneser_ney._words(text)))
+        assert found == pytest.approx(expected(text))
 
 
-def test_probabilities(spark):
-    trusted, asked = ["the cat sat on the mat", "the hat that the cat had", "a cat"], ["the bat sat", "zzz"]
-    counts = Counter(g for text in trusted for g in grams(text))
-    rows = [(number(g), counts[g]) for g in {g for text in trusted + asked for g in grams(text)}]
-    found = {r.gram: r.logp for r in _probabilities(spark.createDataFrame(rows, "gram long, count long"), Scratch(spark)).collect()}
-    p = model(trusted)
-    for gram in {g for text in trusted + asked for g in grams(text)}:
-        assert found[number(gram)] == pytest.approx(math.log(p(gram)))
-    assert sum(p("the" + c) for c in set("".join(trusted))) < 1
+def test_perplexities(spark):
+    """One trusted document serves as learnt and held-out text, so its mean is the prior of all."""
+    trusted, prior = " . ".join(TRUSTED), kneser_ney.PRIOR_WORDS
+    logp = model([trusted], kneser_ney.ORDER)
+    rows = [(n, text, "en", "") for n, text in enumerate([trusted, *ASKED])]
+    mean = logp(trusted) / len(trusted.split())
+    for row in score_quality(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(0,)], "doc_id long")).collect():
+        text = rows[row.doc_id][1]
+        expected = math.exp(-(logp(text) + prior * mean) / (len(text.split()) + prior))
+        assert row.words == len(text.split()) and row.perplexity == pytest.approx(expected, rel=1e-5)
+
+
+def test_characters_without_spaces_are_words():
+    assert len(kneser_ney._words("天気がいい ok")) == len(kneser_ney._words("a b c d e ok"))
 
 
 def test_labelled_documents(spark):
@@ -65,7 +85,7 @@ def test_labelled_documents(spark):
         if row.doc_id % 2 and row.doc_id in label:
             verdict[label[row.doc_id]].append(row.accepted)
     assert sum(verdict[1]) >= 0.98 * len(verdict[1])
-    assert sum(verdict[0]) <= 0.1 * len(verdict[0])
+    assert sum(verdict[0]) <= 0.05 * len(verdict[0])
 
 
 def test_repeated_words_are_rejected(spark):
@@ -77,13 +97,19 @@ def test_repeated_words_are_rejected(spark):
     assert [r.accepted for r in found.where("doc_id < 0").collect()] == [False] * 4
 
 
+def test_long_texts_may_use_phrases_again():
+    phrases = np.arange(1, 151, dtype=np.uint64)
+    assert kneser_ney._distinct(np.tile(phrases, 4)) == 3 * 150
+    assert kneser_ney._distinct(np.tile(phrases[:2], 300)) == 3 * 2
+
+
 def test_odd_documents(spark):
     rows = [(1, "good words here", "en", "x"), (1, "good words here", "en", "x"), (2, None, None, None), (None, "", "en", ""), (None, "more good words", None, ""), (3, "q" * 100_000, "de", "")]
     frame, trusted = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(1,), (77,)], "doc_id long")
     found = score_quality(frame, trusted).collect()
     assert len(found) == 6
-    assert all(r.accepted for r in found if r.doc_id == 1) and not any(r.accepted for r in found if not r.chars or r.doc_id == 3)
-    assert {r.accepted for r in score_quality(frame, trusted.limit(0)).where("chars > 0").collect()} == {True}
+    assert all(r.accepted for r in found if r.doc_id == 1) and not any(r.accepted for r in found if not r.words or r.doc_id == 3)
+    assert {r.accepted for r in score_quality(frame, trusted.limit(0)).where("words > 0").collect()} == {True}
     assert score_quality(spark.createDataFrame([], SCHEMA), trusted).collect() == []
 
 
