@@ -7,11 +7,25 @@ files, never another executor's memory.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsight.plans._paths import shared_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_deleted(spark: SparkSession):
+    """Spark deletes the shuffle files of what runs within, as soon as it has ended."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 class Scratch:
     """One run's tables, under a new folder of the shared folder."""
@@ -22,9 +36,10 @@ class Scratch:
         self._made: set[str] = set()
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` written as table ``name``; the returned DataFrame reads it back."""
+        """``df`` written as table ``name``; the returned DataFrame reads it back, so its shuffle files can go."""
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        with _shuffles_deleted(self.spark):
+            df.write.option("compression", "zstd").parquet(path)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
