@@ -294,6 +294,9 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     counts = learnt.mapInPandas(releasing(_count), ", ".join(f"{n} long" for n in names) + ", count long")
     counts = work.keep(counts.groupBy(*names).agg(F.sum("count").alias("count")), "counts")
     model, unseen, grams = _weights(counts, work)
+    # Written before texts are packed, so that the shuffles of both never lie on disk together.
+    model = work.keep(model.select("gram", F.col("weight").cast("float").alias("weight")), "model")
+    work.drop("counts")
 
     # A larger model has more shards. Each crowd of batches meets its own copy of the model, one shard to a task.
     shard_bits = min(max((grams // SHARD_GRAMS).bit_length(), SHARD_BITS[0]), SHARD_BITS[-1])
@@ -305,7 +308,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
         F.shiftrightunsigned("gram", 64 - shard_bits).cast("int").alias("shard"),
         F.explode(F.sequence(F.lit(0), F.lit(crowds - 1))).alias("crowd"),
         F.shiftrightunsigned("gram", 64 - KEY_BITS - shard_bits).bitwiseAND((1 << KEY_BITS) - 1).alias("key"),
-        F.col("weight").cast("float").alias("weight"),
+        "weight",
     )
     place = F.col("crowd") * shards + F.coalesce("shard", F.pmod(F.xxhash64("batch", "position"), F.lit(shards)).cast("int"))
     met = table.unionByName(asking, allowMissingColumns=True).repartitionById(shards * crowds, place.cast("int"))
@@ -316,7 +319,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     scored = rows.where("logp is null").drop("logp").join(sums, ["batch", "position"], "left").join(good, "doc_id", "left")
     scored = scored.withColumn("logp", F.col("above_unseen") + unseen * (F.col("words") + 1))  # the end counts as a word
     scored = work.keep(scored.drop("above_unseen"), "scored")
-    work.drop("counts", "rows")
+    work.drop("model", "rows")
 
     lang, good = F.coalesce("lang", F.lit("")).alias("of"), scored.where("held_out and words > 0")
     usual = F.sum("logp") / F.sum("words")
