@@ -35,7 +35,7 @@ SHARD_GRAMS = 4_000_000  # n-grams of the model that one task holds, about
 SHARD_BITS = range(4, 13)  # the model has 2^4 shards at least and 2^12 at most
 KEY_BITS = 40  # of an n-gram's hash within its shard: one unseen n-gram in 250,000 is mistaken for one of the shard's
 BATCH_DOCUMENTS = 4096
-BATCH_CHARS = 12_000_000
+BATCH_CHARS = 6_000_000
 COUNTED_WORDS = 2_000_000  # of trusted text, summed up before they are shuffled
 SHARD_DOCUMENTS = 30_000  # whose n-grams, all in one shard, may meet one copy of it
 QUANTILE = 0.999  # of trusted documents in a language that lie within each limit
