@@ -41,7 +41,7 @@ SHARD_DOCUMENTS = 30_000  # whose n-grams, all in one shard, may meet one copy o
 QUANTILE = 0.999  # of trusted documents in a language that lie within each limit
 PRIOR_WORDS = 20  # words of average trusted text that a short document is scored with
 STRETCH = 200  # n-grams within which repetition is judged, so that long texts may use common phrases again
-GRAM_SCHEMA = "batch string, shard int, grams binary, position int, doc_id long, lang string, mark long, words long, distinct long"
+GRAM_SCHEMA = "batch string, shard int, grams binary, position int, doc_id string, lang string, mark string, words long, distinct long"
 UNSPACED = re.compile("([\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff])")  # kana and Chinese characters
 
 
@@ -130,7 +130,7 @@ def _pack(batches: Iterator[pd.DataFrame], shard_bits: int) -> Iterator[pd.DataF
                 if sizes[-1]:
                     keyed.append((grams >> np.uint64(64 - KEY_BITS - shard_bits) << np.uint64(12)) | np.uint64(n))
             yield pd.DataFrame(
-                {"batch": name, "shard": None, "grams": None, "position": range(len(rows)), "doc_id": rows.doc_id.astype("Int64").array,
+                {"batch": name, "shard": None, "grams": None, "position": range(len(rows)), "doc_id": list(rows.doc_id),
                  "lang": list(rows.lang), "mark": list(rows.mark), "words": sizes, "distinct": distinct_grams}
             )
             if not keyed:
@@ -155,7 +155,7 @@ def _pack(batches: Iterator[pd.DataFrame], shard_bits: int) -> Iterator[pd.DataF
 def _columns(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = [c.split()[0] for c in GRAM_SCHEMA.split(", ")]
     for frame in frames:
-        yield frame.reindex(columns=names).astype({"batch": object, "lang": object})
+        yield frame.reindex(columns=names).astype({c: object for c in ("batch", "doc_id", "lang", "mark")})
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -261,8 +261,8 @@ def _score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _scored(rows: pd.DataFrame) -> pd.DataFrame:
-    whole = {c: "Int64" for c in ("position", "doc_id", "mark", "words", "distinct")}
-    return rows.reindex(columns=["batch", "position", "doc_id", "lang", "mark", "words", "distinct", "logp"]).astype({"batch": object, "lang": object, "logp": float} | whole)
+    whole = {c: "Int64" for c in ("position", "words", "distinct")}
+    return rows.reindex(columns=["batch", "position", "doc_id", "lang", "mark", "words", "distinct", "logp"]).astype({c: object for c in ("batch", "doc_id", "lang", "mark")} | {"logp": float} | whole)
 
 
 def _halves(good: DataFrame) -> DataFrame:
@@ -286,8 +286,10 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     """
     work = Scratch(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    given = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), "lang", F.xxhash64("text").alias("mark"))
-    known = trusted.select(F.col("doc_id").cast("long").alias("doc_id"))
+    # Ids and marks travel as text: pandas would round long integers beside nulls.
+    number = F.col("doc_id").cast("long").cast("string").alias("doc_id")
+    given = documents.select(number, text.alias("text"), "lang", F.xxhash64("text").cast("string").alias("mark"))
+    known = trusted.select(number)
     good = work.keep(_halves(given.select("doc_id").join(known, "doc_id", "left_semi").distinct()), "good")  # Spark then knows its size before it would shuffle texts
     learnt = given.join(good.where("learnt").select("doc_id"), "doc_id", "left_semi").select("text")
     names = [f"w{n}" for n in range(1, ORDER + 1)]
@@ -313,7 +315,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     place = F.col("crowd") * shards + F.coalesce("shard", F.pmod(F.xxhash64("batch", "position"), F.lit(shards)).cast("int"))
     met = table.unionByName(asking, allowMissingColumns=True).repartitionById(shards * crowds, place.cast("int"))
     met = met.sortWithinPartitions("shard", "crowd", F.col("grams").isNotNull(), "key")
-    rows = met.mapInPandas(releasing(_score), "batch string, position int, doc_id long, lang string, mark long, words long, distinct long, logp double")
+    rows = met.mapInPandas(releasing(_score), "batch string, position int, doc_id string, lang string, mark string, words long, distinct long, logp double")
     rows = work.keep(rows, "rows")
     sums = rows.where("logp is not null").groupBy("batch", "position").agg(F.sum("logp").alias("above_unseen"))
     scored = rows.where("logp is null").drop("logp").join(sums, ["batch", "position"], "left").join(good, "doc_id", "left")
@@ -330,7 +332,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     prior = F.coalesce("mean", "any_mean", F.lit(0.0)) * PRIOR_WORDS
     perplexity = F.when(F.col("words") > 0, F.exp(-(F.col("logp") + prior) / (F.col("words") + PRIOR_WORDS)))
     distinct = F.when(F.col("words") > 0, F.col("distinct") / (F.col("words") + 1)).alias("distinct")
-    rated = work.keep(rated.select("doc_id", "lang", "of", "mark", "words", "learnt", "held_out", perplexity.alias("perplexity"), distinct), "rated")
+    rated = work.keep(rated.select(F.col("doc_id").cast("long"), "lang", "of", F.col("mark").cast("long"), "words", "learnt", "held_out", perplexity.alias("perplexity"), distinct), "rated")
 
     floor = F.percentile_approx("distinct", 1 - quantile, 10_000)
     limit = F.percentile_approx(F.when(F.col("held_out"), F.col("perplexity")), quantile, 10_000)
