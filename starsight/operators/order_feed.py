@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsight.operators._split import split_by_keys
+
 STATE_COLUMNS = [
     "order_number",
     "line_number",
@@ -126,17 +128,22 @@ FROM g WHERE w[1] <> 'cancel'
 """
 
 
+def online_order_numbers(feed: DataFrame) -> DataFrame:
+    """The number of each order that the feed names."""
+    return feed.where("order_number is not null").select("order_number").distinct()
+
+
 def load_online_orders(sales: DataFrame, feed: DataFrame) -> DataFrame:
     """The order lines ``sales`` with the current online lines of ``feed`` in place of their orders.
 
     All lines of an order that the feed names are replaced by its live lines, so an order whose lines are
     all cancelled has none, and loading the same feed again changes nothing. Other lines stay as they are,
-    repeated ones and those without an order number too. Online lines have no shipping or due date yet.
+    repeated ones and those without an order number too, and are not shuffled. Online lines have no shipping or due date yet.
     """
-    online = feed.where("order_number is not null").select("order_number").distinct()
+    _, others = split_by_keys(sales, online_order_numbers(feed))
     day = F.lit(None).cast("date")
     added = sales_feed_merge(feed).withColumns({"shipping_date": day, "due_date": day}).select(*sales.columns)
-    return sales.join(online, "order_number", "left_anti").select(*sales.columns).unionByName(added)
+    return others.unionByName(added)
 
 
 def cancelled_lines(events: DataFrame) -> DataFrame:
