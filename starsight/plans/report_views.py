@@ -2,7 +2,8 @@
 
 A view follows its tables and, unless ``as_of`` fixes a day, the date of the read. It gives the rows
 and columns of ``operators.reports``, which describes the figures. Here too, lines are reduced to
-orders and to distinct pairs of keys before they meet the dimension.
+sums and numbers per key before they meet the dimension. The keys that it lacks form one group, whose orders
+are counted together: their number is the largest of the group.
 """
 
 from __future__ import annotations
@@ -20,13 +21,22 @@ from starsight.sources.warehouse import publish_version
 CUSTOMERS_VIEW, PRODUCTS_VIEW = "gold_report_customers", "gold_report_products"
 
 REDUCED = """
-WITH reduced AS (
-  SELECT {key} AS fact_key, order_number, NULL AS other_key, sum(sales_amount) AS sales, sum(quantity) AS units,
+WITH lines AS (SELECT * FROM {sales} WHERE order_date IS NOT NULL),
+orphans AS (
+  SELECT f.{key} FROM (SELECT DISTINCT {key} FROM lines) f LEFT JOIN (SELECT DISTINCT {key} FROM {dimension}) d ON f.{key} = d.{key}
+  WHERE d.{key} IS NULL),
+reduced AS (
+  SELECT {key} AS fact_key, NULL AS orders, NULL AS others, sum(sales_amount) AS sales, sum(quantity) AS units,
          min(order_date) AS first_day, max(order_date) AS last_day,
          sum(sales_amount / nullif(CAST(quantity AS INT), 0)) AS prices, count(sales_amount / nullif(CAST(quantity AS INT), 0)) AS priced
-  FROM {sales} WHERE order_date IS NOT NULL GROUP BY {key}, order_number
+  FROM lines GROUP BY {key}
   UNION ALL
-  SELECT DISTINCT {key}, NULL, {other}, NULL, NULL, NULL, NULL, NULL, NULL FROM {sales} WHERE order_date IS NOT NULL),
+  SELECT {key}, count(DISTINCT order_number), NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM lines GROUP BY {key}
+  UNION ALL
+  SELECT {key}, NULL, count(DISTINCT {other}), NULL, NULL, NULL, NULL, NULL, NULL FROM lines GROUP BY {key}
+  UNION ALL
+  SELECT NULL, count(DISTINCT order_number), count(DISTINCT {other}), NULL, NULL, NULL, NULL, NULL, NULL
+  FROM lines LEFT SEMI JOIN orphans ON lines.{key} <=> orphans.{key} HAVING count(*) > 0),
 """
 RATIO = "CAST(round(try_divide(CAST({0} AS DECIMAL(19,0)), CAST({1} AS DECIMAL(20,0))), 4) AS DECIMAL(23,4))"
 PER_ORDER = f"CASE WHEN total_orders = 0 THEN CAST(0 AS DECIMAL(23,4)) ELSE {RATIO.format('total_sales', 'total_orders')} END"
@@ -37,8 +47,8 @@ CUSTOMER_REPORT = (
     + f"""
 totals AS (
   SELECT c.customer_key, c.customer_number, concat_ws(' ', c.first_name, c.last_name) AS customer_name,
-         timestampdiff(YEAR, c.birthdate, {{as_of}}) AS age, count(DISTINCT order_number) AS total_orders, sum(sales) AS total_sales,
-         sum(units) AS total_quantity, count(DISTINCT other_key) AS total_products, max(last_day) AS last_order_date,
+         timestampdiff(YEAR, c.birthdate, {{as_of}}) AS age, max(orders) AS total_orders, sum(sales) AS total_sales,
+         sum(units) AS total_quantity, max(others) AS total_products, max(last_day) AS last_order_date,
          timestampdiff(MONTH, min(first_day), max(last_day)) AS lifespan
   FROM reduced LEFT JOIN {{dimension}} c ON c.customer_key = fact_key GROUP BY ALL)
 SELECT customer_key, customer_number, customer_name, age,
@@ -56,8 +66,8 @@ PRODUCT_REPORT = (
     + f"""
 totals AS (
   SELECT p.product_key, p.product_name, p.category, p.subcategory, p.cost, max(last_day) AS last_sale_date,
-         timestampdiff(MONTH, min(first_day), max(last_day)) AS lifespan, count(DISTINCT order_number) AS total_orders,
-         sum(sales) AS total_sales, sum(units) AS total_quantity, count(DISTINCT other_key) AS total_customers,
+         timestampdiff(MONTH, min(first_day), max(last_day)) AS lifespan, max(orders) AS total_orders,
+         sum(sales) AS total_sales, sum(units) AS total_quantity, max(others) AS total_customers,
          bround(try_divide(sum(prices), sum(priced)), 1) AS avg_selling_price
   FROM reduced LEFT JOIN {{dimension}} p ON p.product_key = fact_key GROUP BY ALL)
 SELECT product_key, product_name, category, subcategory, cost, last_sale_date,

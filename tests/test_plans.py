@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starsight.plans import analytics as jobs
+from starsight.plans import report_views
 from tests.conftest import data_dir
 
 BATCH_JOBS = [
@@ -49,3 +50,13 @@ def test_date_filter_reaches_the_scan(spark):
 
 def test_filled_trend_reads_the_order_lines_once(spark):
     assert plan_of(jobs.monthly_sales_trend_filled(spark, data_dir("sf0.001"))).count("FileScan") == 1
+
+
+def measured_orders(plan: str) -> list[str]:
+    """Aggregates that keep sums for each order."""
+    return [line for line in plan.splitlines() if "order_number" in line.split("functions=")[0] and "sum(" in line.partition("functions=")[2]]
+
+
+@pytest.mark.parametrize("name", ["publish_customer_report", "publish_product_report"])
+def test_report_views_shuffle_orders_without_measures(spark, name):
+    assert not measured_orders(plan_of(getattr(report_views, name)(spark, data_dir("sf0.001"))))
