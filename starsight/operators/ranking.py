@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsight.functions import sum_long
-from starsight.operators._star import DIM_KEY, match_dimension
+from starsight.operators._star import DIM_KEY, distinct_counts, match_dimension
 from starsight.operators.magnitude import revenue_by_customer
 
 
@@ -63,14 +63,14 @@ def top_customers_by_revenue(sales: DataFrame, customers: DataFrame, n: int = 10
 def orders_by_customer(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders per customer-table (key, first_name, last_name).
 
-    Lines collapse to distinct (customer_key, order_number) pairs before the
-    join, so the join carries orders rather than lines.
+    Orders are counted per key before the join, so the join carries one row
+    per key.
     """
-    pairs = sales.select("customer_key", "order_number").distinct()
+    counts = distinct_counts(sales, customers, "customer_key", {"total_orders": "order_number"})
     return (
-        match_dimension(pairs, customers, "customer_key", ["first_name", "last_name"])
+        match_dimension(counts, customers, "customer_key", ["first_name", "last_name"])
         .groupBy(F.col(DIM_KEY).alias("customer_key"), "first_name", "last_name")
-        .agg(F.count_distinct("order_number").alias("total_orders"))
+        .agg(F.max("total_orders").alias("total_orders"))
     )
 
 
