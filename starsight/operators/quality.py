@@ -4,7 +4,7 @@ The checks count what would otherwise silently skew figures: orphan keys,
 undated and zero-quantity lines, amounts that disagree with quantity times
 price, re-delivered rows and repeated dimension keys. Orphan checks compare
 per-key line counts (one row per fact key) with the dimension's keys, so
-the anti-join moves keys, not lines.
+the join moves keys, not lines.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsight.functions import sum_long
+from starsight.operators._star import without_match
 
 
 def _amount_mismatch() -> F.Column:
@@ -26,8 +27,7 @@ def _amount_mismatch() -> F.Column:
 
 def _orphan_lines(sales: DataFrame, dim: DataFrame, key: str, check: str) -> DataFrame:
     per_key = sales.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
-    keys = dim.select(key).distinct()
-    return per_key.join(keys, key, "left_anti").agg(
+    return without_match(per_key, dim, key).agg(
         F.lit(check).alias("check_name"), F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("bad_rows")
     )
 
@@ -128,7 +128,7 @@ def late_arriving_customer_keys(sales: DataFrame, customers: DataFrame, updates:
         sum_long("sales_amount").alias("total_sales"),
         F.min("order_date").alias("first_seen"),
     )
-    missing = per_key.join(customers.select("customer_key").distinct(), "customer_key", "left_anti")
+    missing = without_match(per_key, customers, "customer_key")
     winners = latest_change_per_key(updates).select("customer_key", F.col("op").alias("winner_op"))
     return missing.join(winners, "customer_key", "left").select(
         "customer_key",

@@ -62,6 +62,10 @@ def test_report_views_shuffle_orders_without_measures(spark, name):
     assert not measured_orders(plan_of(getattr(report_views, name)(spark, data_dir("sf0.001"))))
 
 
+def test_unknown_keys_are_sought_among_sums(spark):
+    assert "LeftAnti" not in plan_of(jobs.late_arriving_customer_keys(spark, data_dir("sf0.001")))
+
+
 def test_orders_are_counted_before_they_meet_customers(spark):
     plan = plan_of(jobs.top_customers_by_orders(spark, data_dir("sf0.001")))
     assert not [line for line in plan.splitlines() if "keys=" in line and "order_number" in line and "first_name" in line]
