@@ -57,6 +57,11 @@ def measured_orders(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "order_number" in line.split("functions=")[0] and "sum(" in line.partition("functions=")[2]]
 
 
+@pytest.mark.parametrize("name", ["customer_report", "product_report"])
+def test_reports_shuffle_orders_without_measures(spark, name):
+    assert not measured_orders(plan_of(getattr(jobs, name)(spark, data_dir("sf0.001"))))
+
+
 @pytest.mark.parametrize("name", ["publish_customer_report", "publish_product_report"])
 def test_report_views_shuffle_orders_without_measures(spark, name):
     assert not measured_orders(plan_of(getattr(report_views, name)(spark, data_dir("sf0.001"))))
