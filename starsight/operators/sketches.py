@@ -8,7 +8,7 @@ sketches are shuffled, so memory per group does not grow with its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsight.functions import sum_long
@@ -43,12 +43,8 @@ def approx_order_value_quantiles(
         .groupBy("order_number", "customer_key")
         .agg(sum_long("sales_amount").alias("value"))
     )
-    valued = (
-        per_order_key.groupBy("order_number")
-        .agg(F.sum("value").alias("value"))
-        .where(F.col("value").isNotNull())
-    )
-    by_key = valued.join(per_order_key.select("order_number", "customer_key"), "order_number")
+    whole = F.sum("value").over(Window.partitionBy("order_number"))
+    by_key = per_order_key.withColumn("value", whole).where(F.col("value").isNotNull())
     countries = customers.select("customer_key", "country").distinct()
     per_country = (
         match_dimension(by_key, countries, "customer_key", ["country"])

@@ -74,3 +74,7 @@ def test_unknown_keys_are_sought_among_sums(spark):
 def test_orders_are_counted_before_they_meet_customers(spark):
     plan = plan_of(jobs.top_customers_by_orders(spark, data_dir("sf0.001")))
     assert not [line for line in plan.splitlines() if "keys=" in line and "order_number" in line and "first_name" in line]
+
+
+def test_orders_are_valued_without_a_join_to_themselves(spark):
+    assert plan_of(jobs.approx_order_value_quantiles(spark, data_dir("sf0.001"))).count("fact_sales") == 1
