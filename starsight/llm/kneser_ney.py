@@ -9,7 +9,8 @@ any, so documents are also rejected whose share of distinct n-grams lies below a
 The log probability of a text is a sum of weights of its n-grams of every order, in which n-grams that trusted text
 lacks weigh nothing (see ``_weights``). So each shard of the model scores its own n-grams, and a document's
 perplexity follows from the shards' sums. Each batch of documents sends its n-grams packed by shard: neither
-texts nor one row per n-gram are shuffled.
+texts nor one row per n-gram are shuffled. Documents are scored in portions, so that only one portion's n-grams lie on
+disk at a time.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ BATCH_DOCUMENTS = 4096
 BATCH_CHARS = 6_000_000
 COUNTED_WORDS = 2_000_000  # of trusted text, summed up before they are shuffled
 SHARD_DOCUMENTS = 30_000  # whose n-grams, all in one shard, may meet one copy of it
+PORTIONS = 4  # in which n-grams are weighed and documents scored, one after another
+PORTION_GRAMS = 500_000  # weighed at least in each portion, about
+PORTION_DOCUMENTS = 10_000  # at least in each portion, about; fewer documents make fewer portions
 QUANTILE = 0.999  # of trusted documents in a language that lie within each limit
 PRIOR_WORDS = 20  # words of average trusted text that a short document is scored with
 STRETCH = 200  # n-grams within which repetition is judged, so that long texts may use common phrases again
@@ -78,6 +82,24 @@ def _distinct(grams: np.ndarray) -> int:
     return len(np.unique(grams ^ (stretch * np.uint64(END))))
 
 
+def _compressed(columns: Iterable[np.ndarray]) -> bytes:
+    """Columns as one value, in which bytes of the same rank lie together, as they are alike."""
+    columns = list(columns)
+    sizes = np.array([len(c) for c in columns], dtype=np.int64)
+    return zstandard.compress(sizes.tobytes() + b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns))
+
+
+def _expanded(packed: bytes, kinds: Iterable[type]) -> list[np.ndarray]:
+    """The columns in a value of ``_compressed``, given their types."""
+    data, kinds, columns = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8), list(kinds), []
+    at = 8 * len(kinds)
+    for size, kind in zip(data[:at].view(np.int64), kinds, strict=True):
+        width = np.dtype(kind).itemsize
+        columns.append(np.ascontiguousarray(data[at : at + size * width].reshape(width, size).T).reshape(-1).view(kind))
+        at += size * width
+    return columns
+
+
 def _packed(distinct: np.ndarray, per_gram: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> bytes:
     """Compressed columns; n-grams with equally many documents lie together, as their gaps are alike."""
     first = np.cumsum(per_gram) - per_gram
@@ -86,20 +108,12 @@ def _packed(distinct: np.ndarray, per_gram: np.ndarray, owners: np.ndarray, coun
     order = np.argsort(per_gram, kind="stable")
     sizes = per_gram[order]
     moved = np.repeat(first[order] - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(owners))
-    head = np.array([len(distinct), len(owners)], dtype=np.int64)
-    columns = (np.diff(distinct, prepend=np.uint64(0)), per_gram.astype(np.uint16), steps[moved].astype(np.uint16), counts[moved].astype(np.uint32))
-    return zstandard.compress(head.tobytes() + b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns), 9)
+    return _compressed((np.diff(distinct, prepend=np.uint64(0)), per_gram.astype(np.uint16), steps[moved].astype(np.uint16), counts[moved].astype(np.uint32)))
 
 
 def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct n-grams, in how many documents each is, and those documents' positions with their counts."""
-    data = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8)
-    sizes, at, columns = data[:16].view(np.int64), 16, []
-    for size, kind in ((sizes[0], np.uint64), (sizes[0], np.uint16), (sizes[1], np.uint16), (sizes[1], np.uint32)):
-        width = np.dtype(kind).itemsize
-        columns.append(np.ascontiguousarray(data[at : at + size * width].reshape(width, size).T).reshape(-1).view(kind))
-        at += size * width
-    distinct, per_gram, steps, counts = columns
+    distinct, per_gram, steps, counts = _expanded(packed, (np.uint64, np.uint16, np.uint16, np.uint32))
     order = np.argsort(per_gram, kind="stable")
     per_gram = per_gram[order].astype(np.int64)
     owners, first = np.cumsum(steps, dtype=np.int64), np.cumsum(per_gram) - per_gram
@@ -225,39 +239,50 @@ def _weights(counts: DataFrame, work: Scratch) -> tuple[DataFrame, float, int]:
             without = F.col("back") * F.col("shorter_p")
             rated = rated.select(*words, (own + without).alias("p"), without.alias("without"))
         shorter = work.keep(rated, f"order-{n}") if n < order else rated
-        parts.append(shorter.select(_gram(words).alias("gram"), F.log(F.col("p") / F.col("without")).alias("weight")))
+        weight = F.log(F.col("p") / F.col("without")).alias("weight")
+        if n < order:
+            parts.append(shorter.select(_gram(words).alias("gram"), weight))
+    # Nearly all n-grams have the highest order: they are joined in portions by first word, each written before the next.
+    portions = min(kinds // PORTION_GRAMS + 1, PORTIONS)
+    for portion in range(portions):
+        some = shorter.where(F.pmod("w1", F.lit(portions)) == portion)
+        parts.append(work.keep(some.select(_gram(words).alias("gram"), weight.cast("float").alias("weight")), f"weights-{portion}"))
     return functools.reduce(DataFrame.unionAll, parts), unseen, grams
 
 
+def _pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
+    """A shard of the model in one row: its n-grams in ascending order, each with the sum of its weights."""
+    rows = rows.sort_values(["key", "weight"])
+    keys, first = np.unique(rows.key.to_numpy(dtype=np.uint64), return_index=True)
+    weights = np.add.reduceat(rows.weight.to_numpy(dtype=np.float64), first)
+    return pd.DataFrame({"shard": rows.shard.iloc[:1], "model": [_compressed((np.diff(keys, prepend=np.uint64(0)), weights))]})
+
+
 def _score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sums of weights by document, from rows that bring a model shard and then the batches that ask it.
 
     Rows that describe a document, without a shard, are passed on.
     """
-    at, keys, weights, table = None, [], [], None
+    at, known, weights = None, np.zeros(0, np.uint64), np.zeros(0)
     for batch in batches:
         listed = batch[batch.shard.isna()]
         if len(listed):
             yield _scored(listed)
-        for key, rows in batch.groupby(["shard", "crowd"], sort=False):
-            if key != at:
-                at, keys, weights, table = key, [], [], None
-            model = rows[rows.grams.isna()]
-            keys.append(model.key.to_numpy(dtype=np.uint64))
-            weights.append(model.weight.to_numpy(dtype=np.float64))
-            for row in rows[rows.grams.notna()].itertuples(index=False):
-                if table is None:
-                    known, first = np.unique(np.concatenate(keys), return_index=True)
-                    table = known, np.add.reduceat(np.concatenate(weights), first) if len(known) else np.zeros(0)
-                    keys, weights = [], []
-                distinct, per_gram, owners, counts = _unpacked(row.grams)
-                weight = np.zeros(len(distinct))
-                if len(table[0]):
-                    place = np.minimum(np.searchsorted(table[0], distinct), len(table[0]) - 1)
-                    weight = np.where(table[0][place] == distinct, table[1][place], 0.0)
-                total = np.bincount(owners, weights=np.repeat(weight, per_gram) * counts)
-                used = np.unique(owners)
-                yield _scored(pd.DataFrame({"batch": row.batch, "position": used, "logp": total[used]}))
+        for row in batch[batch.shard.notna()].itertuples(index=False):
+            if (row.shard, row.crowd) != at:
+                at, known, weights = (row.shard, row.crowd), np.zeros(0, np.uint64), np.zeros(0)
+            if row.model is not None:
+                gaps, weights = _expanded(row.model, (np.uint64, np.float64))
+                known = np.cumsum(gaps, dtype=np.uint64)
+                continue
+            distinct, per_gram, owners, counts = _unpacked(row.grams)
+            weight = np.zeros(len(distinct))
+            if len(known):
+                place = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+                weight = np.where(known[place] == distinct, weights[place], 0.0)
+            total = np.bincount(owners, weights=np.repeat(weight, per_gram) * counts)
+            used = np.unique(owners)
+            yield _scored(pd.DataFrame({"batch": row.batch, "position": used, "logp": total[used]}))
 
 
 def _scored(rows: pd.DataFrame) -> pd.DataFrame:
@@ -284,7 +309,7 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     A language without trusted documents, or no language, takes the limits of all. A document without words has no
     perplexity and is rejected. Without any trusted text all others are accepted. Repeated rows stay repeated.
     """
-    work = Scratch(documents.sparkSession)
+    work = Scratch(documents.sparkSession, delete_shuffles=True)
     text = F.coalesce("text", F.lit(""))
     # Ids and marks travel as text: pandas would round long integers beside nulls.
     number = F.col("doc_id").cast("long").cast("string").alias("doc_id")
@@ -296,32 +321,40 @@ def score_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     counts = learnt.mapInPandas(releasing(_count), ", ".join(f"{n} long" for n in names) + ", count long")
     counts = work.keep(counts.groupBy(*names).agg(F.sum("count").alias("count")), "counts")
     model, unseen, grams = _weights(counts, work)
-    # Written before texts are packed, so that the shuffles of both never lie on disk together.
-    model = work.keep(model.select("gram", F.col("weight").cast("float").alias("weight")), "model")
     work.drop("counts")
 
-    # A larger model has more shards. Each crowd of batches meets its own copy of the model, one shard to a task.
+    # A larger model has more shards.
     shard_bits = min(max((grams // SHARD_GRAMS).bit_length(), SHARD_BITS[0]), SHARD_BITS[-1])
     shards = 1 << shard_bits
-    crowds = documents.count() // (SHARD_DOCUMENTS * shards) + 1
-    packed = given.mapInPandas(releasing(lambda rows: _columns(_pack(rows, shard_bits))), GRAM_SCHEMA)
-    asking = packed.withColumn("crowd", F.pmod(F.xxhash64("batch"), F.lit(crowds)).cast("int"))
-    table = model.select(
+    model = model.select(
         F.shiftrightunsigned("gram", 64 - shard_bits).cast("int").alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(crowds - 1))).alias("crowd"),
         F.shiftrightunsigned("gram", 64 - KEY_BITS - shard_bits).bitwiseAND((1 << KEY_BITS) - 1).alias("key"),
-        "weight",
+        F.col("weight").cast("float").alias("weight"),
     )
+    model = work.keep(model.groupBy("shard").applyInPandas(_pack_shard, "shard int, model binary"), "model")
+    work.drop(*[f"{made}-{n}" for made in ("seen", "begun", "order", "weights") for n in range(max(ORDER + 1, PORTIONS))])
+
+    # Each crowd of batches meets its own copy of the model, one shard to a task.
+    size = documents.count()
+    portions = min(size // PORTION_DOCUMENTS + 1, PORTIONS)
+    crowds = size // (portions * SHARD_DOCUMENTS * shards) + 1
+    table = model.withColumn("crowd", F.explode(F.sequence(F.lit(0), F.lit(crowds - 1))))
     place = F.col("crowd") * shards + F.coalesce("shard", F.pmod(F.xxhash64("batch", "position"), F.lit(shards)).cast("int"))
-    met = table.unionByName(asking, allowMissingColumns=True).repartitionById(shards * crowds, place.cast("int"))
-    met = met.sortWithinPartitions("shard", "crowd", F.col("grams").isNotNull(), "key")
-    rows = met.mapInPandas(releasing(_score), "batch string, position int, doc_id string, lang string, mark string, words long, distinct long, logp double")
-    rows = work.keep(rows, "rows")
+    scored = []
+    for portion in range(portions):
+        texts = given.where(F.pmod(F.xxhash64("doc_id", "mark"), F.lit(portions)) == portion)
+        packed = texts.mapInPandas(releasing(lambda rows: _columns(_pack(rows, shard_bits))), GRAM_SCHEMA)
+        asking = packed.withColumn("batch", F.concat(F.lit(f"{portion}-"), "batch")).withColumn("crowd", F.pmod(F.xxhash64("batch"), F.lit(crowds)).cast("int"))
+        met = table.unionByName(asking, allowMissingColumns=True).repartitionById(shards * crowds, place.cast("int"))
+        met = met.sortWithinPartitions("shard", "crowd", F.col("grams").isNotNull())
+        rows = met.mapInPandas(releasing(_score), "batch string, position int, doc_id string, lang string, mark string, words long, distinct long, logp double")
+        scored.append(work.keep(rows, f"rows-{portion}"))
+    rows = functools.reduce(DataFrame.unionAll, scored)
     sums = rows.where("logp is not null").groupBy("batch", "position").agg(F.sum("logp").alias("above_unseen"))
     scored = rows.where("logp is null").drop("logp").join(sums, ["batch", "position"], "left").join(good, "doc_id", "left")
     scored = scored.withColumn("logp", F.col("above_unseen") + unseen * (F.col("words") + 1))  # the end counts as a word
     scored = work.keep(scored.drop("above_unseen"), "scored")
-    work.drop("model", "rows")
+    work.drop("model", *[f"rows-{portion}" for portion in range(portions)])
 
     lang, good = F.coalesce("lang", F.lit("")).alias("of"), scored.where("held_out and words > 0")
     usual = F.sum("logp") / F.sum("words")

@@ -1,6 +1,7 @@
 """The quality model against a direct computation, and on documents whose quality is known."""
 
 import math
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -71,6 +72,33 @@ def test_perplexities(spark):
         assert row.words == len(text.split()) and row.perplexity == pytest.approx(expected, rel=1e-5)
 
 
+def test_portions_do_not_change_results(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    documents, trusted = spark.read.parquet(f"{root}/documents.parquet"), trusted_documents(spark, root)
+
+    def scored():
+        rows = score_quality(documents, trusted).collect()
+        return sorted(((r.doc_id, r.mark, r.words, r.distinct, r.accepted) for r in rows), key=str), {(r.doc_id, r.mark): r.perplexity for r in rows}
+
+    whole, expected = scored()
+    monkeypatch.setattr(kneser_ney, "PORTION_DOCUMENTS", 1)
+    parts, found = scored()
+    assert parts == whole and found == pytest.approx(expected)
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.split("\n") if "shuffle_" in name}
+
+    before = shuffle_files()
+    kept = Scratch(spark, delete_shuffles=True).keep(spark.range(1000).repartition(8, "id"), "kept")
+    until = time.monotonic() + 20  # executors delete files a moment later
+    while shuffle_files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and kept.count() == 1000
+
+
 def test_characters_without_spaces_are_words():
     assert len(kneser_ney._words("天気がいい ok")) == len(kneser_ney._words("a b c d e ok"))
 
