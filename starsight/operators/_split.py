@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 BITMAP_BITS = 2**15  # in each bitmap that bitmap_construct_agg makes
 BITS_PER_KEY = 16
 MOST_BITMAPS = 2**14  # 64 MB; with more keys, more rows are joined
+# Whether bit _bit of the bitmap _bits is set.
+LISTED = """coalesce(floor(CAST(conv(hex(substring(_bits, CAST(floor(_bit / 8) + 1 AS INT), 1)), 16, 10) AS INT)
+  / pow(2, _bit % 8)) % 2 = 1, false)"""
+
+
+def bits_for(keys: str) -> str:
+    """SQL text for the bits of all bitmaps together, from that for the number of keys."""
+    return f"greatest(least(ceil({keys} * {BITS_PER_KEY} / {BITMAP_BITS}), {MOST_BITMAPS}), 1) * {BITMAP_BITS}"
 
 
 def likely_rows(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -26,8 +34,7 @@ def likely_rows(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]
 
     # Dealt by bitmap first, so that each is made in one task and none is sent in parts.
     bitmaps = keys.select(*place()).repartition("_bitmap").groupBy("_bitmap").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", (F.floor(F.col("_bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    listed = F.coalesce(F.floor(byte / F.pow(F.lit(2), F.col("_bit") % 8)) % 2 == 1, F.lit(False))
+    listed = F.expr(LISTED)
     placed = rows.select("*", *place()).join(F.broadcast(bitmaps), "_bitmap", "left")
     return placed.where(listed).select(*rows.columns), placed.where(~listed).select(*rows.columns)
 

@@ -3,7 +3,8 @@
 A view follows its tables and, unless ``as_of`` fixes a day, the date of the read. It gives the rows
 and columns of ``operators.reports``, which describes the figures. Here too, lines are reduced to
 sums and numbers per key before they meet the dimension. The keys that it lacks form one group, whose orders
-are counted together: their number is the largest of the group.
+are counted together: their number is the largest of the group. A bitmap of these keys finds their lines (see
+``operators._split``), so that other lines are not shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from starsight.operators import order_feed
+from starsight.operators._split import BITMAP_BITS, LISTED, bits_for
 from starsight.operators.reports import DEFAULT_AS_OF
 from starsight.plans._tables import replace_table, table_name
 from starsight.sources.tables import Star, read_table, table_path
@@ -25,6 +27,16 @@ WITH lines AS (SELECT * FROM {sales} WHERE order_date IS NOT NULL),
 orphans AS (
   SELECT f.{key} FROM (SELECT DISTINCT {key} FROM lines) f LEFT JOIN (SELECT DISTINCT {key} FROM {dimension}) d ON f.{key} = d.{key}
   WHERE d.{key} IS NULL),
+bitmaps AS (
+  SELECT _bitmap, bitmap_construct_agg(_bit) AS _bits
+  FROM (SELECT /*+ REPARTITION(_bitmap) */ floor(place / {bitmap_bits}) AS _bitmap, place % {bitmap_bits} AS _bit
+        FROM (SELECT pmod(xxhash64({key}), {bits}) AS place FROM orphans))
+  GROUP BY _bitmap),
+likely AS (
+  SELECT /*+ BROADCAST(bitmaps) */ {key}, order_number, {other}
+  FROM (SELECT *, floor(place / {bitmap_bits}) AS _bitmap, place % {bitmap_bits} AS _bit
+        FROM (SELECT {key}, order_number, {other}, pmod(xxhash64({key}), {bits}) AS place FROM lines)) JOIN bitmaps USING (_bitmap)
+  WHERE {listed}),
 reduced AS (
   SELECT {key} AS fact_key, NULL AS orders, NULL AS others, sum(sales_amount) AS sales, sum(quantity) AS units,
          min(order_date) AS first_day, max(order_date) AS last_day,
@@ -36,7 +48,7 @@ reduced AS (
   SELECT {key}, NULL, count(DISTINCT {other}), NULL, NULL, NULL, NULL, NULL, NULL FROM lines GROUP BY {key}
   UNION ALL
   SELECT NULL, count(DISTINCT order_number), count(DISTINCT {other}), NULL, NULL, NULL, NULL, NULL, NULL
-  FROM lines LEFT SEMI JOIN orphans ON lines.{key} <=> orphans.{key} HAVING count(*) > 0),
+  FROM likely JOIN orphans ON likely.{key} <=> orphans.{key} HAVING count(*) > 0),
 """
 RATIO = "CAST(round(try_divide(CAST({0} AS DECIMAL(19,0)), CAST({1} AS DECIMAL(20,0))), 4) AS DECIMAL(23,4))"
 PER_ORDER = f"CASE WHEN total_orders = 0 THEN CAST(0 AS DECIMAL(23,4)) ELSE {RATIO.format('total_sales', 'total_orders')} END"
@@ -88,7 +100,9 @@ def create_report_view(spark: SparkSession, view: str, sales: str, dimension: st
     """Create or replace one report's view over two tables, given by name or as ``parquet.`<path>``; return what it reads."""
     text, key, other = REPORTS[view]
     day = f"DATE '{as_of.isoformat()}'" if as_of else "current_date()"
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {text.format(sales=sales, dimension=dimension, key=key, other=other, as_of=day)}")
+    bitmap = {"bits": bits_for("(SELECT count(*) FROM orphans)"), "bitmap_bits": BITMAP_BITS, "listed": LISTED}
+    query = text.format(sales=sales, dimension=dimension, key=key, other=other, as_of=day, **bitmap)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
     return spark.table(view)
 
 

@@ -78,3 +78,16 @@ def test_orders_are_counted_before_they_meet_customers(spark):
 
 def test_orders_are_valued_without_a_join_to_themselves(spark):
     assert plan_of(jobs.approx_order_value_quantiles(spark, data_dir("sf0.001"))).count("fact_sales") == 1
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.customer_report, jobs.product_report, jobs.top_customers_by_orders, report_views.publish_customer_report, report_views.publish_product_report]
+)
+def test_lines_of_unknown_keys_are_found_before_they_are_shuffled(spark, job):
+    """A join that compares keys null-safely reads lines that met the bitmap of unknown keys."""
+    lines = plan_of(job(spark, data_dir("sf0.001"))).splitlines()
+    joins = [n for n, line in enumerate(lines) if "Join [coalesce(" in line]
+    assert joins
+    for n in joins:
+        scan = next(m for m in range(n, len(lines)) if "FileScan" in lines[m])
+        assert any("BroadcastHashJoin [_bitmap" in line for line in lines[n:scan])
