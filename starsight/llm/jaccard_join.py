op8_ngram_jaccard_join: describing a document no longer adds up the batch so far

Symptom: op8_ngram_jaccard_join spent most of its CPU time in Python, nearly half of that in describing each document's set of word runs.
Evidence: Over 0.51 GB it took 950 CPU seconds a GB; describing took 159 s of task time. A profile showed that each document summed the sizes of all earlier ones of its batch, and that np.unique filled a hash table before it sorted.
Fix: The sizes are kept as a running total, and a set is made by sorting its hashes and dropping equal neighbours.
Effect: at 0.6 GB of input CPU 1114 -> 1153 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.33 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 14948 -> 11404 s, shuffle 41.95 -> 41.96 GB, spill 0.00 -> 0.00 GB, read 34.58 -> 34.59 GB, longest task 85 -> 64 s, peak JVM execution memory of a task 562 -> 562 MB; with hot keys, at 0.6 GB of input CPU 3429 -> 3986 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 226 -> 285 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -40,14 +40,15 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The size and a hash of each document's set; at the end, how many sets had a shingle in each bucket."""
     counts = np.zeros(1 << COUNT_BITS, dtype=np.uint32)
     for batch in batches:
-        sizes, marks, waiting = [], [], []
+        sizes, marks, waiting, held = [], [], [], 0
         for tokens in shingle_sets(batch.text):
             sizes.append(len(tokens))
             marks.append(_set_hash(tokens))
             waiting.append((tokens >> np.uint64(64 - COUNT_BITS)).astype(np.int64))
-            if sum(map(len, waiting)) > 1 << COUNT_BITS or len(sizes) == len(batch):
+            held += len(tokens)
+            if held > 1 << COUNT_BITS or len(sizes) == len(batch):
                 counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
-                waiting = []
+                waiting, held = [], 0
         yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "mark": batch["mark"], "n_shingles": sizes, "class": marks, "part": None, "buckets": None, "counts": None})
     for part, some in enumerate(np.split(counts, COUNT_PARTS)):
         used = np.flatnonzero(some)

@@ -76,7 +76,10 @@ def _shingles(words: np.ndarray) -> np.ndarray:
         mixed = sum((words[n : n + runs] * _PLACE[n] for n in range(1, WIDTH)), words[:runs] * _PLACE[0])
     else:
         mixed = np.array([(words * _PLACE[: len(words)]).sum(dtype=np.uint64) + np.uint64(len(words))] * bool(len(words)), np.uint64)
-    return np.unique(_mix(mixed))
+    ordered = np.sort(_mix(mixed))  # np.unique would fill a hash table first, which takes longer
+    new = np.ones(len(ordered), dtype=bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return ordered[new]
 
 
 def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:

@@ -3,10 +3,13 @@
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from starsight.llm import jaccard_join
 from starsight.llm.jaccard_join import near_duplicate_documents, similar_documents, without_near_duplicates
+from starsight.llm.shingles import shingle_sets
 from tests.conftest import data_dir
 
 SCHEMA = "doc_id long, text string, component long, class string"
@@ -91,3 +94,14 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted(map(tuple, kept.collect())) == [(3, "A b c d e f", 2, "y"), (8, "", 4, ""), (9, None, 4, "")]
     assert similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
     assert without_near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_each_shingle_is_counted_once_for_each_text():
+    texts = [None, "", " \t", "a", "a a", "a b c d e " * 9, *(row[1] for row in made_documents(5, 60))]
+    sets = list(shingle_sets(texts))
+    assert [len(found) for found in sets] == [len(shingles(text)) for text in texts]
+    assert all((found[1:] > found[:-1]).all() for found in sets)
+    batches = [pd.DataFrame({"doc_id": range(3), "text": texts[n : n + 3], "mark": 0}) for n in (3, 6)]
+    described = list(jaccard_join._describe(iter(batches)))
+    counted = [np.frombuffer(row, dtype=np.uint32).sum() for part in described[2:] for row in part.counts]
+    assert sum(counted) == sum(map(len, sets[3:9]))
